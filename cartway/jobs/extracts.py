@@ -11,7 +11,7 @@ from cartway.workspace import run_together
 
 
 def copy_to_csv(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write input tables whole as CSV, each under its own name, and return their paths."""
+    """Write lossless CSV copies of input tables, each under its own name, and return their paths."""
     paths = {table: f"{folder}/{table}" for table in tables}
     writes = [partial(write_extract, rows, paths[table], table) for table, rows in tables.items()]
     run_together(next(iter(tables.values())).sparkSession, *writes)
@@ -23,8 +23,15 @@ def export_extracts(
 ) -> dict[str, DataFrame]:
     """Replace the three extracts and return each as read back from its files.
 
-    Lines with a quantity of exactly 0 record no sale and are left out.
+    Lines with a quantity of exactly 0 record no sale and are left out. Empty text becomes null,
+    since the tools that open these files cannot tell the two apart.
     """
     sold = lines.where(~F.col("base_qty").eqNullSafe(0))
-    paths = copy_to_csv({"invoice_lines": sold, "outlets": outlets, "visit_plan": visit_plan}, folder)
+    tables = {"invoice_lines": sold, "outlets": outlets, "visit_plan": visit_plan}
+    paths = copy_to_csv({table: _empty_as_null(rows) for table, rows in tables.items()}, folder)
     return {table: read_extract(lines.sparkSession, path, table) for table, path in paths.items()}
+
+
+def _empty_as_null(rows: DataFrame) -> DataFrame:
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    return rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts})

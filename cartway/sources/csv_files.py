@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
+from cartway.operators.rows import conform
 from cartway.sources.folders import is_half_written, replacing
 from cartway.sources.schemas import INDEX_HEADER, LONG, TEXT, header_of
 
@@ -23,23 +24,29 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _INFINITY = "inf"
+# Spark's parser hands a bare empty field on as this text. It must be one that no file holds:
+# with the default, quoted empty text would be read as null as well.
+_BARE_EMPTY_FIELD = "￿null￿"
 
 
-def write_csv(rows: DataFrame, path: str, schema: StructType | None = None) -> None:
+def write_csv(
+    rows: DataFrame, path: str, schema: StructType | None = None, keep_empty_text: bool = False
+) -> None:
     """Replace the CSV output at ``path``.
 
     Columns that ``schema`` declares go under their declared headers. A ``row_index`` column goes
-    under an empty header, which is how data frame libraries write and expect a row index.
+    under an empty header, which is how data frame libraries write and expect a row index. Empty
+    text is written like null, unless ``keep_empty_text`` asks for it to be quoted.
     """
-    headers = {"row_index": INDEX_HEADER, **{field.name: header_of(field) for field in schema or []}}
-    cells = [
-        F.replace(rows[name].cast("string"), F.lit("Infinity"), F.lit(_INFINITY))
-        if data_type == "double"
-        else rows[name]
+    headers = {"row_index": INDEX_HEADER} | {field.name: header_of(field) for field in schema or []}
+    infinities = {
+        name: F.replace(F.col(name).cast("string"), F.lit("Infinity"), F.lit(_INFINITY))
         for name, data_type in rows.dtypes
-    ]
-    named = rows.select(*cells).toDF(*[headers.get(name, name) for name in rows.columns])
-    replacing(named, path).options(**_DIALECT, emptyValue="", lineSep="\n").csv(path)
+        if data_type == "double"
+    }
+    named = rows.withColumns(infinities).toDF(*[headers.get(name, name) for name in rows.columns])
+    empty_text = '""' if keep_empty_text else ""
+    replacing(named, path).options(**_DIALECT, emptyValue=empty_text, lineSep="\n").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -48,49 +55,47 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     Columns are found by header name, ignoring case; others are skipped. A missing column, a file
     with another header or a value that does not fit its type fails the read.
     """
-    headers, line_end = _read_header(spark, path)
+    header_line = _header_line(spark, path)
+    headers = next(csv.reader([header_line]))
     places = [_find_header(headers, header_of(field), path) for field in schema]
     types = {place: _type_in_file(field.dataType) for place, field in zip(places, schema)}
+
     # Spark can check every file's header, but only against a schema of distinct names.
-    checkable = len({header.lower() for header in headers}) == len(headers)
+    if header_line.startswith(","):
+        headers[0] = _BARE_EMPTY_FIELD
+    checkable = all(headers[1:]) and len({header.lower() for header in headers}) == len(headers)
     positional = [f"field_{place}" for place in range(len(headers))]
-    file_schema = StructType(
-        [
-            StructField(name, types.get(place, TEXT))
-            for place, name in enumerate(headers if checkable else positional)
-        ]
-    )
+    in_file = [
+        StructField(name, types.get(place, TEXT))
+        for place, name in enumerate(headers if checkable else positional)
+    ]
     scanned = spark.read.options(
         **_DIALECT,
         multiLine=True,
-        lineSep=line_end,
+        # Left to guess the line end, Spark also rewrites the line breaks inside fields.
+        lineSep="\r\n" if header_line.endswith("\r") else "\n",
         mode="FAILFAST",
         enforceSchema=not checkable,
+        nullValue=_BARE_EMPTY_FIELD,
         positiveInf=_INFINITY,
         negativeInf=f"-{_INFINITY}",
-    ).csv(path, file_schema)
-    return scanned.toDF(*positional).select(
-        [
-            F.col(positional[place]).cast(field.dataType).alias(field.name)
-            for place, field in zip(places, schema)
-        ]
-    )
+    ).csv(path, StructType(in_file))
+    sources = {field.name: positional[place] for place, field in zip(places, schema)}
+    return conform(scanned.toDF(*positional), schema, sources)
 
 
 def csv_headers(spark: SparkSession, path: str) -> list[str]:
     """The header names of a CSV file or folder."""
-    return _read_header(spark, path)[0]
+    return next(csv.reader([_header_line(spark, path)]))
 
 
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """Header names and line end. Left to guess the latter, Spark rewrites breaks inside fields."""
+def _header_line(spark: SparkSession, path: str) -> str:
     if is_half_written(spark, path):
         raise ValueError(f"{path} is incomplete: the job that writes it has not finished")
     first = spark.read.text(path, lineSep="\n").first()
     if first is None:
         raise ValueError(f"{path} has no header line")
-    line_end = "\r\n" if first.value.endswith("\r") else "\n"
-    return next(csv.reader([first.value])), line_end
+    return first.value
 
 
 def _find_header(headers: list[str], wanted: str, path: str) -> int:

@@ -8,7 +8,7 @@ from cartway.sources.schemas import TABLES
 
 def write_extract(rows: DataFrame, path: str, table: str) -> None:
     """Replace the extract of an input table; ``row_id`` leads, under an empty header."""
-    write_csv(rows.select(TABLES[table].names), path, TABLES[table])
+    write_csv(rows.select(TABLES[table].names), path, TABLES[table], keep_empty_text=True)
 
 
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:

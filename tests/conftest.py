@@ -3,6 +3,7 @@ import os
 import pytest
 
 from cartway.session import build_session
+from tests.made_up import EIGHT_INVOICES, frame, lines_of, odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,18 @@ def small_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def eight_invoices(spark):
+    return frame(spark, "invoice_lines", lines_of(EIGHT_INVOICES))
