@@ -46,3 +46,18 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def eight_invoices(spark):
     return frame(spark, "invoice_lines", lines_of(EIGHT_INVOICES))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def change(values):
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
