@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartway.operators.partitions import use_all_cores
 from cartway.sources.extracts import read_extract, write_extract
 from cartway.workspace import run_together
 
@@ -13,7 +14,10 @@ from cartway.workspace import run_together
 def copy_to_csv(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
     """Write lossless CSV copies of input tables, each under its own name, and return their paths."""
     paths = {table: f"{folder}/{table}" for table in tables}
-    writes = [partial(write_extract, rows, paths[table], table) for table, rows in tables.items()]
+    writes = [
+        partial(write_extract, use_all_cores(rows, "row_id"), paths[table], table)
+        for table, rows in tables.items()
+    ]
     run_together(next(iter(tables.values())).sparkSession, *writes)
     return paths
 

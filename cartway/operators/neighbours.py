@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartway.kernels.vectors import cosines, features_in, highest_cells, to_dense
+from cartway.operators.partitions import spread
 from cartway.operators.ranking import top_per_group, with_row_index
 from cartway.operators.similarity import RANKING_DECIMALS, ranking_score
 from cartway.operators.tiles import Columns, apply_to_tiles
@@ -41,7 +42,7 @@ def similar_customers(
     sorts = sorts or 1 + ceil(1.5 * log2(blocks))
 
     hashes = F.transform("features", lambda product: F.hash(product, "sort_no"))
-    signed = shops.withColumn("sort_no", F.explode(F.sequence(F.lit(1), F.lit(sorts)))).withColumn(
+    signed = spread(shops, "customer_code").withColumn("sort_no", F.explode(F.sequence(F.lit(1), F.lit(sorts)))).withColumn(
         "signature", F.slice(F.sort_array(hashes), 1, _SIGNATURE_LENGTH)
     )
     blocked = with_row_index(signed, ["sort_no", "signature", "customer_code"]).select(

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartway.operators.joins import attach
+from cartway.operators.joins import attach, broadcast_if_small
+from cartway.workspace import checkpoint
 
 _BINS_PER_DOUBLING = 128
 _BINS_PER_REFINEMENT = 8192
@@ -104,7 +105,7 @@ def _brackets(
         ).alias(f"_bracket_{name}")
         for number, name in enumerate(quantiles)
     ]
-    return deciding.groupBy(*keys).agg(*ranges)
+    return broadcast_if_small(checkpoint(deciding.groupBy(*keys).agg(*ranges)))
 
 
 def _bracket(name: str) -> Column:

@@ -62,13 +62,18 @@ def position_by_list(members: DataFrame, column: str, entries: DataFrame, name:
     return listed.select(column, rank_within([], order).alias(name))
 
 
-def with_row_index(rows: DataFrame, order: Order, name: str = "row_index") -> DataFrame:
+def with_row_index(
+    rows: DataFrame, order: Order, name: str = "row_index", partitions: int | None = None
+) -> DataFrame:
     """Sort a table of any size and number its rows from 0, in a leading column.
 
     Every range partition numbers its own rows. Only the partitions' row counts are gathered,
-    to tell each partition where its numbers start.
+    to tell each partition where its numbers start. By default Spark sizes the partitions.
     """
-    ordered = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    if partitions:
+        rows = rows.repartitionByRange(partitions, *order)
+    in_order = rows.sortWithinPartitions(*order) if partitions else rows.orderBy(*order)
+    ordered = checkpoint(in_order.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     counts = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((counts.get(part, 0) for part in range(max(counts, default=0))), initial=0)

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartway.operators.joins import attach, join_on
+from cartway.operators.partitions import spread
 from cartway.workspace import checkpoint
 
 Columns = Mapping[str, Any]
@@ -82,7 +83,7 @@ def apply_to_tiles(
     """
     schema = _result_schema(rows, [*keys, *keeps], returns)
     arrow_schema = to_arrow_schema(schema)
-    return _spread(rows, keys).applyInArrow(
+    return _grouped(rows, keys).applyInArrow(
         lambda tile: _with_keys(work(tile), tile, keys, arrow_schema), schema
     )
 
@@ -106,13 +107,11 @@ def apply_to_matched_tiles(
 
     # New column identities, since both sides may come from the same table.
     distinct_right = right.toDF(*right.columns)
-    return _spread(left, keys).cogroup(_spread(distinct_right, keys)).applyInArrow(run, schema)
+    return _grouped(left, keys).cogroup(_grouped(distinct_right, keys)).applyInArrow(run, schema)
 
 
-def _spread(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Fix the partition count: tiles are few bytes but much work, so none should be coalesced."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).groupBy(*keys)
+def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    return spread(rows, *keys).groupBy(*keys)
 
 
 def _result_schema(rows: DataFrame, columns: Sequence[str], returns: str) -> StructType:

@@ -20,8 +20,12 @@ _COLUMN = ["table_name", "column_name"]
 
 
 def preview(rows: DataFrame, count: int = 10) -> DataFrame:
-    """The first rows in file order, numbered by ``preview_no``."""
-    return first_rows(rows, ["row_id"], count, "preview_no")
+    """The first rows in file order, numbered by ``preview_no``.
+
+    Only ``row_id`` is scanned in full; the other columns are read where those rows lie.
+    """
+    last_id = rows.select("row_id").orderBy("row_id").limit(count).agg(F.max("row_id")).first()[0]
+    return first_rows(rows.where(F.col("row_id") <= F.lit(last_id)), ["row_id"], count, "preview_no")
 
 
 def column_types(tables: Mapping[str, DataFrame]) -> DataFrame:

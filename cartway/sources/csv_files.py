@@ -24,6 +24,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _INFINITY = "inf"
+_RECORDS_PER_FILE = 2_000_000
 # Spark's parser hands a bare empty field on as this text. It must be one that no file holds:
 # with the default, quoted empty text would be read as null as well.
 _BARE_EMPTY_FIELD = "￿null￿"
@@ -46,7 +47,9 @@ def write_csv(
     }
     named = rows.withColumns(infinities).toDF(*[headers.get(name, name) for name in rows.columns])
     empty_text = '""' if keep_empty_text else ""
-    replacing(named, path).options(**_DIALECT, emptyValue=empty_text, lineSep="\n").csv(path)
+    replacing(named, path).options(
+        **_DIALECT, emptyValue=empty_text, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE
+    ).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -112,8 +112,8 @@ def track_recommendations(lines: DataFrame, folder: str, count: int = LIST_LENGT
 
 
 def _add_vectors(*vectors: DataFrame) -> DataFrame:
-    entries = append(*vectors).select("invoice_number", F.inline("entries"))
-    return invoice_vectors(item_quantities(entries.withColumnRenamed("qty", "base_qty")))
+    entries = F.inline(F.arrays_zip("products", "quantities")).alias("product_code", "base_qty")
+    return invoice_vectors(item_quantities(append(*vectors).select("invoice_number", entries)))
 
 
 def _revise(graph: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
