@@ -1,5 +1,6 @@
 """The job that groups customers into sales tiers."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,14 @@ def tier_customers(lines: DataFrame, scores_path: str, max_tiers: int = 10) -> D
         .agg(total_or_zero("net_amount").alias("sales_amount"))
     )
     tiering = fit_tiers(sales, "sales_amount", max_tiers=max_tiers)
-    tried = [(count, score, count == tiering.tier_count) for count, score in tiering.scores.items()]
-    scores = lines.sparkSession.createDataFrame(tried, "tier_count int, score double, is_chosen boolean")
-    publish_table(scores, scores_path)
+    tried = pa.table(
+        {
+            "tier_count": pa.array(tiering.scores.keys(), pa.int32()),
+            "score": pa.array(tiering.scores.values(), pa.float64()),
+        }
+    )
+    scores = lines.sparkSession.createDataFrame(tried)
+    publish_table(scores.withColumn("is_chosen", scores.tier_count == tiering.tier_count), scores_path)
     return sales.withColumns(
         {"tier": tiering.tier_of("sales_amount"), "tier_count": F.lit(tiering.tier_count)}
     )

@@ -36,3 +36,23 @@ def highest_cells(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarra
     place_in_row = np.arange(len(rows)) - np.searchsorted(rows, rows)
     chosen = order[place_in_row < count]
     return rows[chosen], columns[chosen]
+
+
+def closest_sets(holds: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of a 0/1 matrix, up to ``count`` overlapping other rows of highest cosine.
+
+    Returns the rows, the other rows and their cosines. Overlaps are whole numbers, so single
+    precision holds them exactly.
+    """
+    rows, sizes, members = np.arange(len(holds)), holds.sum(axis=1), holds.astype(np.float32)
+    shared = members @ members.T
+    np.fill_diagonal(shared, 0)
+    closeness = shared * shared / sizes.astype(np.float32)
+    found = []
+    for _ in range(count):
+        best = closeness.argmax(axis=1)
+        overlapping = closeness[rows, best] > 0
+        found.append((rows[overlapping], best[overlapping]))
+        closeness[rows, best] = 0
+    own, other = map(np.concatenate, zip(*found))
+    return own, other, shared[own, other] / np.sqrt(sizes[own] * sizes[other])

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartway.functions.amounts import ratio, total
+from cartway.functions.amounts import AMOUNT, ratio, total
 from cartway.functions.predicates import present
 from cartway.operators.joins import look_up
-from cartway.operators.quantiles import Quantile, aggregate_with_quantiles
+from cartway.operators.quantiles import Quantile, exact_quantiles
 from cartway.workspace import checkpoint
 
 INVOICE_MEASURES = ("invoice_amount", "invoice_qty")
@@ -53,7 +53,8 @@ def sales_by(
 ) -> DataFrame:
     """Sales by attributes of the customer and of the line.
 
-    Lines are summed per customer first, so a cash account reaches the join as a few rows.
+    Lines are summed per customer first, so a cash account reaches the join as a few rows. With
+    dimensions as fine as the lines themselves that saves nothing: relate first and sum once.
     """
     per_customer = sum_sales(lines, ["customer_code", *line_dims])
     related = relate_to_outlets(per_customer, outlets, outlet_dims, keep_unmatched)
@@ -93,18 +94,25 @@ def invoice_stats(
 
     ``invoice_sales`` has one row per group and ``invoice_number``, with its ``sales_amount``.
     """
-    sized = with_invoice_totals(invoice_sales, all_lines, measures)
-    cells = checkpoint(
-        sized.groupBy(*dims, *measures).agg(
-            total("sales_amount").alias("sales_amount"),
-            F.count("invoice_number").alias("invoice_count"),
-        )
+    sized = with_invoice_totals(invoice_sales, all_lines, measures).select(
+        *dims, *measures, "sales_amount", present("invoice_number").cast("long").alias("invoices")
     )
-    count = F.col("invoice_count")
-    sums = [total("sales_amount").alias("sales_amount"), F.zeroifnull(F.sum(count)).alias("invoice_count")]
+    if "invoice_amount" not in measures:
+        # Quantities repeat so often that tallying them first leaves very few rows.
+        sized = sized.groupBy(*dims, *measures).agg(
+            total("sales_amount").alias("sales_amount"), F.sum("invoices").alias("invoices")
+        )
+
+    invoices = F.col("invoices")
+    sums = {"sales_amount": F.col("sales_amount"), "invoice_count": invoices}
+    finished = {
+        "sales_amount": F.col("sales_amount").cast(AMOUNT),
+        "invoice_count": F.zeroifnull("invoice_count"),
+    }
     for name in measures:
-        summed = total(F.col(name) * count)
-        known = F.sum(F.when(present(name), count))
-        sums += [summed.alias(name), ratio(summed, known).alias(f"mean_{name}")]
+        sums |= {name: F.col(name) * invoices, f"with_{name}": F.when(present(name), invoices)}
+        finished[name] = F.col(name).cast(AMOUNT)
+        finished[f"mean_{name}"] = ratio(F.col(name), F.col(f"with_{name}"))
     medians = {f"median_{name}": Quantile(name) for name in measures}
-    return aggregate_with_quantiles(cells, dims, medians, *sums, weight="invoice_count")
+    stats = exact_quantiles(checkpoint(sized), dims, medians, sums, weight="invoices")
+    return stats.withColumns(finished).select(*dims, *finished, *medians)

@@ -9,15 +9,14 @@ make one of them large.
 
 from math import ceil, log2
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartway.kernels.vectors import cosines, features_in, highest_cells, to_dense
+from cartway.kernels.vectors import closest_sets, features_in, to_dense
 from cartway.operators.partitions import spread
 from cartway.operators.ranking import top_per_group, with_row_index
-from cartway.operators.similarity import RANKING_DECIMALS, ranking_score
+from cartway.operators.similarity import ranking_score
 from cartway.operators.tiles import Columns, apply_to_tiles
 from cartway.workspace import checkpoint
 
@@ -54,23 +53,13 @@ def similar_customers(
 
     def best_in_block(unordered: pa.Table) -> Columns:
         block = unordered.sort_by("customer_code")
-        purchases = to_dense(block, features_in(block))
-        scores = cosines(purchases, purchases)
-        np.fill_diagonal(scores, -np.inf)
-        rows, columns = highest_cells(scores.round(RANKING_DECIMALS), count)
-        return {
-            "customer_code": block["customer_code"].take(rows),
-            "neighbour_code": block["customer_code"].take(columns),
-            "score": scores[rows, columns],
-        }
+        rows, columns, scores = closest_sets(to_dense(block, features_in(block)), count)
+        codes = block["customer_code"]
+        return {"customer_code": codes.take(rows), "neighbour_code": codes.take(columns), "score": scores}
 
     returns = "customer_code string, neighbour_code string, score double"
     found = apply_to_tiles(blocked, ["sort_no", "block"], best_in_block, returns)
-    candidates = (
-        found.where(F.col("score") > 0)
-        .repartition("customer_code")
-        .dropDuplicates(["customer_code", "neighbour_code"])
-    )
+    candidates = found.repartition("customer_code").dropDuplicates(["customer_code", "neighbour_code"])
     order = [ranking_score("score").desc(), "neighbour_code"]
     best = top_per_group(candidates, ["customer_code"], order, count, "neighbour_rank")
     return best.select("customer_code", "neighbour_rank", "neighbour_code", "score")

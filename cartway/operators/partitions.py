@@ -26,6 +26,6 @@ def use_all_cores(scan: DataFrame, order: str) -> DataFrame:
     Rows move in runs of the ``order`` column, so the lines of an invoice mostly stay together.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.select(order).rdd.getNumPartitions() * 2 > cores:
+    if scan.isStreaming or scan.select(order).rdd.getNumPartitions() * 2 > cores:
         return scan
     return scan.repartition(cores, F.floor(F.col(order) / _ROWS_PER_RUN))

@@ -3,7 +3,7 @@
 Spark's ``percentile`` holds all distinct values of a group in the memory of one task. A quantile
 does not change, though, when every value is clamped to a bracket around it. So a histogram pass
 first finds a narrow bracket for each group, and ``percentile`` then sees only the few distinct
-values inside it. Both passes aggregate before their shuffle, whatever the size of a group.
+values inside it. Every pass aggregates before its shuffle, whatever the size of a group.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,11 +11,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
-from cartway.operators.joins import attach, broadcast_if_small
+from cartway.operators.joins import BROADCAST_ROWS, attach
 from cartway.workspace import checkpoint
 
-_BINS_PER_DOUBLING = 128
+MAX_BRACKET_VALUES = 500_000
+_BINS_PER_DOUBLING = 32
 _BINS_PER_REFINEMENT = 8192
 
 
@@ -31,61 +33,74 @@ def magnitude_bin(value: Column, bins_per_doubling: int) -> Column:
     return F.floor(F.signum(value) * F.log2(1 + F.abs(value)) * bins_per_doubling)
 
 
-def aggregate_with_quantiles(
+def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     quantiles: Mapping[str, Quantile],
-    *measures: Column,
+    sums: Mapping[str, Column] | None = None,
     weight: str | None = None,
-    refinements: int = 0,
+    max_values: int = MAX_BRACKET_VALUES,
 ) -> DataFrame:
-    """Group by ``keys`` and compute ``measures`` and the named exact ``quantiles``, skipping nulls.
+    """Per group, the named ``sums`` and the named ``quantiles`` of finite values, skipping nulls.
 
-    ``rows`` is read once per pass, so it should be a scan or a checkpoint. A ``weight`` column
-    says how many times a row counts. The first bracket is about 0.5% of the value wide, which
-    bounds the distinct amounts in it whatever the number of rows. For columns that get denser
-    with the data, such as ids, each of the ``refinements`` narrows it about 8,000 times more.
+    A ``weight`` column says how many times a row counts in the quantiles. ``rows`` is read once
+    per pass, so it should be a scan or a checkpoint. Two passes are usual; another follows only
+    while some bracket may hold more than ``max_values`` distinct values.
     """
-    count = F.col(weight) if weight else F.lit(1)
+    sums, count = sums or {}, F.col(weight) if weight else F.lit(1)
     values = {name: F.col(quantile.column).cast("double") for name, quantile in quantiles.items()}
-    bins = {name: magnitude_bin(value, _BINS_PER_DOUBLING) for name, value in values.items()}
-    bracketed = attach(rows, _brackets(rows, keys, quantiles, values, bins, count), keys)
-
     clamped = {name: _clamp(value, _bracket(name)) for name, value in values.items()}
-    bins = {name: _bin_within(value, _bracket(name)) for name, value in clamped.items()}
-    for _ in range(refinements):
-        bracketed = attach(rows, _brackets(bracketed, keys, quantiles, clamped, bins, count), keys)
-
-    exact = [
-        F.percentile(clamped[name], quantile.share, count).alias(name)
+    crowds = [
+        F.max(_most_values(_bracket(name), rows.schema[quantile.column].dataType))
         for name, quantile in quantiles.items()
     ]
-    return bracketed.groupBy(*keys).agg(*measures, *exact)
+
+    bracketed = rows
+    binned = [(value, magnitude_bin(value, _BINS_PER_DOUBLING)) for value in values.values()]
+    while True:
+        brackets = checkpoint(_brackets(_histogram(bracketed, keys, binned, count), keys, quantiles))
+        groups, *most_values = brackets.agg(F.count("*"), *crowds).first()
+        is_small = bool(keys) and groups <= BROADCAST_ROWS
+        bracketed = attach(rows, F.broadcast(brackets) if is_small else brackets, keys)
+        if all(most is None or most <= max_values for most in most_values):
+            break
+        binned = [(value, _bin_within(value, _bracket(name))) for name, value in clamped.items()]
+
+    tallies = bracketed.groupBy(*keys, *[value.alias(name) for name, value in clamped.items()]).agg(
+        F.sum(count).alias("_count"), *[F.sum(term).alias(name) for name, term in sums.items()]
+    )
+    return tallies.groupBy(*keys).agg(
+        *[F.sum(name).alias(name) for name in sums],
+        *[
+            F.percentile(name, quantile.share, F.col("_count")).alias(name)
+            for name, quantile in quantiles.items()
+        ],
+    )
 
 
-def _brackets(
-    rows: DataFrame,
-    keys: Sequence[str],
-    quantiles: Mapping[str, Quantile],
-    values: Mapping[str, Column],
-    bins: Mapping[str, Column],
-    count: Column,
+def _histogram(
+    rows: DataFrame, keys: Sequence[str], binned: Sequence[tuple[Column, Column]], count: Column
 ) -> DataFrame:
-    """Per group and quantile, the value range of the one or two bins that decide it."""
+    """Per group, quantile number and bin: the weight, the rows and the range of the values."""
     entries = [
-        F.struct(F.lit(number).alias("_no"), bins[name].alias("_bin"), values[name].alias("_value"))
-        for number, name in enumerate(quantiles)
+        F.struct(F.lit(number).alias("_no"), value.alias("_value"), its_bin.alias("_bin"))
+        for number, (value, its_bin) in enumerate(binned)
     ]
-    histogram = (
+    return (
         rows.select(*keys, count.alias("_count"), F.inline(F.array(*entries)))
-        .where(F.col("_value").isNotNull())
+        .where(F.col("_value").isNotNull() & (F.col("_count") > 0))
         .groupBy(*keys, "_no", "_bin")
         .agg(
             F.sum("_count").alias("_count"),
+            F.count("*").alias("_rows"),
             F.min("_value").alias("_low"),
             F.max("_value").alias("_high"),
         )
     )
+
+
+def _brackets(histogram: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """Per group and quantile: the bin that holds it, or the gap between the two bins around it."""
     group = Window.partitionBy(*keys, "_no")
     share = F.get(F.lit([quantile.share for quantile in quantiles.values()]), F.col("_no"))
     placed = histogram.repartition(*(keys or ["_no"])).withColumns(
@@ -94,24 +109,33 @@ def _brackets(
             "_position": (F.sum("_count").over(group) - 1) * share,
         }
     )
-    deciding = placed.where(
-        (F.col("_end") > F.floor("_position"))
-        & (F.col("_end") - F.col("_count") <= F.ceil("_position"))
+    deciding = placed.where("_end > floor(_position) AND _end - _count <= ceil(_position)")
+
+    def bracket(number: int) -> Column:
+        low, high, rows = (F.expr(f"if(_no = {number}, {part}, NULL)") for part in ("_low", "_high", "_rows"))
+        return F.struct(
+            F.least(F.max(low), F.min(high)).alias("low"),
+            F.greatest(F.max(low), F.min(high)).alias("high"),
+            F.when(F.max(low) < F.min(high), F.max(rows)).otherwise(0).alias("rows_inside"),
+        )
+
+    return deciding.groupBy(*keys).agg(
+        *[bracket(number).alias(f"_bracket_{name}") for number, name in enumerate(quantiles)]
     )
-    ranges = [
-        F.struct(
-            F.min(F.when(F.col("_no") == number, F.col("_low"))).alias("low"),
-            F.max(F.when(F.col("_no") == number, F.col("_high"))).alias("high"),
-        ).alias(f"_bracket_{name}")
-        for number, name in enumerate(quantiles)
-    ]
-    return broadcast_if_small(checkpoint(deciding.groupBy(*keys).agg(*ranges)))
 
 
 def _bracket(name: str) -> Column:
     return F.col(f"_bracket_{name}")
 
 
+def _most_values(bracket: Column, data_type: DataType) -> Column:
+    """A bound on the distinct values in a bracket. Decimals cannot be denser than their scale."""
+    if not isinstance(data_type, DecimalType):
+        return bracket["rows_inside"]
+    steps = (bracket["high"] - bracket["low"]) * 10.0**data_type.scale
+    return F.least(bracket["rows_inside"], steps + 1)
+
+
 def _clamp(value: Column, bracket: Column) -> Column:
     low, high = bracket["low"], bracket["high"]
     return F.when(value < low, low).when(value > high, high).otherwise(value)
@@ -119,4 +143,4 @@ def _clamp(value: Column, bracket: Column) -> Column:
 
 def _bin_within(value: Column, bracket: Column) -> Column:
     low, high = bracket["low"], bracket["high"]
-    return F.floor(F.try_divide(value / 2 - low / 2, high / 2 - low / 2) * _BINS_PER_REFINEMENT)
+    return F.floor(F.try_divide(value - low, high - low) * _BINS_PER_REFINEMENT)

@@ -10,8 +10,8 @@ from cartway.functions.amounts import total
 from cartway.operators.grouping import Levels, at_levels
 from cartway.operators.joins import join_on
 from cartway.operators.measures import (
-    add_up_sales,
     invoice_stats,
+    relate_to_outlets,
     sales_by,
     sum_sales,
     with_invoice_totals,
@@ -33,11 +33,9 @@ def sales_overview(
     marks = mark_selections.select(*selection, *_MARK).distinct()
     scoped = scope.sales(lines, outlets)
 
-    def selected(*dims: str) -> DataFrame:
-        cells = sum_sales(scoped, ["month_start", "category", *dims]).withColumns(
-            {"sale_year": F.year("month_start"), "sale_month": F.month("month_start")}
-        )
-        return join_on(cells, marks, _MARK)
+    def selected(rows: DataFrame) -> DataFrame:
+        period = {"sale_year": F.year("month_start"), "sale_month": F.month("month_start")}
+        return join_on(rows.withColumns(period), marks, _MARK)
 
     sheets = {
         "month_category": ["month_start", "category"],
@@ -45,9 +43,10 @@ def sales_overview(
         "category": ["category"],
         "total": [],
     }
-    invoice_sales = add_up_sales(selected("invoice_number"), [*selection, "invoice_number"])
+    cells = selected(sum_sales(scoped, ["month_start", "category"]))
+    invoice_sales = sum_sales(selected(scoped), [*selection, "invoice_number"])
     figures = append(
-        _sales_sheets(selected(), selection, sheets), _median_sheets(invoice_sales, lines, selection)
+        _sales_sheets(cells, selection, sheets), _median_sheets(invoice_sales, lines, selection)
     )
     return figures.select(*selection, "sheet", "month_start", "category", "figure")
 
@@ -57,9 +56,10 @@ def region_sales(lines: DataFrame, outlets: DataFrame, scope: Scope = SAVED_SCOP
     scoped, mapped = scope.lines(lines), mapped_outlets(outlets, scope)
     line_dims = ["product_code", "month_start", "category"]
     sheets = {"product": ["product_code"], "month_category": ["month_start", "category"], "total": []}
+    cells = sum_sales(relate_to_outlets(scoped, mapped, MAP_AREA), [*MAP_AREA, *line_dims])
     districts = sales_by(scoped, mapped, [*MAP_AREA, "district"])
     figures = append(
-        _sales_sheets(sales_by(scoped, mapped, MAP_AREA, line_dims), MAP_AREA, sheets),
+        _sales_sheets(cells, MAP_AREA, sheets),
         _sales_sheets(districts, MAP_AREA, {"district": ["district"]}),
         _median_sheets(sales_by(scoped, mapped, MAP_AREA, ["invoice_number"]), lines, MAP_AREA),
     )
@@ -76,9 +76,8 @@ def dc_performance(
     """
 
     def per_dc(within: Scope, *dims: str) -> DataFrame:
-        invoice_sales = sales_by(
-            within.lines(lines), within.outlets(outlets), ["dc_code"], [*dims, "invoice_number"]
-        )
+        served = relate_to_outlets(within.lines(lines), within.outlets(outlets), ["dc_code"])
+        invoice_sales = sum_sales(served, [*dims, "dc_code", "invoice_number"])
         sized = with_invoice_totals(invoice_sales, lines, ["invoice_qty"])
         return sized.groupBy(*dims, "dc_code").agg(
             total("sales_amount").alias("sales_amount"), total("invoice_qty").alias("invoice_qty")

@@ -5,13 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartway.functions.amounts import total
+from cartway.functions.amounts import AMOUNT
 from cartway.functions.dates import month_start
 from cartway.functions.predicates import present
 from cartway.operators.grouping import at_levels
 from cartway.operators.joins import join_on
-from cartway.operators.measures import invoice_stats, sales_by, with_invoice_totals
-from cartway.operators.quantiles import Quantile, aggregate_with_quantiles
+from cartway.operators.measures import (
+    invoice_stats,
+    relate_to_outlets,
+    sum_sales,
+    with_invoice_totals,
+)
+from cartway.operators.quantiles import Quantile, exact_quantiles
 from cartway.operators.reshape import to_matrix
 
 MAIN_CATEGORIES = ("Energy", "Vitamin", "Tonic", "Juice", "Tea", "Coffee")
@@ -20,9 +25,8 @@ MAIN_CATEGORIES = ("Energy", "Vitamin", "Tonic", "Juice", "Tea", "Coffee")
 def customer_type_invoice_stats(lines: DataFrame, outlets: DataFrame) -> DataFrame:
     """How large the invoices are on which each type of shop buys each category."""
     dims = ["customer_type", "category"]
-    invoice_sales = sales_by(
-        lines, outlets, ["customer_type"], ["category", "invoice_number"], keep_unmatched=True
-    )
+    typed = relate_to_outlets(lines, outlets, ["customer_type"], keep_unmatched=True)
+    invoice_sales = sum_sales(typed, [*dims, "invoice_number"])
     return invoice_stats(invoice_sales, lines, dims).select(
         *dims,
         "sales_amount",
@@ -37,8 +41,8 @@ def line_measures(lines: DataFrame, dims: Sequence[str] = ("product_code",)) ->
     """Per group: its invoices, its own units, and the quantity and amount of its median line."""
     invoices = lines.groupBy(*dims).agg(F.count_distinct("invoice_number").alias("invoice_count"))
     medians = {"median_line_qty": Quantile("base_qty"), "median_line_amount": Quantile("net_amount")}
-    sizes = aggregate_with_quantiles(lines, dims, medians, total("base_qty").alias("total_qty"))
-    return join_on(invoices, sizes, dims)
+    sizes = exact_quantiles(lines, dims, medians, {"total_qty": F.col("base_qty")})
+    return join_on(invoices, sizes, dims).withColumn("total_qty", F.col("total_qty").cast(AMOUNT))
 
 
 def invoice_matrix(

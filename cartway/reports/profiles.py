@@ -10,7 +10,7 @@ from cartway.functions.amounts import total_or_zero
 from cartway.functions.dates import date_parts, month_start
 from cartway.functions.predicates import is_finite, present
 from cartway.operators.measures import sum_sales
-from cartway.operators.quantiles import Quantile, aggregate_with_quantiles
+from cartway.operators.quantiles import Quantile, exact_quantiles
 from cartway.operators.ranking import by_measure, first_rows, rank_within
 from cartway.operators.reshape import to_long
 from cartway.operators.rows import append
@@ -69,18 +69,19 @@ def describe_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Nulls, NaN and infinities are skipped.
     """
-    numeric = {table: _numeric_columns(rows) for table, rows in tables.items()}
-    values = append(
-        *[
-            to_long(rows, [], rows.columns).withColumn("table_name", F.lit(table))
-            for table, rows in numeric.items()
-        ]
-    )
-    tallies = checkpoint(values.where(present("value")).groupBy(*_COLUMN, "value").count())
+    values, moments, first_no = [], [], 0
+    for table, rows in tables.items():
+        numbers = _numeric_columns(rows)
+        cells = numbers.select(F.posexplode(F.array(*numbers.columns)).alias("no", "value"))
+        values.append(cells.withColumn("no", F.col("no") + first_no))
+        moments.append(_moments(table, numbers, first_no))
+        first_no += len(numbers.columns)
+
+    tallies = checkpoint(append(*values).groupBy("no", "value").count())
     quartiles = {f"p{percent}": Quantile("value", percent / 100) for percent in (25, 50, 75)}
-    middles = aggregate_with_quantiles(tallies, _COLUMN, quartiles, weight="count", refinements=1)
-    moments = append(*[_moments(table, rows) for table, rows in numeric.items()])
-    return moments.join(middles, _COLUMN, "left").select(
+    middles = exact_quantiles(tallies, ["no"], quartiles, weight="count")
+    described = append(*moments).join(middles, "no", "left")
+    return described.select(
         *_COLUMN, "value_count", "mean_value", "std_dev", "min_value", *quartiles, "max_value"
     )
 
@@ -92,9 +93,10 @@ def _numeric_columns(rows: DataFrame) -> DataFrame:
     return rows.select([F.when(is_finite(value), value).alias(name) for name, value in doubles.items()])
 
 
-def _moments(table: str, rows: DataFrame) -> DataFrame:
+def _moments(table: str, rows: DataFrame, first_no: int) -> DataFrame:
     summaries = [
         F.struct(
+            F.lit(number).alias("no"),
             F.lit(table).alias("table_name"),
             F.lit(name).alias("column_name"),
             F.count(name).alias("value_count"),
@@ -103,7 +105,7 @@ def _moments(table: str, rows: DataFrame) -> DataFrame:
             F.min(name).alias("min_value"),
             F.max(name).alias("max_value"),
         )
-        for name in rows.columns
+        for number, name in enumerate(rows.columns, first_no)
     ]
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 

@@ -12,6 +12,7 @@ from cartway.operators.baskets import (
     invoice_baskets,
     item_quantities,
 )
+from cartway.operators.partitions import spread
 from cartway.operators.product_graph import EDGE, edge_weights, invoice_vectors, product_graph
 from cartway.operators.rows import append
 from cartway.operators.rules import DEFAULT_THRESHOLDS, Thresholds, mine_rules, side_texts
@@ -56,7 +57,8 @@ def _invoice_tallies(parts: DataFrame) -> DataFrame:
         total_or_zero("base_qty").alias("base_qty"),
         total("net_amount").alias("net_amount"),
     )
-    return products.groupBy("invoice_number").agg(
+    by_invoice = spread(products, "invoice_number").groupBy("invoice_number")
+    return by_invoice.agg(
         F.sum("line_count").alias("line_count"),
         total("net_amount").alias("invoice_amount"),
         F.collect_list(F.struct(*products.columns[1:])).alias("products"),

@@ -18,7 +18,7 @@ def track_invoice_exports(records: DataFrame, folder: str) -> DataFrame:
     tallies = StoredTable(spark, f"{folder}/tallies", ["file_name"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        parsed = checkpoint(batch)
+        parsed = checkpoint(parse_invoices(batch))
         run_together(
             spark,
             lambda: lines.update(accepted(parsed), batch_no),
@@ -26,9 +26,8 @@ def track_invoice_exports(records: DataFrame, folder: str) -> DataFrame:
             lambda: add_to_totals(tallies, batch_no, file_tallies(parsed)),
         )
 
-    stream = parse_invoices(records)
-    drain(stream, folder, store)
-    return stored_or(tallies, lambda: file_tallies(no_rows(stream)))
+    drain(records, folder, store)
+    return stored_or(tallies, lambda: file_tallies(parse_invoices(no_rows(records))))
 
 
 def file_tallies(parsed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from cartway.functions import amounts, dates, items
 from cartway.functions.predicates import in_range, is_member
 from cartway.operators.grouping import at_levels
-from cartway.operators.quantiles import Quantile, aggregate_with_quantiles
+from cartway.operators.quantiles import Quantile, exact_quantiles
 from cartway.operators.ranking import with_index_within, with_row_index
 from cartway.operators.reshape import to_long, to_matrix
 from cartway.operators.rows import conform, keep_first
@@ -22,8 +22,8 @@ from cartway.workspace import checkpoint
 from tests.laws import assert_tiered
 
 
-@pytest.mark.parametrize("refinements", [0, 2])
-def test_quantiles_are_exact(spark, refinements):
+@pytest.mark.parametrize("max_values", [2, 1000])
+def test_quantiles_are_exact(spark, max_values):
     rng = random.Random(2)
     groups = {
         "one": [5.0],
@@ -37,9 +37,7 @@ def test_quantiles_are_exact(spark, refinements):
     shares = {"least": 0.0, "quartile": 0.25, "median": 0.5, "most": 1.0}
     quantiles = {name: Quantile("x", share) for name, share in shares.items()}
 
-    result = aggregate_with_quantiles(
-        checkpoint(table), ["key"], quantiles, weight="times", refinements=refinements
-    )
+    result = exact_quantiles(checkpoint(table), ["key"], quantiles, {}, "times", max_values)
     found = {row.key: row[1:] for row in result.collect()}
     assert found.pop("none") == (None,) * 4
     for key in groups:
