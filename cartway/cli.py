@@ -19,7 +19,7 @@ from cartway.reports.scope import SAVED_SCOPE
 from cartway.session import build_session
 from cartway.sources.folders import publish_table
 from cartway.sources.tables import read_table, read_tables, stream_table
-from cartway.streaming import baskets, exports, sales
+from cartway.streaming import baskets, exports, recommendations, rules, sales
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -41,8 +41,8 @@ _STREAMS = {
     "product-catalog": (sales.track_product_catalog, ["invoice_lines"], []),
     "visit-sales": (sales.track_visit_sales, ["visit_plan", "invoice_lines"], []),
     "invoice-baskets": (baskets.track_invoice_baskets, ["invoice_lines"], []),
-    "basket-rules": (baskets.track_basket_rules, ["invoice_lines"], []),
-    "recommendations": (baskets.track_recommendations, ["invoice_lines"], []),
+    "basket-rules": (rules.track_basket_rules, ["invoice_lines"], []),
+    "recommendations": (recommendations.track_recommendations, ["invoice_lines"], []),
 }
 
 

@@ -61,7 +61,7 @@ def sales_by(
     return add_up_sales(related, [*outlet_dims, *line_dims])
 
 
-def invoice_totals(lines: DataFrame) -> DataFrame:
+def invoice_totals(lines: DataFrame, *more: Column) -> DataFrame:
     """Amount, quantity, first date, lines and distinct products of each numbered invoice."""
     return (
         lines.where(present("invoice_number"))
@@ -72,6 +72,7 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
             F.min("invoice_date").alias("first_date"),
             F.count("*").alias("line_count"),
             F.count_distinct("product_code").alias("product_count"),
+            *more,
         )
     )
 
@@ -79,30 +80,54 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
 def with_invoice_totals(
     rows: DataFrame, all_lines: DataFrame, measures: Sequence[str] = INVOICE_MEASURES
 ) -> DataFrame:
-    """Add the totals of each row's whole invoice, which no report filter reduces."""
-    totals = invoice_totals(all_lines).select("invoice_number", *measures)
-    return look_up(rows, totals, ["invoice_number"], "left")
+    """Add totals of each row's whole invoice, which no report filter reduces.
+
+    Besides those of :func:`invoice_totals`, ``is_shared`` says whether it names several customers.
+    """
+    # Comparing hashes keeps this a hash aggregate; the extremes of a text would need a sort.
+    customer = F.xxhash64("customer_code")
+    totals = invoice_totals(all_lines, (F.min(customer) != F.max(customer)).alias("is_shared"))
+    return look_up(rows, totals.select("invoice_number", *measures), ["invoice_number"], "left")
 
 
-def invoice_stats(
-    invoice_sales: DataFrame,
-    all_lines: DataFrame,
-    dims: Sequence[str],
-    measures: Sequence[str] = INVOICE_MEASURES,
+def size_invoices(
+    invoice_sales: DataFrame, all_lines: DataFrame, measures: Sequence[str] = INVOICE_MEASURES
 ) -> DataFrame:
-    """Per group: sales, ``invoice_count`` and the sum, mean and median of whole-invoice measures.
+    """Prepare sales per group and invoice for :func:`invoice_stats`: each row is one invoice."""
+    sized = with_invoice_totals(invoice_sales, all_lines, measures)
+    return sized.withColumn("invoices", present("invoice_number").cast("long"))
 
-    ``invoice_sales`` has one row per group and ``invoice_number``, with its ``sales_amount``.
-    """
-    sized = with_invoice_totals(invoice_sales, all_lines, measures).select(
-        *dims, *measures, "sales_amount", present("invoice_number").cast("long").alias("invoices")
+
+def tally_quantities(sized: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Merge a group's invoices of equal quantity. Quantities repeat, so few rows are left."""
+    return sized.groupBy(*dims, "invoice_qty").agg(
+        total("sales_amount").alias("sales_amount"), F.sum("invoices").alias("invoices")
     )
-    if "invoice_amount" not in measures:
-        # Quantities repeat so often that tallying them first leaves very few rows.
-        sized = sized.groupBy(*dims, *measures).agg(
-            total("sales_amount").alias("sales_amount"), F.sum("invoices").alias("invoices")
-        )
 
+
+def quantities_by(
+    lines: DataFrame, all_lines: DataFrame, outlets: DataFrame, outlet_dims: Sequence[str]
+) -> DataFrame:
+    """:func:`tally_quantities` for groups of customers, tallied before the customer file is joined.
+
+    A cash account that is listed in hundreds of groups then repeats its tallies, not its
+    invoices. Only the rare invoice with several customers keeps its number, to be counted once.
+    """
+    per_customer = sum_sales(lines, ["customer_code", "invoice_number"])
+    sized = size_invoices(per_customer, all_lines, ["invoice_qty", "is_shared"])
+    numbered = sized.withColumn("shared", F.when(F.col("is_shared"), F.col("invoice_number")))
+    tallied = tally_quantities(numbered, ["customer_code", "shared"])
+    merged = tally_quantities(relate_to_outlets(tallied, outlets, outlet_dims), [*outlet_dims, "shared"])
+    return merged.withColumn("invoices", F.when(present("shared"), 1).otherwise(F.col("invoices")))
+
+
+def invoice_stats(sized: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Per group: sales, ``invoice_count`` and the sum, mean and median of whole-invoice measures.
+
+    A row of ``sized`` stands for a number of ``invoices`` of one size, with their ``sales_amount``.
+    """
+    measures = [name for name in INVOICE_MEASURES if name in sized.columns]
+    sized = sized.select(*dims, *measures, "sales_amount", "invoices")
     invoices = F.col("invoices")
     sums = {"sales_amount": F.col("sales_amount"), "invoice_count": invoices}
     finished = {

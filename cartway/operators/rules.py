@@ -23,6 +23,7 @@ METRICS = (
     "leverage",
     "conviction",
 )
+MAIN_METRICS = ("support", "confidence", "lift")
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,6 @@ from cartway.workspace import checkpoint, new_folder
 # Below this many baskets, sets that occur together by chance would count as frequent.
 MIN_REGION_BASKETS = 100
 EXPLORATION_SUPPORT = 0.01
-_MAIN_METRICS = ("support", "confidence", "lift")
 
 
 def _baskets(spark: SparkSession, data_dir: str, item: str = "product_code") -> DataFrame:
@@ -106,7 +105,7 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def subcategory_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basket rules between subcategories rather than single products."""
     mined = rules.mine_rules(_baskets(spark, data_dir, "subcategory"))
-    return mined.select(*rules.side_texts(), *_MAIN_METRICS)
+    return mined.select(*rules.side_texts(), *rules.MAIN_METRICS)
 
 
 def regional_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +115,7 @@ def regional_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     regional = relate_to_outlets(lines, outlets.where(present(*region)), region)
     by_region = checkpoint(baskets.invoice_baskets(regional, by=region))
     return rules.mine_rules(by_region, by=region, min_baskets=MIN_REGION_BASKETS).select(
-        *region, *rules.side_texts(), F.col("total_baskets").alias("region_baskets"), *_MAIN_METRICS
+        *region, *rules.side_texts(), F.col("total_baskets").alias("region_baskets"), *rules.MAIN_METRICS
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartway.sources.tables import read_table, stream_table
-from cartway.streaming import baskets, exports, sales
+from cartway.streaming import baskets, exports, recommendations, rules, sales
 from cartway.workspace import new_folder
 
 
@@ -42,10 +42,10 @@ def stream_invoice_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket rules, kept current as lines arrive; rules that stop holding are withdrawn."""
     lines = stream_table(spark, data_dir, "invoice_lines")
-    return baskets.track_basket_rules(lines, new_folder(spark, "stream"))
+    return rules.track_basket_rules(lines, new_folder(spark, "stream"))
 
 
 def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similar-product lists, updated from each batch instead of rebuilt from all history."""
     lines = stream_table(spark, data_dir, "invoice_lines")
-    return baskets.track_recommendations(lines, new_folder(spark, "stream"))
+    return recommendations.track_recommendations(lines, new_folder(spark, "stream"))

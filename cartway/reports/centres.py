@@ -9,7 +9,7 @@ from cartway.functions.amounts import total
 from cartway.functions.predicates import in_range
 from cartway.operators.filters import list_entries
 from cartway.operators.joins import join_on
-from cartway.operators.measures import invoice_stats, sales_by, with_invoice_totals
+from cartway.operators.measures import invoice_stats, sales_by, size_invoices, with_invoice_totals
 from cartway.operators.ranking import by_measure, position_by_list, rank_within
 from cartway.operators.trends import trend_line
 from cartway.reports.scope import SAVED_SCOPE, Scope
@@ -46,7 +46,7 @@ def dc_rank_by_district(
     dims = [*district, "dc_code"]
     invoice_sales = sales_by(scope.lines(lines), scope.outlets(outlets), dims, ["invoice_number"])
     weakest_first = by_measure("sales_amount", "dc_code", ascending=True)
-    return invoice_stats(invoice_sales, lines, dims).select(
+    return invoice_stats(size_invoices(invoice_sales, lines), dims).select(
         *dims,
         "sales_amount",
         "median_invoice_amount",

@@ -13,6 +13,7 @@ from cartway.operators.measures import (
     invoice_stats,
     relate_to_outlets,
     sales_by,
+    size_invoices,
     sum_sales,
     with_invoice_totals,
 )
@@ -97,7 +98,7 @@ def _sales_sheets(sales: DataFrame, selection: list[str], sheets: Levels) -> Dat
 
 
 def _median_sheets(invoice_sales: DataFrame, lines: DataFrame, selection: list[str]) -> DataFrame:
-    medians = invoice_stats(invoice_sales, lines, selection).select(
+    medians = invoice_stats(size_invoices(invoice_sales, lines), selection).select(
         *selection,
         F.col("median_invoice_amount").alias("median_amount"),
         F.col("median_invoice_qty").alias("median_qty"),

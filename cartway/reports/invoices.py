@@ -13,6 +13,7 @@ from cartway.operators.joins import join_on
 from cartway.operators.measures import (
     invoice_stats,
     relate_to_outlets,
+    size_invoices,
     sum_sales,
     with_invoice_totals,
 )
@@ -27,7 +28,7 @@ def customer_type_invoice_stats(lines: DataFrame, outlets: DataFrame) -> DataFra
     dims = ["customer_type", "category"]
     typed = relate_to_outlets(lines, outlets, ["customer_type"], keep_unmatched=True)
     invoice_sales = sum_sales(typed, [*dims, "invoice_number"])
-    return invoice_stats(invoice_sales, lines, dims).select(
+    return invoice_stats(size_invoices(invoice_sales, lines), dims).select(
         *dims,
         "sales_amount",
         "invoice_count",

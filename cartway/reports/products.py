@@ -9,7 +9,7 @@ from cartway.functions.amounts import total
 from cartway.functions.dates import date_parts
 from cartway.operators.grouping import at_levels, level_columns
 from cartway.operators.joins import look_up
-from cartway.operators.measures import invoice_stats, sum_sales
+from cartway.operators.measures import invoice_stats, size_invoices, sum_sales, tally_quantities
 from cartway.operators.ranking import by_measure, percent_of_total, rank_within
 from cartway.operators.similarity import ranking_score
 from cartway.operators.trends import with_trend
@@ -21,7 +21,7 @@ RECOMMENDATION_SCOPE = replace(SAVED_SCOPE, dc_range=None)
 def sales_scorecards(lines: DataFrame, outlets: DataFrame, scope: Scope = SAVED_SCOPE) -> DataFrame:
     """One row of headline figures: sales, invoices and the size of the median invoice."""
     invoice_sales = sum_sales(scope.sales(lines, outlets), ["invoice_number"])
-    return invoice_stats(invoice_sales, lines, []).select(
+    return invoice_stats(size_invoices(invoice_sales, lines), []).select(
         "sales_amount", "invoice_count", "median_invoice_amount", "median_invoice_qty"
     )
 
@@ -87,7 +87,8 @@ def product_table(lines: DataFrame, outlets: DataFrame, scope: Scope = SAVED_SCO
         total("net_amount").alias("sales_amount"),
         within=["invoice_number"],
     )
-    return invoice_stats(invoice_sales, lines, dims, ["invoice_qty"]).select(
+    sized = size_invoices(invoice_sales, lines, ["invoice_qty"])
+    return invoice_stats(tally_quantities(sized, dims), dims).select(
         *dims,
         "sales_amount",
         percent_of_total("sales_amount", F.col("row_level") == "category").alias("sales_percent"),

@@ -11,6 +11,17 @@ SETTINGS = {
     # Split the partition of a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Baskets and routes are few bytes but much work, so even small shuffles stay parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A nightly run compiles far more stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Checkpoints go through this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Streaming state has a row for every invoice, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let Spark drop a checkpoint once nothing reads it; iterative jobs write many.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes building plans several times slower.

@@ -1,4 +1,4 @@
-"""Baskets, rules and recommendations for invoices whose lines arrive in different batches."""
+"""Each invoice's totals and net basket, for invoices whose lines arrive in different batches."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,20 +6,11 @@ from pyspark.sql import functions as F
 from cartway.functions.amounts import total, total_or_zero
 from cartway.functions.items import format_items
 from cartway.functions.predicates import present
-from cartway.operators.baskets import (
-    LARGE_BASKET_ITEMS,
-    MIN_BOUGHT_QTY,
-    invoice_baskets,
-    item_quantities,
-)
+from cartway.operators.baskets import LARGE_BASKET_ITEMS, MIN_BOUGHT_QTY
 from cartway.operators.partitions import spread
-from cartway.operators.product_graph import EDGE, edge_weights, invoice_vectors, product_graph
 from cartway.operators.rows import append
-from cartway.operators.rules import DEFAULT_THRESHOLDS, Thresholds, mine_rules, side_texts
-from cartway.operators.similarity import LIST_LENGTH, similar_products
 from cartway.sources.stored import StoredTable
 from cartway.streaming.batches import drain, no_rows, stored_before, stored_or
-from cartway.workspace import checkpoint, run_together
 
 
 def track_invoice_baskets(lines: DataFrame, folder: str) -> DataFrame:
@@ -63,63 +54,3 @@ def _invoice_tallies(parts: DataFrame) -> DataFrame:
         total("net_amount").alias("invoice_amount"),
         F.collect_list(F.struct(*products.columns[1:])).alias("products"),
     )
-
-
-def track_basket_rules(
-    lines: DataFrame, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
-    """Keep the baskets current, and after each batch replace the rules by those that hold now.
-
-    Rules are mined from all stored baskets, so one that was rare at first has its full counts.
-    """
-    spark = lines.sparkSession
-    baskets = StoredTable(spark, f"{folder}/baskets", ["invoice_number"])
-    rules = StoredTable(spark, f"{folder}/rules")
-
-    def mined(current: DataFrame) -> DataFrame:
-        return mine_rules(current, thresholds).select(*side_texts(), "support", "confidence", "lift")
-
-    def store(changed_baskets: DataFrame, batch_no: int) -> None:
-        baskets.update(changed_baskets, batch_no)
-        rules.replace(mined(baskets.read()), batch_no)
-
-    stream = invoice_baskets(lines)
-    drain(stream, folder, store)
-    return stored_or(rules, lambda: mined(no_rows(stream)))
-
-
-def track_recommendations(lines: DataFrame, folder: str, count: int = LIST_LENGTH) -> DataFrame:
-    """Keep the product graph and the similar-product lists current.
-
-    A batch changes the graph by what its invoices contribute now, less what they contributed
-    before. The other invoices are not worked through again.
-    """
-    spark = lines.sparkSession
-    invoices = StoredTable(spark, f"{folder}/invoices", ["invoice_number"])
-    graph = StoredTable(spark, f"{folder}/graph")
-    lists = StoredTable(spark, f"{folder}/lists")
-
-    def store(batch: DataFrame, batch_no: int) -> None:
-        now = checkpoint(invoice_vectors(item_quantities(batch)))
-        edges = edge_weights(now)
-        if batch_no > 0:
-            before = checkpoint(stored_before(invoices, batch_no, now))
-            now = checkpoint(_add_vectors(before, now))
-            edges = _revise(graph.read(before=batch_no), edge_weights(before), edge_weights(now))
-        run_together(spark, lambda: invoices.update(now, batch_no), lambda: graph.replace(edges, batch_no))
-        lists.replace(similar_products(graph.read(), count), batch_no)
-
-    drain(lines, folder, store)
-    return stored_or(lists, lambda: similar_products(product_graph(no_rows(lines)), count))
-
-
-def _add_vectors(*vectors: DataFrame) -> DataFrame:
-    entries = F.inline(F.arrays_zip("products", "quantities")).alias("product_code", "base_qty")
-    return invoice_vectors(item_quantities(append(*vectors).select("invoice_number", entries)))
-
-
-def _revise(graph: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
-    measures = ("weight", "invoice_count")
-    negated = withdrawn.withColumns({name: -F.col(name) for name in measures})
-    terms = append(graph, negated, added)
-    return terms.groupBy(*EDGE).agg(*[F.sum(name).alias(name) for name in measures])

@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from cartway.plans import streams_sql as sql
 from cartway.sources.stored import StoredTable
 from cartway.sources.tables import read_table, read_tables, stream_table
-from cartway.streaming import baskets, exports, sales
+from cartway.streaming import baskets, exports, recommendations, rules, sales
 from tests.comparing import assert_same_table, run_sql
 from tests.made_up import arrow_table, lines_of
 
@@ -21,8 +22,8 @@ JOBS = {
     sales.track_product_catalog: (LINES, [], sql.STREAM_PRODUCT_CATALOG),
     sales.track_visit_sales: (["visit_plan", *LINES], [], sql.STREAM_VISIT_SALES),
     baskets.track_invoice_baskets: (LINES, [], sql.STREAM_INVOICE_BASKETS),
-    baskets.track_basket_rules: (LINES, [], sql.STREAM_BASKET_RULES),
-    baskets.track_recommendations: (LINES, [], sql.STREAM_RECOMMENDATIONS),
+    rules.track_basket_rules: (LINES, [], sql.STREAM_BASKET_RULES),
+    recommendations.track_recommendations: (LINES, [], sql.STREAM_RECOMMENDATIONS),
 }
 
 
@@ -93,11 +94,22 @@ def test_every_record_is_stored_exactly_once(spark, odd_dir, fed):
     assert sorted(ids) == sorted(row.record_id for row in read_table(spark, odd_dir, "invoice_csv").collect())
 
 
-def test_a_rule_that_stops_holding_is_withdrawn(spark, tmp_path):
-    def rules_after(invoices):
+def test_rules_stay_exact_while_small_batches_skip_the_mining(spark, tmp_path, monkeypatch):
+    mining = Mock(wraps=rules.frequent_itemsets)
+    monkeypatch.setattr(rules, "frequent_itemsets", mining)
+
+    def after(invoices):
         deliver(tmp_path, "invoice_lines", arrow_table("invoice_lines", lines_of(invoices)))
         lines = stream_table(spark, str(tmp_path), "invoice_lines")
-        return {rule[:2] for rule in baskets.track_basket_rules(lines, f"{tmp_path}/job").collect()}
-
-    assert rules_after({"A": {1: 1, 2: 1}, "B": {3: 1}}) == {("1", "2"), ("2", "1")}
-    assert rules_after({"B": {1: 1}}) == set()
+        published = rules.track_basket_rules(lines, f"{tmp_path}/job")
+        assert_same_table(published, run_sql(tmp_path, sql.STREAM_BASKET_RULES))
+        return {rule.antecedents for rule in published.collect()}, mining.call_count
+
+    def invoices(prefix, count, *products):
+        return {f"{prefix}{number}": dict.fromkeys(products, 1) for number in range(count)}
+
+    history = invoices("A", 50, 1, 2) | invoices("B", 49, 3, 4) | invoices("C", 901, 9)
+    assert after(history) == ({"1", "2"}, 1)
+    # One new invoice takes the first pair below 5%, and two late lines lift the second above it.
+    assert after(invoices("D", 1, 9) | invoices("C", 2, 3, 4)) == ({"3", "4"}, 1)
+    assert after(invoices("E", 60, 5, 6)) == ({"5", "6"}, 2)
