@@ -18,14 +18,15 @@ def refresh_sales_overview(
 ) -> DataFrame:
     """Publish the overview's sheets for every saved selection, and return them as stored."""
     sheets = dashboards.sales_overview(lines, outlets, mark_selections, scope)
-    return publish_table(sheets, f"{folder}/sales_overview")
+    return publish_table(sheets, f"{folder}/sales_overview", "sheet")
 
 
 def refresh_region_sales(
     lines: DataFrame, outlets: DataFrame, folder: str, scope: Scope = SAVED_SCOPE
 ) -> DataFrame:
     """Publish the regional sheets for every province, and return them as stored."""
-    return publish_table(dashboards.region_sales(lines, outlets, scope), f"{folder}/region_sales")
+    sheets = dashboards.region_sales(lines, outlets, scope)
+    return publish_table(sheets, f"{folder}/region_sales", "sheet")
 
 
 def refresh_dc_performance(

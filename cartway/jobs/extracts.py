@@ -11,14 +11,17 @@ from cartway.sources.extracts import read_extract, write_extract
 from cartway.workspace import run_together
 
 
-def copy_to_csv(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write lossless CSV copies of input tables, each under its own name, and return their paths."""
+def copy_to_csv(
+    tables: Mapping[str, DataFrame], folder: str, keep_empty_text: bool = True
+) -> dict[str, str]:
+    """Write lossless CSV copies of input tables, each under its own name; return their paths."""
     paths = {table: f"{folder}/{table}" for table in tables}
-    writes = [
-        partial(write_extract, use_all_cores(rows, "row_id"), paths[table], table)
-        for table, rows in tables.items()
-    ]
-    run_together(next(iter(tables.values())).sparkSession, *writes)
+
+    def write(table: str) -> None:
+        write_extract(use_all_cores(tables[table], "row_id"), paths[table], table, keep_empty_text)
+
+    spark = next(iter(tables.values())).sparkSession
+    run_together(spark, *[partial(write, table) for table in tables])
     return paths
 
 
@@ -32,10 +35,5 @@ def export_extracts(
     """
     sold = lines.where(~F.col("base_qty").eqNullSafe(0))
     tables = {"invoice_lines": sold, "outlets": outlets, "visit_plan": visit_plan}
-    paths = copy_to_csv({table: _empty_as_null(rows) for table, rows in tables.items()}, folder)
+    paths = copy_to_csv(tables, folder, keep_empty_text=False)
     return {table: read_extract(lines.sparkSession, path, table) for table, path in paths.items()}
-
-
-def _empty_as_null(rows: DataFrame) -> DataFrame:
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    return rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts})

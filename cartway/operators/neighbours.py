@@ -41,8 +41,10 @@ def similar_customers(
     sorts = sorts or 1 + ceil(1.5 * log2(blocks))
 
     hashes = F.transform("features", lambda product: F.hash(product, "sort_no"))
-    signed = spread(shops, "customer_code").withColumn("sort_no", F.explode(F.sequence(F.lit(1), F.lit(sorts)))).withColumn(
-        "signature", F.slice(F.sort_array(hashes), 1, _SIGNATURE_LENGTH)
+    signed = (
+        spread(shops, "customer_code")
+        .withColumn("sort_no", F.explode(F.sequence(F.lit(1), F.lit(sorts))))
+        .withColumn("signature", F.slice(F.sort_array(hashes), 1, _SIGNATURE_LENGTH))
     )
     blocked = with_row_index(signed, ["sort_no", "signature", "customer_code"]).select(
         "sort_no",

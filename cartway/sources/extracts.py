@@ -6,9 +6,9 @@ from cartway.sources.csv_files import read_csv, write_csv
 from cartway.sources.schemas import TABLES
 
 
-def write_extract(rows: DataFrame, path: str, table: str) -> None:
+def write_extract(rows: DataFrame, path: str, table: str, keep_empty_text: bool = True) -> None:
     """Replace the extract of an input table; ``row_id`` leads, under an empty header."""
-    write_csv(rows.select(TABLES[table].names), path, TABLES[table], keep_empty_text=True)
+    write_csv(rows.select(TABLES[table].names), path, TABLES[table], keep_empty_text)
 
 
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:

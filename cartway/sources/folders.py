@@ -59,15 +59,17 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     is_output = is_committed(spark, path) or is_half_written(spark, path)
     if not is_output and not all(name.startswith("part-") for name in list_names(spark, path)):
         raise FileExistsError(f"{path} holds files that no earlier run wrote; not replacing them")
-    return rows.write.mode("overwrite").option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
 
 
-def publish_table(rows: DataFrame, path: str) -> DataFrame:
+def publish_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    replacing(rows, path).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    replacing(rows, path).partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def publish_tables(

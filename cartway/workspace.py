@@ -46,6 +46,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, whose true size the planner knows.
+
+    A checkpoint keeps the planner's size estimate. In a loop that joins its own results, that
+    estimate is squared in every pass, until multiplying it takes longer than the job.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once and return their results in order.
 
