@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cartway.jobs import dashboards, loads, merges
 from cartway.jobs.exploration import explore_extracts
 from cartway.jobs.extracts import copy_to_csv, export_extracts
-from cartway.jobs.nightly import NightlyPaths, run_nightly
+from cartway.jobs.nightly import NightlyPaths, cluster_territories, publish_routes, run_nightly
 from cartway.jobs.rule_files import run_large_basket_job
+from cartway.operators.catalog import product_catalog
 from cartway.operators.clustering import DEFAULT_CLUSTERS, ClusterSettings
 from cartway.operators.rules import DEFAULT_THRESHOLDS, Thresholds
 from cartway.plans.registry import named_queries
 from cartway.reports.scope import SAVED_SCOPE
 from cartway.session import build_session
+from cartway.sources.extracts import read_extract
 from cartway.sources.folders import publish_table
 from cartway.sources.tables import read_table, read_tables, stream_table
 from cartway.streaming import baskets, exports, recommendations, rules, sales
+from cartway.workspace import checkpoint
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -56,6 +59,14 @@ def nightly(spark: SparkSession, args: Arguments) -> DataFrame:
     )
 
 
+def routes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish routes alone, offering the recommendations of a saved file."""
+    lines = checkpoint(read_extract(spark, args.lines_csv, "invoice_lines"))
+    route_outlets = read_extract(spark, args.route_outlets_csv, "route_outlets")
+    clustered = cluster_territories(lines, route_outlets, ClusterSettings(args.cluster_size, args.seed))
+    return publish_routes(clustered, product_catalog(lines), args.recommendations_csv, args.routes_csv)
+
+
 def large_baskets(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the rules of large baskets, as a JSON settings file says."""
     return run_large_basket_job(spark, args.settings_json)
@@ -138,8 +149,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--min-support", type=float, default=DEFAULT_THRESHOLDS.min_support)
     command.add_argument("--min-confidence", type=float, default=DEFAULT_THRESHOLDS.min_confidence)
     command.add_argument("--min-lift", type=float, default=DEFAULT_THRESHOLDS.min_lift)
-    command.add_argument("--cluster-size", type=int, default=DEFAULT_CLUSTERS.size)
-    command.add_argument("--seed", type=int, default=DEFAULT_CLUSTERS.seed)
+    routes_only = add(routes, "lines_csv", "route_outlets_csv", "recommendations_csv", "routes_csv")
+    for clustering in (command, routes_only):
+        clustering.add_argument("--cluster-size", type=int, default=DEFAULT_CLUSTERS.size)
+        clustering.add_argument("--seed", type=int, default=DEFAULT_CLUSTERS.seed)
 
     command = add(refresh, "data_dir", "output_dir")
     command.add_argument("--days", nargs=2, type=date.fromisoformat, default=SAVED_SCOPE.days)

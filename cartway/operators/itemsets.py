@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartway.functions.amounts import as_fraction, reaches
 from cartway.kernels.bitsets import count_sets, frequent_sets
+from cartway.operators.partitions import spread
 from cartway.operators.tiles import (
     Columns,
     apply_to_matched_tiles,
@@ -90,7 +91,7 @@ def _count_in_tiles(tiled: DataFrame, candidates: DataFrame, by: Sequence[str])
         counts = count_sets(tile["items"], wanted["items"].to_pylist())
         return {"items": wanted["items"], "basket_count": counts}
 
-    everywhere = candidates.withColumn("tile", every_tile())
+    everywhere = spread(candidates, "items").withColumn("tile", every_tile())
     counts = apply_to_matched_tiles(
         tiled, everywhere, _tile_keys(by), count, "basket_count long", keeps=["items"]
     )

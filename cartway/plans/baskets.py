@@ -70,6 +70,13 @@ def rule_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_reports.rule_pairs(read_rules(spark, path))
 
 
+def invoice_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct products of every invoice, which is what the basket rules are mined from."""
+    return baskets.invoice_baskets(read_table(spark, data_dir, "invoice_lines")).select(
+        "invoice_number", F.size("items").alias("item_count"), format_items("items").alias("item_codes")
+    )
+
+
 def large_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices of ten or more bought products, with returns netted and rare items pruned."""
     return baskets.large_baskets(read_table(spark, data_dir, "invoice_lines")).select(

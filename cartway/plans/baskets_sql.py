@@ -91,6 +91,12 @@ SELECT antecedents, consequents, {_METRICS},
 FROM rules
 """
 
+INVOICE_BASKETS = f"""
+WITH {_present()}
+SELECT invoice_number, count(*)::INT AS item_count, string_agg(item, ', ' ORDER BY item) AS item_codes
+FROM held GROUP BY invoice_number
+"""
+
 LARGE_BASKETS = f"""
 WITH {_LARGE}
 SELECT invoice_number, count(*)::INT AS bought_count, count(held.item)::INT AS kept_count,

@@ -29,6 +29,11 @@ def preview_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.preview(read_table(spark, data_dir, "invoice_lines"))
 
 
+def preview_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten rows of the customer file."""
+    return profiles.preview(read_table(spark, data_dir, "outlets"))
+
+
 def outlet_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customer rows each shop type and each district has."""
     return profiles.outlet_value_counts(read_table(spark, data_dir, "outlets"))

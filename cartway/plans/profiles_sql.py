@@ -28,11 +28,14 @@ COLUMN_PROFILE = " UNION ALL ".join(
     for number, field in enumerate(TABLES[table])
 )
 
-PREVIEW_LINES = """
-SELECT (row_number() OVER (ORDER BY row_id))::INT AS preview_no, * FROM invoice_lines
-QUALIFY preview_no <= 10
+_PREVIEW = """
+SELECT (row_number() OVER (ORDER BY row_id))::INT AS preview_no, * FROM {} QUALIFY preview_no <= 10
 """
 
+PREVIEW_LINES = _PREVIEW.format("invoice_lines")
+
+PREVIEW_OUTLETS = _PREVIEW.format("outlets")
+
 OUTLET_VALUE_COUNTS = " UNION ALL ".join(
     f"""
     SELECT '{column}' AS column_name, {column} AS member_name, count(*) AS row_count,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartway.functions.predicates import present
 from cartway.jobs.nightly import publish_recommendations
 from cartway.operators import recommendations, similarity
-from cartway.operators.baskets import customer_baskets
+from cartway.operators.baskets import customer_baskets, item_quantities
 from cartway.operators.catalog import product_catalog
 from cartway.operators.measures import relate_to_outlets
 from cartway.operators.neighbours import similar_customers
@@ -31,6 +31,11 @@ def recommendation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.recommendation_table(read_recommendations(spark, path), lines, outlets)
 
 
+def invoice_item_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net quantity of each product on each invoice, which is what the graph is built from."""
+    return item_quantities(read_table(spark, data_dir, "invoice_lines"))
+
+
 def product_co_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantity-weighted graph of products sold on the same invoice, in both directions."""
     graph = product_graph(read_table(spark, data_dir, "invoice_lines"))

@@ -40,6 +40,10 @@ lists AS (
 
 SIMILAR_PRODUCTS = f"{_scored()} SELECT input_code, rec_rank, product_code, score FROM lists"
 
+INVOICE_ITEM_QUANTITIES = f"""{_scored()}
+SELECT invoice_number, product_code, qty::DECIMAL(28, 4) AS qty FROM quantities
+"""
+
 PRODUCT_CO_OCCURRENCE = f"""{_scored()}
 SELECT a AS product_a, b AS product_b, weight, invoice_count FROM edges
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartway.jobs.extracts import copy_to_csv
-from cartway.jobs.nightly import NightlyPaths, recommend_and_route, run_nightly
+from cartway.jobs.nightly import NightlyPaths, cluster_territories, recommend_and_route, run_nightly
 from cartway.operators import clustering, routing, territories
 from cartway.operators.catalog import product_catalog
 from cartway.operators.rows import keep_first
@@ -80,11 +80,17 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_route_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops, the two ends and the travel distance of every cluster's route."""
-    clustered = checkpoint(clustering.balanced_clusters(_routed_stops(spark, data_dir)))
+    clustered = cluster_territories(*read_tables(spark, data_dir, *_ROUTING_INPUTS))
     route = ["cluster_label", "salesman_code", "territory_size"]
     return routing.route_lengths(routing.sequence_stops(clustered, route), route)
 
 
+def cluster_stop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distance table of every cluster; with at most 45 stops, that is 22 rows per stop."""
+    clustered = cluster_territories(*read_tables(spark, data_dir, *_ROUTING_INPUTS))
+    return routing.stop_distances(clustered, ["cluster_label"])
+
+
 def stop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distances between the shops that a salesman has on the same day's plan."""
     return route_reports.shared_day_distances(_day_stops(spark, data_dir))

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartway.operators.joins import join_on
 from cartway.sources.stored import StoredTable
 
 
@@ -26,8 +25,7 @@ def drain(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None
 
 def no_rows(stream: DataFrame) -> DataFrame:
     """An empty batch with the columns of a stream."""
-    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
-    return stream.sparkSession.range(0).select(blanks)
+    return stream.sparkSession.createDataFrame([], stream.schema).where(F.lit(False))
 
 
 def stored_or(table: StoredTable, empty: Callable[[], DataFrame]) -> DataFrame:
@@ -38,10 +36,8 @@ def stored_or(table: StoredTable, empty: Callable[[], DataFrame]) -> DataFrame:
 
 def stored_before(table: StoredTable, batch_no: int, batch: DataFrame) -> DataFrame:
     """What earlier batches stored for the keys in ``batch``, which has the table's columns."""
-    stored = table.read(before=batch_no)
-    if stored is None:
-        return batch.where(F.lit(False))
-    return join_on(stored, batch.select(*table.keys), table.keys, "left_semi")
+    stored = table.read(before=batch_no, keys_of=batch)
+    return batch.where(F.lit(False)) if stored is None else stored
 
 
 def keep_current(aggregate: DataFrame, folder: str, table: StoredTable) -> DataFrame:

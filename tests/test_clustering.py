@@ -2,8 +2,8 @@
 
 import random
 from collections import Counter
-from itertools import product
-from math import ceil
+from itertools import combinations, product
+from math import ceil, dist
 
 import numpy as np
 import pytest
@@ -18,6 +18,7 @@ from cartway.operators.territories import routed_stops
 from cartway.plans import routes
 from cartway.plans.recommendations_sql import PRODUCT_RECOMMENDATIONS
 from cartway.plans.routes_sql import TERRITORY_STOPS
+from cartway.workspace import run_together
 from tests import laws
 from tests.comparing import run_sql
 from tests.made_up import frame
@@ -101,12 +102,15 @@ def test_territories_around_the_cap(spark, describe, variety):
     assert counts == {"B": 1, "C": 1, "D": 2, "E": 3}
 
 
-@pytest.mark.parametrize(
-    ("describe", "variety"), [(clustering.by_purchases, 12), (clustering.by_position, 3)]
-)
-def test_territories_too_large_for_a_task(spark, describe, variety):
-    stops = made_up_stops(spark, {"small": 3, "large": 14, "larger": 19}, variety)
-    assert_clustered(describe(stops), ClusterSettings(size=4, max_task_stops=3), tolerance=1e-8)
+def test_territories_too_large_for_a_task(spark):
+    def check(describe, variety):
+        stops = made_up_stops(spark, {"small": 3, "large": 14, "larger": 19}, variety)
+        assert_clustered(describe(stops), ClusterSettings(size=4, max_task_stops=3), tolerance=1e-8)
+
+    # Each takes many short passes, so the two cases share the cores.
+    run_together(
+        spark, lambda: check(clustering.by_purchases, 12), lambda: check(clustering.by_position, 3)
+    )
 
 
 def test_storage_order_does_not_change_the_clusters(spark):
@@ -201,6 +205,17 @@ def test_cluster_route_lengths(spark, data_dir, shops, clustered):
         assert route.route_length == pytest.approx(laws.path_length(path, stops))
 
 
+def test_cluster_stop_distances(spark, data_dir, shops, clustered):
+    positions = places(clustered, shops)
+    expected = {
+        (label, here, there): dist(positions[here], positions[there])
+        for label, stops in laws.grouped(clustered, "cluster_label").items()
+        for here, there in combinations(sorted(stop.customer_code for stop in stops), 2)
+    }
+    result = routes.cluster_stop_distances(spark, data_dir).collect()
+    assert {row[:3]: row.distance for row in result} == pytest.approx(expected)
+
+
 def test_visit_routes(spark, data_dir, shops, clustered):
     listed = run_sql(data_dir, PRODUCT_RECOMMENDATIONS).to_pylist()
     offers = {(offer["input_code"], offer["rec_rank"]): offer for offer in listed}

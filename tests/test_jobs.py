@@ -77,6 +77,10 @@ def test_a_later_night_replaces_the_files(spark, night):
     cli.main([*arguments, "--min-lift=100"])
     assert nightly.output_summary(spark, night).collect()[::2] == [("rules", 0, 0), ("routes", 80, 1)]
 
+    outputs = [night.output("recommendations"), night.output("routes")]
+    cli.main(["routes", night.invoice_lines, night.route_outlets, *outputs, "--cluster-size=2"])
+    assert nightly.output_summary(spark, night).collect()[2] == ("routes", 80, 4)
+
 
 def test_missing_settings_are_named():
     with pytest.raises(ValueError, match="lack min_confidence, output_file_name"):

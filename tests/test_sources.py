@@ -152,3 +152,12 @@ def test_a_stored_table_changes_whole_or_not_at_all(spark, tmp_path):
     table.compact()
     assert (values(), len(table.read().inputFiles()) > 0) == ([3, 6, 7, 7, 8], True)
     assert all("000000000002-full" in path for path in table.read().inputFiles())
+
+
+def test_a_stored_table_compacts_itself_and_can_still_be_replayed(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["id"], max_updates=2)
+    for version in (0, 1, 2, 2):
+        table.update(spark.range(version, version + 2).withColumn("x", F.lit(version)), version)
+    assert all("000000000002-full" in path for path in table.read().inputFiles())
+    assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 2)]
+    assert table.read(before=2, keys_of=spark.range(2, 9)).collect() == [(2, 1)]
