@@ -9,6 +9,7 @@ from cartway.functions.amounts import reaches, total_or_zero
 from cartway.functions.items import contains_all, distinct_items
 from cartway.functions.predicates import present
 from cartway.operators.joins import attach, broadcast_if_small
+from cartway.operators.partitions import spread
 from cartway.workspace import checkpoint
 
 MIN_BOUGHT_QTY = 1
@@ -47,7 +48,8 @@ def large_baskets(
     before rare items are pruned.
     """
     bought = item_quantities(lines).where(F.col("qty") >= MIN_BOUGHT_QTY)
-    sized = invoice_baskets(bought).withColumn("bought_count", F.size("items"))
+    by_invoice = spread(bought.drop("qty"), "invoice_number")
+    sized = invoice_baskets(by_invoice).withColumn("bought_count", F.size("items"))
     return prune_rare_items(checkpoint(sized.where(F.col("bought_count") >= min_items)), min_share)
 
 

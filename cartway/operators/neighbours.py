@@ -7,7 +7,7 @@ Blocks are cut by position rather than by hash value, so even millions of identi
 make one of them large.
 """
 
-from math import ceil, log2
+from math import ceil, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,7 +38,7 @@ def similar_customers(
     shops = checkpoint(customer_baskets.withColumnRenamed("items", "features"))
     shop_count = max(shops.count(), 1)
     blocks = ceil(shop_count / block_size)
-    sorts = sorts or 1 + ceil(1.5 * log2(blocks))
+    sorts = sorts or 1 + ceil(log(blocks, 3))
 
     hashes = F.transform("features", lambda product: F.hash(product, "sort_no"))
     signed = (

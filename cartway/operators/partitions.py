@@ -3,13 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 _ROWS_PER_RUN = 512
 
 
 def task_count(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, but at least one for each core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """The number of partitions that a shuffle starts with, but at least one for each core."""
+    context = spark.sparkContext
+    default = "0" if context.master.startswith("local") else spark.conf.get(_PARTITION_SETTINGS[0])
+    configured = [int(spark.conf.get(setting, None) or default) for setting in _PARTITION_SETTINGS]
+    return max(*configured, context.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartway.functions.amounts import total, total_or_zero
-from cartway.functions.items import format_items
+from cartway.functions.items import distinct_items, format_items
 from cartway.functions.predicates import present
 from cartway.operators.baskets import LARGE_BASKET_ITEMS, MIN_BOUGHT_QTY
 from cartway.operators.partitions import spread
 from cartway.operators.rows import append
+from cartway.sources.schemas import DECIMAL
 from cartway.sources.stored import StoredTable
 from cartway.streaming.batches import drain, no_rows, stored_before, stored_or
+from cartway.workspace import checkpoint
 
 
 def track_invoice_baskets(lines: DataFrame, folder: str) -> DataFrame:
@@ -18,39 +20,46 @@ def track_invoice_baskets(lines: DataFrame, folder: str) -> DataFrame:
     table = StoredTable(lines.sparkSession, f"{folder}/invoices", ["invoice_number"])
 
     def arrived(batch: DataFrame) -> DataFrame:
-        tallies = batch.where(present("invoice_number")).withColumn("line_count", F.lit(1))
-        return _invoice_tallies(tallies)
+        return _invoices(batch.where(present("invoice_number")).withColumn("line_count", F.lit(1)))
 
     def store(batch: DataFrame, batch_no: int) -> None:
         invoices = arrived(batch)
         if batch_no > 0:
-            both = append(invoices, stored_before(table, batch_no, invoices))
-            invoices = _invoice_tallies(both.select("invoice_number", F.inline("products")))
+            invoices = checkpoint(invoices)
+            invoices = _invoices(_as_lines(append(invoices, stored_before(table, batch_no, invoices))))
         table.update(invoices, batch_no)
 
     drain(lines, folder, store)
-    bought = F.filter(
-        "products", lambda item: item.product_code.isNotNull() & (item.base_qty >= MIN_BOUGHT_QTY)
-    )
-    return stored_or(table, lambda: arrived(no_rows(lines))).select(
-        "invoice_number",
-        "line_count",
-        "invoice_amount",
-        format_items(F.sort_array(bought["product_code"])).alias("item_codes"),
-        (F.size(bought) >= LARGE_BASKET_ITEMS).alias("is_large"),
-    )
+    return stored_or(table, lambda: arrived(no_rows(lines))).drop("products", "quantities")
 
 
-def _invoice_tallies(parts: DataFrame) -> DataFrame:
-    """One row per invoice, with its totals and a tally per product that later lines can add to."""
-    products = parts.groupBy("invoice_number", "product_code").agg(
+def _invoices(lines: DataFrame) -> DataFrame:
+    """One row per invoice, with the net quantity of every product so that later lines can add to it."""
+    netted = lines.groupBy("invoice_number", "product_code").agg(
         F.sum("line_count").alias("line_count"),
-        total_or_zero("base_qty").alias("base_qty"),
         total("net_amount").alias("net_amount"),
+        total_or_zero("base_qty").cast(DECIMAL).alias("qty"),
     )
-    by_invoice = spread(products, "invoice_number").groupBy("invoice_number")
+    bought = distinct_items(F.when(F.col("qty") >= MIN_BOUGHT_QTY, F.col("product_code")))
+    by_invoice = spread(netted, "invoice_number").groupBy("invoice_number")
     return by_invoice.agg(
         F.sum("line_count").alias("line_count"),
         total("net_amount").alias("invoice_amount"),
-        F.collect_list(F.struct(*products.columns[1:])).alias("products"),
+        format_items(bought).alias("item_codes"),
+        (F.size(bought) >= LARGE_BASKET_ITEMS).alias("is_large"),
+        F.collect_list("product_code").alias("products"),
+        F.collect_list(F.when(present("product_code"), F.col("qty"))).alias("quantities"),
+    )
+
+
+def _as_lines(invoices: DataFrame) -> DataFrame:
+    """Stored invoices as one line per product, the first of which carries the invoice's totals."""
+    entries = invoices.select("*", F.posexplode_outer("products").alias("place", "product_code"))
+    is_first = F.zeroifnull("place") == 0
+    return entries.select(
+        "invoice_number",
+        "product_code",
+        F.get("quantities", "place").alias("base_qty"),
+        F.when(is_first, F.col("line_count")).alias("line_count"),
+        F.when(is_first, F.col("invoice_amount")).alias("net_amount"),
     )

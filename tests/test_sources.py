@@ -1,13 +1,16 @@
 """CSV files, delivered records and stored tables. The broken inputs are made up for the tests."""
 
+import csv
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartway.sources import csv_records
 from cartway.sources.csv_files import write_csv
@@ -113,6 +116,21 @@ def test_each_reject_gets_its_reason(spark):
     assert dict(parsed.select("record_text", "reject_reason").collect()) == cases
 
 
+def test_every_short_record_parses_as_a_strict_csv_reader_has_it(spark):
+    def expected(text):
+        try:
+            cells = next(csv.reader([text], strict=True))
+        except csv.Error:
+            return "bad_quoting"
+        return tuple(cell or None for cell in cells) if len(cells) == 2 else "bad_field_count"
+
+    texts = ["".join(letters) for length in range(8) for letters in product('",\\', repeat=length)]
+    fields = StructType.fromDDL("left string, right string").fields
+    parsed = csv_records.parse_by_position(frame(spark, "invoice_csv", records_of(texts)), fields)
+    found = {row.record_text: row.reject_reason or (row.left, row.right) for row in parsed.collect()}
+    assert found == {text: expected(text) for text in texts}
+
+
 def test_accepted_fields_are_typed_but_not_tidied(spark):
     text = invoice_record(
         qty='"-0.00005"', net="401.18999999999994", price="0." + "9" * 60, name='" a,""b""\n\\"', a='""'
