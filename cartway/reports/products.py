@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartway.functions.amounts import total
 from cartway.functions.dates import date_parts
+from cartway.functions.predicates import present
 from cartway.operators.grouping import at_levels, level_columns
 from cartway.operators.joins import look_up
 from cartway.operators.measures import invoice_stats, size_invoices, sum_sales, tally_quantities
@@ -19,9 +20,19 @@ RECOMMENDATION_SCOPE = replace(SAVED_SCOPE, dc_range=None)
 
 
 def sales_scorecards(lines: DataFrame, outlets: DataFrame, scope: Scope = SAVED_SCOPE) -> DataFrame:
-    """One row of headline figures: sales, invoices and the size of the median invoice."""
-    invoice_sales = sum_sales(scope.sales(lines, outlets), ["invoice_number"])
-    return invoice_stats(size_invoices(invoice_sales, lines), []).select(
+    """One row of headline figures: sales, invoices and the size of the median invoice.
+
+    Lines are marked rather than filtered, so one aggregate gives both the sales in scope and the
+    whole-invoice totals.
+    """
+    invoices = scope.marked(lines, outlets).groupBy("invoice_number").agg(
+        total("net_amount").alias("invoice_amount"),
+        total("base_qty").alias("invoice_qty"),
+        total(F.when(F.col("in_scope"), F.col("net_amount"))).alias("sales_amount"),
+        F.bool_or("in_scope").alias("in_scope"),
+    )
+    sized = invoices.where("in_scope").withColumn("invoices", present("invoice_number").cast("long"))
+    return invoice_stats(sized, []).select(
         "sales_amount", "invoice_count", "median_invoice_amount", "median_invoice_qty"
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartway.functions.dates import month_start
 from cartway.functions.predicates import in_range, is_member, present
-from cartway.operators.joins import look_up
+from cartway.operators.filters import cross_filter, flag_selected
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,15 @@ class Scope:
 
     def sales(self, lines: DataFrame, outlets: DataFrame) -> DataFrame:
         """The lines that pass and whose customer has a listing that passes, each line once."""
-        customers = self.outlets(outlets).select("customer_code").distinct()
-        return look_up(self.lines(lines), customers, ["customer_code"], "left_semi")
+        return cross_filter(self.lines(lines), self._customers(outlets), ["customer_code"])
+
+    def marked(self, lines: DataFrame, outlets: DataFrame) -> DataFrame:
+        """All lines, with ``in_scope`` true for those that :meth:`sales` keeps."""
+        listed = flag_selected(lines, self._customers(outlets), ["customer_code"], "in_scope")
+        return listed.withColumn("in_scope", F.col("in_scope") & self.covers_line())
+
+    def _customers(self, outlets: DataFrame) -> DataFrame:
+        return self.outlets(outlets).where(present("customer_code")).select("customer_code").distinct()
 
 
 # The saved filter settings that the dashboards open with.
