@@ -15,6 +15,7 @@ from cartway.jobs.rule_files import run_large_basket_job
 from cartway.operators.catalog import product_catalog
 from cartway.operators.clustering import DEFAULT_CLUSTERS, ClusterSettings
 from cartway.operators.rules import DEFAULT_THRESHOLDS, Thresholds
+from cartway.operators.visit_routes import order_visits
 from cartway.plans.registry import named_queries
 from cartway.reports.scope import SAVED_SCOPE
 from cartway.session import build_session
@@ -64,7 +65,8 @@ def routes(spark: SparkSession, args: Arguments) -> DataFrame:
     lines = checkpoint(read_extract(spark, args.lines_csv, "invoice_lines"))
     route_outlets = read_extract(spark, args.route_outlets_csv, "route_outlets")
     clustered = cluster_territories(lines, route_outlets, ClusterSettings(args.cluster_size, args.seed))
-    return publish_routes(clustered, product_catalog(lines), args.recommendations_csv, args.routes_csv)
+    visits, catalog = order_visits(clustered), product_catalog(lines)
+    return publish_routes(visits, catalog, args.recommendations_csv, args.routes_csv)
 
 
 def large_baskets(spark: SparkSession, args: Arguments) -> DataFrame:

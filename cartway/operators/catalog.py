@@ -31,10 +31,15 @@ def product_catalog(lines: DataFrame, amount: Column | str = "net_amount") -> Da
     ).drop("_amount")
 
 
-def label_products(rows: DataFrame, catalog: DataFrame, prefix: str) -> DataFrame:
-    """Add ``<prefix>_name``, ``_category`` and ``_subcategory`` for ``<prefix>_code``."""
-    names = [f"{prefix}_{part}" for part in ("code", "name", "category", "subcategory")]
-    return look_up(rows, catalog.select("product_code", *LABELS).toDF(*names), names[:1], "left")
+def product_labels(catalog: DataFrame, role: str) -> DataFrame:
+    """The catalogue as ``<role>_code``, ``<role>_name``, ``<role>_category`` and so on."""
+    names = [f"{role}_{part}" for part in ("code", "name", "category", "subcategory")]
+    return catalog.select("product_code", *LABELS).toDF(*names)
+
+
+def label_products(rows: DataFrame, catalog: DataFrame, role: str) -> DataFrame:
+    """Add the name and both categories of the product in the column ``<role>_code``."""
+    return look_up(rows, product_labels(catalog, role), [f"{role}_code"], "left")
 
 
 def product_revenue(lines: DataFrame) -> DataFrame:

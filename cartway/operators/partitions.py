@@ -1,5 +1,7 @@
 """Keeping all cores busy where Spark, which sizes tasks by bytes, would underrate the work."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ _PARTITION_SETTINGS = (
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
 )
 _ROWS_PER_RUN = 512
+_ROWS_PER_SORT = 200_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -18,6 +21,11 @@ def task_count(spark: SparkSession) -> int:
     return max(*configured, context.defaultParallelism)
 
 
+def tasks_to_sort(row_count: int) -> int:
+    """How many tasks should share the sorting of a table that has been counted."""
+    return max(1, ceil(row_count / _ROWS_PER_SORT))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys`` ahead of a step that is much work for few bytes.
 

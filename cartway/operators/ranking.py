@@ -70,9 +70,13 @@ def with_row_index(
     Every range partition numbers its own rows. Only the partitions' row counts are gathered,
     to tell each partition where its numbers start. By default Spark sizes the partitions.
     """
-    if partitions:
-        rows = rows.repartitionByRange(partitions, *order)
-    in_order = rows.sortWithinPartitions(*order) if partitions else rows.orderBy(*order)
+    if partitions is None:
+        in_order = rows.orderBy(*order)
+    else:
+        in_order = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    if partitions == 1:
+        return in_order.select(F.monotonically_increasing_id().alias(name), "*")
+
     ordered = checkpoint(in_order.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     counts = dict(ordered.groupBy(partition).count().collect())

@@ -1,8 +1,8 @@
 """CSV files that spreadsheets and BI tools can read, and that lose nothing on the way back.
 
 The dialect is RFC 4180 in UTF-8: a header, doubled quotes, no trimming and empty fields for null.
-An output is a folder of part files that tasks write side by side. Fields may hold line breaks,
-so one task reads each file: deliver a large input as many files too.
+An output is a folder of part files that tasks write side by side. A large input file is split among
+tasks too, unless some field in it holds a line break; deliver such data as many files.
 """
 
 import csv
@@ -24,7 +24,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _INFINITY = "inf"
-_RECORDS_PER_FILE = 2_000_000
+_RECORDS_PER_FILE = 1_000_000
 # Spark's parser hands a bare empty field on as this text. It must be one that no file holds:
 # with the default, quoted empty text would be read as null as well.
 _BARE_EMPTY_FIELD = "￿null￿"
@@ -72,11 +72,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         StructField(name, types.get(place, TEXT))
         for place, name in enumerate(headers if checkable else positional)
     ]
+    # Left to guess the line end, Spark also rewrites the line breaks inside fields.
+    line_end = "\r\n" if header_line.endswith("\r") else "\n"
     scanned = spark.read.options(
         **_DIALECT,
-        multiLine=True,
-        # Left to guess the line end, Spark also rewrites the line breaks inside fields.
-        lineSep="\r\n" if header_line.endswith("\r") else "\n",
+        multiLine=not _should_split(spark.read.text(path, lineSep=line_end)),
+        lineSep=line_end,
         mode="FAILFAST",
         enforceSchema=not checkable,
         nullValue=_BARE_EMPTY_FIELD,
@@ -101,6 +102,14 @@ def _header_line(spark: SparkSession, path: str) -> str:
     return first.value
 
 
+def _should_split(lines: DataFrame) -> bool:
+    """Whether the files are large enough to split, and every line in them is a whole record."""
+    if lines.rdd.getNumPartitions() <= 2 * len(lines.inputFiles()):
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).count() == 0
+
+
 def _find_header(headers: list[str], wanted: str, path: str) -> int:
     folded = [header.lower() for header in headers]
     if wanted.lower() not in folded:

@@ -48,9 +48,9 @@ def test_quantiles_are_exact(spark, max_values):
 def test_rows_are_numbered_across_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(1000).select((F.col("id") % 3).alias("key"), "id")
-    assert sorted(with_row_index(rows, [F.desc("id")]).collect()) == [
-        (place, (999 - place) % 3, 999 - place) for place in range(1000)
-    ]
+    for partitions in (None, 1, 5):
+        indexed = with_row_index(rows, [F.desc("id")], partitions=partitions)
+        assert sorted(indexed.collect()) == [(place, (999 - place) % 3, 999 - place) for place in range(1000)]
     within = with_index_within(rows, ["key"], ["id"], "place").collect()
     assert all(row.place == row.id // 3 for row in within)
 

@@ -56,6 +56,20 @@ def test_a_foreign_file_is_read_by_header_name(spark, tmp_path, extra):
     assert read_extract(spark, str(path), "route_outlets").collect() == [(3, "007", "a\nb", None, 100.5)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("has_breaks", [False, True])
+def test_a_large_file_is_split_only_between_records(spark, tmp_path, settings, line_end, has_breaks):
+    settings({"spark.sql.files.maxPartitionBytes": "2k"})
+    texts = [text for text in AWKWARD_TEXTS if has_breaks or not set(text) & set("\r\n")] * 30
+    rows = [(number, text, text, None, 1.5) for number, text in enumerate(texts)]
+    with open(tmp_path / "outlets.csv", "w", newline="", encoding="utf-8") as file:
+        header = ("", "CustomerCode", "SalesmanCode", "Latitude", "Longitude")
+        csv.writer(file, lineterminator=line_end).writerows([header, *rows])
+    read = read_extract(spark, str(tmp_path / "outlets.csv"), "route_outlets")
+    assert sorted(read.collect()) == rows
+    assert (read.rdd.getNumPartitions() == 1) == has_breaks
+
+
 def test_a_missing_column_or_a_bad_value_fails_the_read(spark, tmp_path):
     path = tmp_path / "outlets.csv"
     path.write_text(",CustomerCode,SalesmanCode,Latitude,Longitude\n0,C,S,north,1\n")
