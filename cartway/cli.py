@@ -136,6 +136,9 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
 def build_parser() -> argparse.ArgumentParser:
     """The parser; the parsed arguments hold the chosen command as ``run``."""
     parser = argparse.ArgumentParser(prog="cartway", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="set or override a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Command, *paths: str, **choices: Sequence[str]) -> argparse.ArgumentParser:
@@ -176,6 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the start of its result. A failed job ends with its error."""
     args = build_parser().parse_args(argv)
-    result = args.run(build_session(), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    result = args.run(build_session(settings=settings), args)
     if result is not None:
         result.show()

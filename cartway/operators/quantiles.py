@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, DecimalType
 from cartway.operators.joins import BROADCAST_ROWS, attach
 from cartway.workspace import checkpoint
 
-MAX_BRACKET_VALUES = 500_000
+MAX_BRACKET_VALUES = 250_000
 _BINS_PER_DOUBLING = 32
 _BINS_PER_REFINEMENT = 8192
 
@@ -44,17 +44,40 @@ def exact_quantiles(
     """Per group, the named ``sums`` and the named ``quantiles`` of finite values, skipping nulls.
 
     A ``weight`` column says how many times a row counts in the quantiles. ``rows`` is read once
-    per pass, so it should be a scan or a checkpoint. Two passes are usual; another follows only
-    while some bracket may hold more than ``max_values`` distinct values.
+    per pass, so it should be a scan or a checkpoint. Brackets are narrowed, usually in one pass,
+    for as long as a group could otherwise bring more than ``max_values`` values into a task.
     """
     sums, count = sums or {}, F.col(weight) if weight else F.lit(1)
     values = {name: F.col(quantile.column).cast("double") for name, quantile in quantiles.items()}
-    clamped = {name: _clamp(value, _bracket(name)) for name, value in values.items()}
+    if rows.count() > max_values:
+        rows = _with_brackets(rows, keys, quantiles, values, count, max_values)
+        values = _clamped(values)
+
+    tallies = rows.groupBy(*keys, *[value.alias(name) for name, value in values.items()]).agg(
+        F.sum(count).alias("_count"), *[F.sum(term).alias(name) for name, term in sums.items()]
+    )
+    return tallies.groupBy(*keys).agg(
+        *[F.sum(name).alias(name) for name in sums],
+        *[
+            F.percentile(name, quantile.share, F.col("_count")).alias(name)
+            for name, quantile in quantiles.items()
+        ],
+    )
+
+
+def _with_brackets(
+    rows: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, Quantile],
+    values: Mapping[str, Column],
+    count: Column,
+    max_values: int,
+) -> DataFrame:
+    """Add to every row its group's bracket for each quantile, narrowed until all are small."""
     crowds = [
         F.max(_most_values(_bracket(name), rows.schema[quantile.column].dataType))
         for name, quantile in quantiles.items()
     ]
-
     bracketed = rows
     binned = [(value, magnitude_bin(value, _BINS_PER_DOUBLING)) for value in values.values()]
     while True:
@@ -63,19 +86,8 @@ def exact_quantiles(
         is_small = bool(keys) and groups <= BROADCAST_ROWS
         bracketed = attach(rows, F.broadcast(brackets) if is_small else brackets, keys)
         if all(most is None or most <= max_values for most in most_values):
-            break
-        binned = [(value, _bin_within(value, _bracket(name))) for name, value in clamped.items()]
-
-    tallies = bracketed.groupBy(*keys, *[value.alias(name) for name, value in clamped.items()]).agg(
-        F.sum(count).alias("_count"), *[F.sum(term).alias(name) for name, term in sums.items()]
-    )
-    return tallies.groupBy(*keys).agg(
-        *[F.sum(name).alias(name) for name in sums],
-        *[
-            F.percentile(name, quantile.share, F.col("_count")).alias(name)
-            for name, quantile in quantiles.items()
-        ],
-    )
+            return bracketed
+        binned = [(value, _bin_within(value, _bracket(name))) for name, value in _clamped(values).items()]
 
 
 def _histogram(
@@ -136,9 +148,12 @@ def _most_values(bracket: Column, data_type: DataType) -> Column:
     return F.least(bracket["rows_inside"], steps + 1)
 
 
-def _clamp(value: Column, bracket: Column) -> Column:
-    low, high = bracket["low"], bracket["high"]
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def _clamped(values: Mapping[str, Column]) -> dict[str, Column]:
+    clamped = {}
+    for name, value in values.items():
+        low, high = _bracket(name)["low"], _bracket(name)["high"]
+        clamped[name] = F.when(value < low, low).when(value > high, high).otherwise(value)
+    return clamped
 
 
 def _bin_within(value: Column, bracket: Column) -> Column:

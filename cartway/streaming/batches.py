@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartway.operators.rows import append
 from cartway.sources.stored import StoredTable
+from cartway.workspace import checkpoint
 
 
 def drain(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None]) -> None:
@@ -53,5 +55,8 @@ def add_to_totals(table: StoredTable, batch_no: int, increments: DataFrame) -> N
         for field in increments.schema
         if field.name not in table.keys
     ]
-    both = increments.unionByName(stored_before(table, batch_no, increments))
-    table.update(both.groupBy(*table.keys).agg(*sums), batch_no)
+    totals = increments
+    if batch_no > 0:
+        arrived = checkpoint(increments)
+        totals = append(arrived, stored_before(table, batch_no, arrived)).groupBy(*table.keys).agg(*sums)
+    table.update(totals, batch_no)

@@ -22,7 +22,7 @@ from cartway.workspace import checkpoint
 from tests.laws import assert_tiered
 
 
-@pytest.mark.parametrize("max_values", [2, 1000])
+@pytest.mark.parametrize("max_values", [2, 1000, 10_000])
 def test_quantiles_are_exact(spark, max_values):
     rng = random.Random(2)
     groups = {

@@ -2,17 +2,20 @@
 
 from collections import defaultdict
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
 
+from cartway.operators.quantiles import exact_quantiles
 from cartway.plans import measures, sheets
 from cartway.plans.measures_sql import INVOICE_TOTALS
+from cartway.plans.registry import named_queries
 from cartway.plans.sheets_sql import PROVINCE_FIGURES
 from cartway.reports import centres, products
 from cartway.reports.invoices import invoice_matrix
 from cartway.reports.scope import Scope
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, run_sql, statements
 from tests.laws import assert_tiered, grouped
 from tests.made_up import frame, lines_of
 
@@ -69,6 +72,15 @@ def test_the_matrix_takes_any_column(eight_invoices):
         invoice_matrix(eight_invoices, "category", ["Tea", "tea"])
 
 
+@pytest.mark.parametrize(
+    "name", ["sales_scorecards", "region_table", "customer_type_invoice_stats", "line_measures"]
+)
+def test_medians_stay_exact_when_the_tables_count_as_large(spark, odd_dir, monkeypatch, name):
+    for module in ("cartway.operators.measures", "cartway.reports.invoices"):
+        monkeypatch.setattr(f"{module}.exact_quantiles", partial(exact_quantiles, max_values=2))
+    assert_same_table(named_queries()[name](spark, odd_dir), run_sql(odd_dir, statements()[name]))
+
+
 @pytest.fixture(scope="module", params=["medium_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
