@@ -28,7 +28,7 @@ def copy_to_csv(
 def export_extracts(
     lines: DataFrame, outlets: DataFrame, visit_plan: DataFrame, folder: str
 ) -> dict[str, DataFrame]:
-    """Replace the three extracts and return each as read back from its files.
+    """Replace the three extracts and return each as read back, once its row count is checked.
 
     Lines with a quantity of exactly 0 record no sale and are left out. Empty text becomes null,
     since the tools that open these files cannot tell the two apart.
@@ -36,4 +36,13 @@ def export_extracts(
     sold = lines.where(~F.col("base_qty").eqNullSafe(0))
     tables = {"invoice_lines": sold, "outlets": outlets, "visit_plan": visit_plan}
     paths = copy_to_csv(tables, folder, keep_empty_text=False)
-    return {table: read_extract(lines.sparkSession, path, table) for table, path in paths.items()}
+    read_backs = [partial(_read_back, rows, paths[table], table) for table, rows in tables.items()]
+    return dict(zip(tables, run_together(lines.sparkSession, *read_backs)))
+
+
+def _read_back(written: DataFrame, path: str, table: str) -> DataFrame:
+    extract = read_extract(written.sparkSession, path, table)
+    found, expected = extract.count(), written.count()
+    if found != expected:
+        raise ValueError(f"{path} reads back as {found} rows instead of {expected}")
+    return extract

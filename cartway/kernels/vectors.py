@@ -1,4 +1,7 @@
-"""Dense matrices from the sparse vectors that Spark shuffles, and picking their best cells."""
+"""Dense matrices from the sparse vectors that Spark shuffles, and picking their best cells.
+
+A sparse vector is a row with an array of ``features`` and, optionally, an array of their ``weights``.
+"""
 
 import numpy as np
 import pyarrow as pa

@@ -77,6 +77,8 @@ def _tile_keys(by: Sequence[str]) -> list[str]:
 def _frequent_in_tiles(
     tiled: DataFrame, by: Sequence[str], support: Fraction, margin: Fraction, max_length: int
 ) -> DataFrame:
+    """Each tile's sets and counts at ``support``, times ``margin`` where there are several tiles."""
+
     def mine(tile: pa.Table) -> Columns:
         share = support if tile["tile_count"][0].as_py() == 1 else support * margin
         min_count = max(1, ceil(share * tile.num_rows))
@@ -87,6 +89,8 @@ def _frequent_in_tiles(
 
 
 def _count_in_tiles(tiled: DataFrame, candidates: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count every candidate in every tile of its group, and add the counts up."""
+
     def count(tile: pa.Table, wanted: pa.Table) -> Columns:
         counts = count_sets(tile["items"], wanted["items"].to_pylist())
         return {"items": wanted["items"], "basket_count": counts}

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from cartway.kernels.centres import k_means
 from cartway.kernels.seating import capped_assignment
-from cartway.operators import clustering
+from cartway.operators import clustering, large_territories
 from cartway.operators.clustering import ClusterSettings
 from cartway.operators.territories import routed_stops
 from cartway.plans import routes
@@ -113,6 +113,24 @@ def test_territories_too_large_for_a_task(spark):
     )
 
 
+def test_a_large_territory_replaces_a_centre_that_loses_its_stops(spark, monkeypatch):
+    # Such losses are too rare to provoke with data, so the first pass is made to drop a centre.
+    means, lost = large_territories._means, iter([1])
+    monkeypatch.setattr(
+        large_territories, "_means", lambda labelled: means(labelled).where(f"centre_no <> {next(lost, -1)}")
+    )
+    points = clustering.by_position(made_up_stops(spark, {"large": 14}))
+    fitted = clustering.fit_centres(points, ClusterSettings(size=4, max_task_stops=5)).collect()
+    assert sorted(centre.centre_no for centre in fitted) == [0, 1, 2, 3]
+    matrices = dense(points.collect(), range(2)), dense(fitted, range(2))
+    laws.assert_converged(*matrices, [centre.member_count for centre in fitted])
+
+
+def test_small_clusters_lower_the_size_that_one_task_takes():
+    assert ClusterSettings().task_limit == ClusterSettings().max_task_stops
+    assert ClusterSettings(size=1).task_limit < 10_000
+
+
 def test_storage_order_does_not_change_the_clusters(spark):
     stops = made_up_stops(spark, {"A": 120, "B": 70})
     results = [
