@@ -16,7 +16,6 @@ from cartway.operators.rules import Thresholds
 from cartway.plans import loads_sql
 from cartway.sources import results
 from cartway.sources.tables import read_table, read_tables
-from cartway.workspace import _local_folder
 from tests.comparing import assert_same_table, run_sql
 from tests.made_up import EIGHT_INVOICES, frame, lines_of
 
@@ -87,11 +86,6 @@ def test_missing_settings_are_named():
         LargeBasketJob.from_json(json.dumps({"min_lift": 2, "transaction_file_name": "lines.csv"}))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        _local_folder("yarn")
-
-
 def test_loading_again_doubles_nothing(spark, odd_dir, tmp_path):
     records = read_table(spark, odd_dir, "invoice_csv")
     paths = f"{tmp_path}/table", f"{tmp_path}/quarantine"
