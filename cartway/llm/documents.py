@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartway import workspace
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def doc_id() -> Column:
@@ -38,6 +39,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python 8 MB of texts at a time, unless the session has chosen a size.
+
+    Spark's default suits narrow rows. A task holds several copies of a batch, all outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, and let Spark release the shuffle files that led to them.
 

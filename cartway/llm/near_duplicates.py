@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cartway.llm.batches import ranges, text_chunks
 from cartway.llm.darts import dart_signatures, weighted_shingles
-from cartway.llm.documents import ids_and_texts, plain_text, stage, whole_row
+from cartway.llm.documents import ids_and_texts, plain_text, stage, use_small_batches, whole_row
 from cartway.llm.linking import Matcher, components, link_within_groups
 from cartway.operators.joins import broadcast_if_small, join_on
 
@@ -89,6 +89,7 @@ def _row_key(digest: Column) -> Column:
 
 def _classify(docs: DataFrame, settings: NearDuplicates) -> tuple[DataFrame, DataFrame]:
     """Each row's ``digest``, and each distinct digest's ``copies``, lowest ``doc_id`` and class ``root``."""
+    use_small_batches(docs.sparkSession)
     texts = ids_and_texts(docs).withColumn("digest", _digest(F.col("text")))
     signature = _signature(F.col("text"), settings).alias("signature")
     signed = stage(texts.select("doc_id", "digest", F.octet_length("text").alias("bytes"), signature))

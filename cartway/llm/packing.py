@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartway.llm.batches import runs, text_chunks
-from cartway.llm.documents import ids_and_texts
+from cartway.llm.documents import ids_and_texts, use_small_batches
 from cartway.llm.token_ids import ID_TYPE, TokenIds
 from cartway.operators.partitions import spread
 
@@ -61,6 +61,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: Packing = Pac
     ignored. Pieces of equal length go in hash order, so partitioning changes nothing. No rows give
     no rows. ``tokenizer_file`` is a local ``tokenizers`` definition; executors need no copy.
     """
+    use_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     schema = StructType.fromDDL(_PIECES)
     arrow_schema = to_arrow_schema(schema)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cartway.llm.documents import doc_id, plain_text
+from cartway.llm.documents import doc_id, plain_text, use_small_batches
 from cartway.llm.linear import Features, Ftrl, LinearModel, labelled_examples, train
 
 MAX_TRAINING_ROWS = 20_000
@@ -31,4 +31,5 @@ def score_documents(docs: DataFrame, model: LinearModel) -> DataFrame:
     scored like any other. Null and empty texts get the score of the model's intercept. No rows
     give no rows.
     """
+    use_small_batches(docs.sparkSession)
     return docs.select(doc_id(), model.score(plain_text()).alias("score"))

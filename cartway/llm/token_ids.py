@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 ID_TYPE = np.dtype("<u4")
-_MAX_REMEMBERED_WORDS = 500_000
+_MAX_REMEMBERED_WORDS = 300_000
 _MAX_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _BLANK_BEFORE_WORD = re.compile(r" (?=\S)")

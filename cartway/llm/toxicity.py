@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartway.llm.documents import ids_and_texts, plain_text, stage
+from cartway.llm.documents import ids_and_texts, plain_text, stage, use_small_batches
 from cartway.llm.label_model import LabelModel, fit_label_model
 from cartway.llm.linear import (
     Features,
@@ -59,6 +59,7 @@ def fit_toxicity(
     likely toxic and likely clean texts may each take half. Null or contradictory labels are
     ignored, and copies of a text are one example. An empty corpus gives a model that finds nothing.
     """
+    use_small_batches(docs.sparkSession)
     if labels is None:
         labels = docs.sparkSession.createDataFrame([], "doc_id long, label int")
     else:
@@ -114,4 +115,5 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_S
     Null and empty texts always stay. Ids play no part, so repeated rows stay or go together. No
     rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     return docs.where((plain_text() == "") | (model.classifier.score(plain_text()) < threshold))
