@@ -2,9 +2,10 @@
 
 1. Lines that are identical to an earlier one are found by their hash and take no further part.
 2. The others emit the prefix keys of :mod:`cartway.llm.line_signatures`; unshared keys are dropped.
-3. Lines in a crowded key are verified against its earliest line, which settles a family of
-   variants in linear time.
-4. Lines still in doubt are verified against every earlier line that passes the filters.
+3. Lines that share a key with only a few others are verified against those. Lines in a crowded
+   key are verified against its earliest line, which settles a family of variants in linear time.
+4. Crowded lines still in doubt are verified against every earlier line that passes the filters,
+   which parity bits now make nearly exact.
 """
 
 from collections.abc import Sequence
@@ -18,15 +19,19 @@ from cartway.llm.line_signatures import (
     keys_needed,
     line_number,
     may_match,
+    parities_allow,
+    parity_bits,
     prefix_keys,
     reaches,
     similarity,
     token_commonness,
+    token_set,
 )
 from cartway.operators.joins import join_on
 
 _PLACE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
+_PAIR = [*_PLACE, *_EARLIER]
 # Up to this many line numbers are sent to the documents; more are joined in a shuffle.
 _BROADCAST_LINES = 1_000_000
 _CROWD = 16
@@ -73,22 +78,29 @@ def _cleaned(docs: DataFrame, threshold: float, count_bits: int) -> DataFrame:
 def _later_matches(texts: DataFrame, threshold: float, slots: int) -> DataFrame:
     """The ``doc_id``, ``line_no`` and ``mark`` of each line that matches an earlier one."""
     repeats = stage(_exact_repeats(_lines(texts)))
-    commonness = token_commonness(_lines(texts), slots)
 
-    def keys_of(some_texts: DataFrame) -> DataFrame:
-        return prefix_keys(_picked(_with_removed(some_texts, repeats), "kept_lines"), commonness, slots, threshold)
+    def first_copies(some_texts: DataFrame) -> DataFrame:
+        return _picked(_with_removed(some_texts, repeats), "kept_lines")
 
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), _HOT_KEY_SAMPLING) == 0)
-    shared = stage(_shared_keys(keys_of(texts), _hot_keys(keys_of(sample))))
+    lines = first_copies(texts)
+    sample = first_copies(texts.where(F.pmod(F.xxhash64("doc_id"), _HOT_KEY_SAMPLING) == 0))
+    order = token_commonness(lines, slots), slots, threshold
+    shared = stage(_shared_keys(prefix_keys(lines, *order), _hot_keys(prefix_keys(sample, *order))))
+    crowded, sparse = (shared.where(side).drop("is_crowded") for side in ("is_crowded", "NOT is_crowded"))
 
-    crowded = shared.where("is_crowded")
-    earliest = crowded.groupBy("key").agg(F.min(F.struct("doc_id", "facts")).alias("line")).select("key", "line.*")
-    settled = _verified(_candidates(crowded, earliest, threshold), texts, threshold)
-    # Rows that share an id have several lines in one place, which is settled only if they all are.
-    done = settled.groupBy(*_PLACE).agg(F.bool_and("matches").alias("all_match")).where("all_match")
-    in_doubt = shared.withColumn("line_no", line_number(F.col("facts"))).join(done, _PLACE, "left_anti")
-    rest = _verified(_candidates(in_doubt, shared, threshold), texts, threshold)
-    return stage(repeats.union(settled.union(rest).where("matches").select(repeats.columns).distinct()))
+    # A match with too few keys here has another one among the crowded, where one is enough.
+    pairs = stage(
+        _meetings(sparse, sparse, threshold)
+        .groupBy(*_PAIR)
+        .agg((F.count("*") >= F.min(keys_needed(F.col("key")))).alias("shares_enough"))
+        .where("shares_enough")
+        .select(*_PAIR)
+    )
+    sets = _token_sets(texts, pairs.select(*_PLACE).union(pairs.select(*_EARLIER)).union(crowded.select(*_PLACE)))
+    earliest = crowded.groupBy("key").agg(F.min(F.struct(*_PLACE, "facts")).alias("line")).select("key", "line.*")
+    judged = stage(_verified(pairs.union(_meetings(crowded, earliest, threshold).select(*_PAIR)), sets, threshold))
+    rest = _verified(_remaining_pairs(crowded, sets, judged, threshold), sets, threshold)
+    return stage(repeats.union(judged.union(rest).distinct()))
 
 
 def _is_blank(text: Column) -> Column:
@@ -163,35 +175,42 @@ def _shared_keys(keys: DataFrame, hot_keys: Sequence[int]) -> DataFrame:
         .select(
             F.shiftrightunsigned("salted", _SALT_BITS).alias("key"),
             "doc_id",
+            line_number(F.col("facts")).alias("line_no"),
             "facts",
             (was_hot | (F.col("sharers") > _CROWD)).alias("is_crowded"),
         )
     )
 
 
-def _candidates(probes: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
-    """The places of each probing line and each earlier indexed line that passes all filters."""
-    earlier = index.select("key", F.col("doc_id").alias("earlier_doc_id"), F.col("facts").alias("earlier_facts"))
-    facts, earlier_facts = F.col("facts"), F.col("earlier_facts")
+def _meetings(probes: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
+    """Each probing line beside each earlier line of the same key that passes the filters."""
+    earlier = index.withColumnsRenamed({name: f"earlier_{name}" for name in index.columns if name != "key"})
     return (
-        join_on(probes.select("key", "doc_id", "facts"), earlier, ["key"])
-        .withColumns({"line_no": line_number(facts), "earlier_line_no": line_number(earlier_facts)})
+        join_on(probes, earlier, ["key"])
         .where("earlier_doc_id < doc_id OR earlier_doc_id = doc_id AND earlier_line_no < line_no")
-        .where(may_match(facts, earlier_facts, threshold))
-        .groupBy(*_PLACE, *_EARLIER)
-        .agg((F.count("*") >= F.min(keys_needed(F.col("key")))).alias("shares_enough"))
-        .where("shares_enough")
-        .drop("shares_enough")
+        .where(may_match(F.col("facts"), F.col("earlier_facts"), threshold))
     )
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """For each candidate line, its ``mark`` and whether it ``matches`` one of its earlier partners."""
-    pairs = stage(candidates)
-    places = stage(pairs.select(*_PLACE).union(pairs.select(*_EARLIER)).distinct())
-    wanted = _with_lists(texts, places, F.col("line_no")).where(F.size("listed") > 0)
-    lines = stage(_picked(wanted, "listed").distinct())
-    both = join_on(join_on(pairs, lines, _PLACE), lines.toDF(*_EARLIER, "earlier_line"), _EARLIER)
-    matches = reaches(similarity(F.col("line"), F.col("earlier_line")), threshold)
-    judged = both.select(*_PLACE, _mark(F.col("line")).alias("mark"), matches.alias("matches"))
-    return stage(judged.groupBy(*_PLACE, "mark").agg(F.bool_or("matches").alias("matches")))
+def _token_sets(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Stage the ``mark``, ``tokens`` and ``parity`` of the lines in the given places."""
+    wanted = _with_lists(texts, stage(places.distinct()), F.col("line_no")).where(F.size("listed") > 0)
+    line = F.col("line")
+    sets = _picked(wanted, "listed").select(*_PLACE, _mark(line).alias("mark"), token_set(line).alias("tokens"))
+    return stage(sets.distinct().withColumn("parity", parity_bits(F.col("tokens"))))
+
+
+def _remaining_pairs(crowded: DataFrame, sets: DataFrame, removed: DataFrame, threshold: float) -> DataFrame:
+    """The possible earlier partners of the lines in crowded keys that are not yet removed."""
+    in_doubt = sets.join(removed, removed.columns, "left_anti")
+    probes, index = (crowded.join(side.select(*_PLACE, "parity"), _PLACE) for side in (in_doubt, sets))
+    facts, parities = ((F.col(name), F.col(f"earlier_{name}")) for name in ("facts", "parity"))
+    return _meetings(probes, index, threshold).where(parities_allow(facts, parities, threshold)).select(*_PAIR)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The place and ``mark`` of each line that matches one of its earlier partners."""
+    earlier = sets.select(*_PLACE, "tokens").toDF(*_EARLIER, "earlier_tokens")
+    both = join_on(join_on(pairs.distinct(), sets, _PLACE), earlier, _EARLIER)
+    matches = reaches(similarity(F.col("tokens"), F.col("earlier_tokens")), threshold)
+    return both.where(matches).select(*_PLACE, "mark").distinct()

@@ -20,6 +20,7 @@ _DOUBLE_KEY_CLASSES = 4
 # The prefix of a very long line is searched for pairs in parts of this many classes.
 _CLASSES_PER_PART = 256
 _FIELD = 0xFFFF
+_PARITY_WORDS = 4
 
 
 def tokens(line: Column) -> Column:
@@ -31,10 +32,31 @@ def tokens(line: Column) -> Column:
     return F.split(F.concat(blanked, F.lit(" ")), " ")
 
 
-def similarity(line: Column, other: Column) -> Column:
-    """The Jaccard similarity of the token sets of two lines that are not blank."""
-    sides = tokens(line), tokens(other)
-    return (F.size(F.array_intersect(*sides)) - 1) / (F.size(F.array_union(*sides)) - 1)
+def token_set(line: Column) -> Column:
+    """The distinct 64-bit hashes of a line's tokens."""
+    return F.array_distinct(_token_hashes(line))
+
+
+def _token_hashes(line: Column) -> Column:
+    return F.transform(tokens(line), lambda token: F.xxhash64(token))
+
+
+def similarity(own: Column, other: Column) -> Column:
+    """The Jaccard similarity of two lines that are not blank, from the :func:`token_set` of each."""
+    sizes = F.size(own) + F.size(other) - 2
+    return sizes / (F.size(F.array_union(own, other)) - 1) - 1
+
+
+def parity_bits(own: Column) -> Column:
+    """256 bits in which each token of a set flips one. Two sets differ in no fewer tokens than bits."""
+
+    def word(number: int) -> Column:
+        in_word = F.filter(own, lambda token: F.shiftright(token, 6).bitwiseAND(_PARITY_WORDS - 1) == number)
+        flips = F.transform(in_word, lambda token: F.call_function("shiftleft", one, token.bitwiseAND(63).cast("int")))
+        return F.aggregate(flips, one - one, lambda bits, flip: bits.bitwiseXOR(flip))
+
+    one = F.lit(1).cast("long")
+    return F.array(*map(word, range(_PARITY_WORDS)))
 
 
 def reaches(value: Column, threshold: float) -> Column:
@@ -97,7 +119,7 @@ def _in_rarity_order(lines: DataFrame, commonness: Column, slots: int) -> DataFr
         level = F.coalesce(F.get(commonness, _slot(token_hash, slots)), F.lit(0).cast("long"))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token_hash, 8))
 
-    ranks = F.transform(F.transform(tokens(F.col("line")), lambda token: F.xxhash64(token)), rank)
+    ranks = F.transform(_token_hashes(F.col("line")), rank)
     return lines.select("doc_id", "line_no", F.sort_array(F.array_distinct(ranks)).alias("ordered"))
 
 
@@ -142,7 +164,18 @@ def keys_needed(key: Column) -> Column:
 
 def may_match(facts: Column, other_facts: Column, threshold: float) -> Column:
     """The length filter and the positional filter for two lines that share a key."""
-    sizes = [F.shiftright(side, 16).bitwiseAND(_FIELD) for side in (facts, other_facts)]
+    sizes = _size(facts), _size(other_facts)
     most_shared = F.least(facts.bitwiseAND(_FIELD), other_facts.bitwiseAND(_FIELD))
     by_length = reaches(F.least(*sizes) / F.greatest(*sizes), threshold)
-    return by_length & reaches(most_shared / (sizes[0] + sizes[1] - most_shared), threshold)
+    return by_length & reaches(most_shared / sum(sizes, -most_shared), threshold)
+
+
+def parities_allow(facts: tuple[Column, Column], parities: tuple[Column, Column], threshold: float) -> Column:
+    """Whether the :func:`parity_bits` of two lines differ little enough for them to match."""
+    differing = sum(F.bit_count(parities[0][word].bitwiseXOR(parities[1][word])) for word in range(_PARITY_WORDS))
+    sizes = _size(facts[0]) + _size(facts[1])
+    return reaches((sizes - differing) / (sizes + differing), threshold) | (sizes >= _FIELD)
+
+
+def _size(facts: Column) -> Column:
+    return F.shiftright(facts, 16).bitwiseAND(_FIELD)
