@@ -49,7 +49,8 @@ def test_assignment_costs_what_brute_force_finds(seed, stops, capacity):
 @given(GRID_POINTS, st.integers(1, 8), st.integers(0, 100))
 def test_k_means_converges_despite_ties_and_copies(grid_points, count, seed):
     points = np.array(grid_points) * 0.1 + [13.7, 100.3]
-    laws.assert_converged(points, *k_means(points, count, seed))
+    draws = np.array([hash((seed, *point)) for point in grid_points])
+    laws.assert_converged(points, *k_means(points, count, draws))
 
 
 def made_up_stops(spark, sizes, variety=40):
@@ -102,10 +103,15 @@ def test_territories_around_the_cap(spark, describe, variety):
     assert counts == {"B": 1, "C": 1, "D": 2, "E": 3}
 
 
-def test_territories_too_large_for_a_task(spark):
+def test_territories_too_large_for_a_task_get_the_same_clusters(spark):
+    def seats(points, max_task_stops):
+        found = assert_clustered(points, ClusterSettings(size=4, max_task_stops=max_task_stops), tolerance=1e-8)
+        stops = [stop for territory in found.values() for stop in territory]
+        return {stop.customer_code: (stop.centre_no, stop.centre_distance, stop.cluster_label) for stop in stops}
+
     def check(describe, variety):
         stops = made_up_stops(spark, {"small": 3, "large": 14, "larger": 19}, variety)
-        assert_clustered(describe(stops), ClusterSettings(size=4, max_task_stops=3), tolerance=1e-8)
+        assert seats(describe(stops), 3) == seats(describe(stops), 1000)
 
     # Each takes many short passes, so the two cases share the cores.
     run_together(
@@ -113,6 +119,19 @@ def test_territories_too_large_for_a_task(spark):
     )
 
 
+def test_the_task_limit_does_not_change_the_centres(spark):
+    def check(describe):
+        points = describe(made_up_stops(spark, {"large": 240}, 60))
+        in_one_task, across_tasks = (
+            clustering.fit_centres(points, ClusterSettings(12, 7, limit)).orderBy("centre_no").collect()
+            for limit in (1000, 16)
+        )
+        assert [centre.member_count for centre in in_one_task] == [centre.member_count for centre in across_tasks]
+        assert np.array_equal(dense(in_one_task, range(12)), dense(across_tasks, range(12)))
+
+    run_together(spark, lambda: check(clustering.by_purchases), lambda: check(clustering.by_position))
+
+
 def test_a_large_territory_replaces_a_centre_that_loses_its_stops(spark, monkeypatch):
     # Such losses are too rare to provoke with data, so the first pass is made to drop a centre.
     means, lost = large_territories._means, iter([1])
