@@ -23,9 +23,19 @@ def day_route_savings(day_stops: DataFrame) -> DataFrame:
 
 
 def shared_day_distances(day_stops: DataFrame) -> DataFrame:
-    """How far apart the shops are that a salesman has on the same day, and how often that is."""
+    """How far apart the shops are that a salesman has on the same day, and how often that is.
+
+    Plans recur, so days with the same shops, known by two 64-bit hashes, form their pairs once.
+    """
+    hashes = {f"shops_{salt}": F.bit_xor(F.xxhash64(F.lit(salt), "customer_code")) for salt in (0, 1)}
+    plans = (
+        day_stops.groupBy(*DAY_ROUTE)
+        .agg(*[shops.alias(name) for name, shops in hashes.items()])
+        .groupBy("salesman_code", *hashes)
+        .agg(F.min("plan_date").alias("plan_date"), F.count("*").alias("days"))
+    )
     return (
-        stop_distances(day_stops, DAY_ROUTE)
+        stop_distances(day_stops.join(plans.drop(*hashes), DAY_ROUTE), [*DAY_ROUTE, "days"])
         .groupBy("salesman_code", "from_customer", "to_customer")
-        .agg(F.count("*").alias("shared_days"), F.max("distance").alias("distance"))
+        .agg(F.sum("days").alias("shared_days"), F.max("distance").alias("distance"))
     )
