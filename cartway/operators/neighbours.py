@@ -5,63 +5,108 @@ together, and the sorted table is cut into blocks of equal size. A task scores o
 each shop's best few. Several sorts with different hashes make up for what one of them misses.
 Blocks are cut by position rather than by hash value, so even millions of identical shops cannot
 make one of them large.
+
+How many sorts are enough depends on the data. So a sample of shops is scored exactly against all
+others, and the sorts are doubled until the sample's lists come close enough to its true ones.
 """
 
+from collections.abc import Iterator
 from math import ceil, log
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartway.kernels.vectors import closest_sets, features_in, to_dense
+from cartway.kernels.vectors import closest_sets, cosines, features_in, to_dense
 from cartway.operators.partitions import spread
 from cartway.operators.ranking import top_per_group, with_row_index
+from cartway.operators.rows import append
 from cartway.operators.similarity import ranking_score
-from cartway.operators.tiles import Columns, apply_to_tiles
-from cartway.workspace import checkpoint
+from cartway.operators.tiles import TILE_PAIR, Columns, apply_to_tiles, to_tile_pairs, with_tiles
+from cartway.workspace import checkpoint, stage
 
 SHOPS_PER_BLOCK = 1024
+# The standard error of the share on this many shops is about 0.01 or less, so 0.9 is safe.
+SAMPLE_SIZE, WANTED_SHARE = 1000, 0.95
 _SIGNATURE_LENGTH = 8
+_PAIR = ["customer_code", "neighbour_code"]
 
 
 def similar_customers(
     customer_baskets: DataFrame,
     count: int = 5,
     block_size: int = SHOPS_PER_BLOCK,
-    sorts: int | None = None,
+    wanted_share: float = WANTED_SHARE,
 ) -> DataFrame:
     """Up to ``count`` neighbours of each customer, with the true cosine of their product sets.
 
-    More ``sorts`` find better neighbours; by default they grow with the logarithm of the number
-    of customers. Customers that fit one block get their exact neighbours.
+    On the sample, the scores add up to ``wanted_share`` of the best possible. If that would take
+    more sorts than comparing every block with every other, the search does that instead.
     """
-    shops = checkpoint(customer_baskets.withColumnRenamed("items", "features"))
+    shops = checkpoint(spread(customer_baskets.withColumnRenamed("items", "features"), "customer_code"))
     shop_count = max(shops.count(), 1)
     blocks = ceil(shop_count / block_size)
-    sorts = sorts or 1 + ceil(log(blocks, 3))
+    sample = checkpoint(shops.orderBy(F.xxhash64("customer_code"), "customer_code").limit(SAMPLE_SIZE))
+    wanted = wanted_share * _best_total(sample.toArrow(), shops, count)
+
+    lists, sorts = [], range(1 + ceil(log(blocks, 3)))
+    while sorts.stop <= 2 * blocks:
+        found = _best_in_blocks(_sorted_blocks(shops, sorts, shop_count, blocks), ["sort_no", "block"], count)
+        lists = [stage(_best_lists(append(found, *lists), count))]
+        if _total_score(lists[0].join(F.broadcast(sample), "customer_code", "left_semi")) >= wanted:
+            return lists[0]
+        sorts = range(sorts.stop, 2 * sorts.stop)
+    every_pair = to_tile_pairs(with_tiles(shops, [], "customer_code", block_size))
+    return _best_lists(_best_in_blocks(every_pair, TILE_PAIR, count), count)
 
+
+def _sorted_blocks(shops: DataFrame, sorts: range, shop_count: int, blocks: int) -> DataFrame:
     hashes = F.transform("features", lambda product: F.hash(product, "sort_no"))
-    signed = (
-        spread(shops, "customer_code")
-        .withColumn("sort_no", F.explode(F.sequence(F.lit(1), F.lit(sorts))))
-        .withColumn("signature", F.slice(F.sort_array(hashes), 1, _SIGNATURE_LENGTH))
-    )
-    blocked = with_row_index(signed, ["sort_no", "signature", "customer_code"]).select(
-        "sort_no",
-        F.floor(F.col("row_index") % shop_count / (shop_count / blocks)).alias("block"),
-        "customer_code",
-        "features",
+    signed = shops.withColumn("sort_no", F.explode(F.sequence(F.lit(sorts.start), F.lit(sorts.stop - 1)))).withColumn(
+        "signature", F.slice(F.sort_array(hashes), 1, _SIGNATURE_LENGTH)
     )
+    block = F.floor(F.col("row_index") % shop_count / (shop_count / blocks))
+    in_order = with_row_index(signed, ["sort_no", "signature", "customer_code"])
+    return in_order.select("sort_no", block.alias("block"), "customer_code", "features")
 
+
+def _best_in_blocks(blocked: DataFrame, keys: list[str], count: int) -> DataFrame:
     def best_in_block(unordered: pa.Table) -> Columns:
         block = unordered.sort_by("customer_code")
         rows, columns, scores = closest_sets(to_dense(block, features_in(block)), count)
         codes = block["customer_code"]
         return {"customer_code": codes.take(rows), "neighbour_code": codes.take(columns), "score": scores}
 
-    returns = "customer_code string, neighbour_code string, score double"
-    found = apply_to_tiles(blocked, ["sort_no", "block"], best_in_block, returns)
-    candidates = found.repartition("customer_code").dropDuplicates(["customer_code", "neighbour_code"])
+    return apply_to_tiles(blocked, keys, best_in_block, "customer_code string, neighbour_code string, score double")
+
+
+def _best_lists(found: DataFrame, count: int) -> DataFrame:
+    candidates = found.select(*_PAIR, "score").repartition("customer_code").dropDuplicates(_PAIR)
     order = [ranking_score("score").desc(), "neighbour_code"]
     best = top_per_group(candidates, ["customer_code"], order, count, "neighbour_rank")
     return best.select("customer_code", "neighbour_rank", "neighbour_code", "score")
+
+
+def _best_total(sample: pa.Table, shops: DataFrame, count: int) -> float:
+    """The summed scores of the sampled shops' true neighbours among all shops."""
+
+    def best_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, place = np.zeros((sample.num_rows, count)), sample["customer_code"].combine_chunks()
+        for batch in batches:
+            for block in pa.table(batch).to_batches(SHOPS_PER_BLOCK):
+                features = features_in(sample, block)
+                scores = cosines(to_dense(sample, features), to_dense(block, features))
+                own = np.asarray(pc.index_in(block["customer_code"], place).fill_null(-1))
+                scores[own[own >= 0], own >= 0] = 0
+                best = np.partition(np.hstack([best, scores]), -count, axis=1)[:, -count:]
+        yield pa.record_batch({"shop": np.arange(len(best)).repeat(count), "score": best.ravel()})
+
+    scored = shops.mapInArrow(best_scores, "shop long, score double")
+    return _total_score(top_per_group(scored, ["shop"], [F.desc("score")], count, "rank"))
+
+
+def _total_score(lists: DataFrame) -> float:
+    """A decimal sum, so that the decision to go on does not depend on the order of the rows."""
+    return float(lists.agg(F.sum(F.col("score").cast("decimal(18,12)"))).first()[0] or 0)

@@ -9,7 +9,6 @@ from cartway.functions.predicates import present
 from cartway.operators.baskets import LARGE_BASKET_ITEMS, MIN_BOUGHT_QTY
 from cartway.operators.partitions import spread
 from cartway.operators.rows import append
-from cartway.sources.schemas import DECIMAL
 from cartway.sources.stored import StoredTable
 from cartway.streaming.batches import drain, no_rows, stored_before, stored_or
 from cartway.workspace import checkpoint
@@ -38,7 +37,7 @@ def _invoices(lines: DataFrame) -> DataFrame:
     netted = lines.groupBy("invoice_number", "product_code").agg(
         F.sum("line_count").alias("line_count"),
         total("net_amount").alias("net_amount"),
-        total_or_zero("base_qty").cast(DECIMAL).alias("qty"),
+        total_or_zero("base_qty").alias("qty"),
     )
     bought = distinct_items(F.when(F.col("qty") >= MIN_BOUGHT_QTY, F.col("product_code")))
     by_invoice = spread(netted, "invoice_number").groupBy("invoice_number")

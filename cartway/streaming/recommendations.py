@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartway.operators.baskets import item_quantities
-from cartway.operators.product_graph import EDGE, edge_weights, invoice_vectors, product_graph
+from cartway.operators.product_graph import EDGE, UNIT, edge_weights, invoice_vectors, product_graph
 from cartway.operators.rows import append
 from cartway.operators.similarity import LIST_LENGTH, similar_products
 from cartway.sources.stored import StoredTable
@@ -39,7 +39,8 @@ def track_recommendations(lines: DataFrame, folder: str, count: int = LIST_LENGT
 
 def _add_vectors(*vectors: DataFrame) -> DataFrame:
     entries = F.inline(F.arrays_zip("products", "quantities")).alias("product_code", "base_qty")
-    return invoice_vectors(item_quantities(append(*vectors).select("invoice_number", entries)))
+    lines = append(*vectors).select("invoice_number", entries)
+    return invoice_vectors(item_quantities(lines.withColumn("base_qty", F.col("base_qty") / UNIT)))
 
 
 def _revise(graph: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The product graph, similar products and similar customers."""
 
+from decimal import Decimal
+
 import numpy as np
 import pytest
 
@@ -94,6 +96,21 @@ def test_small_blocks_still_find_close_neighbours(spark, medium_dir):
     assert share_of_best(similar_customers(baskets, block_size=64), baskets) >= 0.9
 
 
+def test_loose_families_in_many_blocks_keep_the_promised_share(spark):
+    rng = np.random.default_rng(0)
+    bought = (rng.random((500, 360)) < 20 / 360).repeat(6, axis=0) | (rng.random((3000, 360)) < 20 / 360)
+    rows = [(f"C{number}", np.flatnonzero(shop).tolist()) for number, shop in enumerate(rng.permutation(bought))]
+    baskets = spark.createDataFrame(rows, "customer_code string, items array<long>")
+    assert share_of_best(similar_customers(baskets, block_size=38), baskets) >= 0.93
+    assert share_of_best(similar_customers(baskets, block_size=1500, wanted_share=2), baskets) == pytest.approx(1)
+
+
+def test_quantities_beyond_the_type_of_one_line_stay_exact(spark):
+    huge = {"invoice_number": "I", "product_code": 1, "base_qty": Decimal("60000000000000.0001")}
+    lines = frame(spark, "invoice_lines", [huge, huge, huge | {"product_code": 2, "base_qty": Decimal("0.0003")}])
+    assert product_graph(lines).where("product_a < product_b").first().weight == Decimal("36000000000.00000006")
+
+
 def test_identical_shops_find_each_other(spark):
     rows = [(f"C{number}", [1, 2] if number % 3 else [number]) for number in range(3, 600)]
     baskets = spark.createDataFrame(rows, "customer_code string, items array<long>")
