@@ -10,20 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from cartway.jobs import dashboards, loads, merges
 from cartway.jobs.exploration import explore_extracts
 from cartway.jobs.extracts import copy_to_csv, export_extracts
-from cartway.jobs.nightly import NightlyPaths, cluster_territories, publish_routes, run_nightly
-from cartway.jobs.rule_files import run_large_basket_job
+from cartway.jobs.nightly import (
+    NightlyPaths,
+    cluster_territories,
+    publish_recommendations,
+    publish_routes,
+    run_nightly,
+    stage_lines,
+)
+from cartway.jobs.rule_files import publish_basket_rules, run_large_basket_job
+from cartway.operators.baskets import invoice_baskets
 from cartway.operators.catalog import product_catalog
 from cartway.operators.clustering import DEFAULT_CLUSTERS, ClusterSettings
+from cartway.operators.product_graph import product_graph
 from cartway.operators.rules import DEFAULT_THRESHOLDS, Thresholds
 from cartway.operators.visit_routes import order_visits
 from cartway.plans.registry import named_queries
-from cartway.reports.scope import SAVED_SCOPE
+from cartway.reports import centres, products, regions
+from cartway.reports.scope import SAVED_SCOPE, Scope
 from cartway.session import build_session
 from cartway.sources.extracts import read_extract
 from cartway.sources.folders import publish_table
+from cartway.sources.results import read_recommendations
 from cartway.sources.tables import read_table, read_tables, stream_table
 from cartway.streaming import baskets, exports, recommendations, rules, sales
-from cartway.workspace import checkpoint
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -48,6 +58,34 @@ _STREAMS = {
     "basket-rules": (rules.track_basket_rules, ["invoice_lines"], []),
     "recommendations": (recommendations.track_recommendations, ["invoice_lines"], []),
 }
+# Each sheet with the filters that it opens with.
+_SHEETS = {
+    "sales_scorecards": (products.sales_scorecards, SAVED_SCOPE),
+    "monthly_sales": (products.monthly_sales, SAVED_SCOPE),
+    "category_share": (products.category_share, SAVED_SCOPE),
+    "monthly_category_sales": (products.monthly_category_sales, SAVED_SCOPE),
+    "category_period_crosstab": (products.category_period_crosstab, SAVED_SCOPE),
+    "product_table": (products.product_table, SAVED_SCOPE),
+    "province_map": (regions.province_map, SAVED_SCOPE),
+    "region_table": (regions.region_table, SAVED_SCOPE),
+    "salesman_sales": (centres.salesman_sales, SAVED_SCOPE),
+    "dc_rank_by_district": (centres.dc_rank_by_district, centres.DISTRICT_SCOPE),
+    "top_dcs_by_sales": (centres.top_dcs_by_sales, SAVED_SCOPE),
+    "top_dcs_by_qty": (centres.top_dcs_by_qty, SAVED_SCOPE),
+}
+
+
+def _thresholds(args: Arguments) -> Thresholds:
+    return Thresholds(args.min_support, args.min_confidence, args.min_lift, args.max_itemset_length)
+
+
+def _scope(args: Arguments, saved: Scope) -> Scope:
+    filters = ("days", "dc_range", "local_province_range", "categories", "provinces")
+    return replace(saved, **{name: tuple(getattr(args, name)) for name in filters if getattr(args, name)})
+
+
+def _saved(result: DataFrame, args: Arguments) -> DataFrame:
+    return publish_table(result, args.save) if args.save else result
 
 
 def nightly(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -55,14 +93,26 @@ def nightly(spark: SparkSession, args: Arguments) -> DataFrame:
     return run_nightly(
         spark,
         NightlyPaths(args.lines_csv, args.route_outlets_csv, args.output_dir),
-        Thresholds(args.min_support, args.min_confidence, args.min_lift),
+        _thresholds(args),
         ClusterSettings(args.cluster_size, args.seed),
     )
 
 
+def basket_rules(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish the basket rules alone."""
+    lines = stage_lines(spark, args.lines_csv)
+    return publish_basket_rules(invoice_baskets(lines), product_catalog(lines), args.rules_csv, _thresholds(args))
+
+
+def recommend(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish the recommendations alone."""
+    lines = stage_lines(spark, args.lines_csv)
+    return publish_recommendations(product_graph(lines), product_catalog(lines), args.recommendations_csv)
+
+
 def routes(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish routes alone, offering the recommendations of a saved file."""
-    lines = checkpoint(read_extract(spark, args.lines_csv, "invoice_lines"))
+    lines = stage_lines(spark, args.lines_csv)
     route_outlets = read_extract(spark, args.route_outlets_csv, "route_outlets")
     clustered = cluster_territories(lines, route_outlets, ClusterSettings(args.cluster_size, args.seed))
     visits, catalog = order_visits(clustered), product_catalog(lines)
@@ -82,21 +132,31 @@ def explore(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the CSV extracts of the Parquet tables."""
-    tables = read_tables(spark, args.data_dir, "invoice_lines", "outlets", "visit_plan")
-    export_extracts(*tables, args.output_dir)
-    routing = read_table(spark, args.data_dir, "route_outlets")
-    copy_to_csv({"route_outlets": routing}, args.output_dir)
+    names = ("invoice_lines", "outlets", "visit_plan", "route_outlets")
+    tables = dict(zip(names, read_tables(spark, args.data_dir, *names)))
+    if not args.lossless:
+        export_extracts(*map(tables.pop, names[:3]), args.output_dir)
+    copy_to_csv(tables, args.output_dir)
+
+
+def sheet(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Work out one sales sheet under the given filters."""
+    report, saved = _SHEETS[args.name]
+    tables = read_tables(spark, args.data_dir, "invoice_lines", "outlets")
+    return _saved(report(*tables, scope=_scope(args, saved)), args)
+
+
+def recommendation_sheet(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the saved recommendations of one product or of all, under the given filters."""
+    saved = read_recommendations(spark, args.recommendations_csv)
+    tables = read_tables(spark, args.data_dir, "invoice_lines", "outlets")
+    scope = _scope(args, products.RECOMMENDATION_SCOPE)
+    return _saved(products.recommendation_table(saved, *tables, scope, args.input_product), args)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Refresh the tables behind the three dashboards."""
-    scope = replace(
-        SAVED_SCOPE,
-        days=tuple(args.days),
-        dc_range=tuple(args.dc_range),
-        categories=args.categories,
-        provinces=args.provinces,
-    )
+    scope = _scope(args, SAVED_SCOPE)
     lines, outlets, marks = read_tables(
         spark, args.data_dir, "invoice_lines", "outlets", "mark_selections"
     )
@@ -129,8 +189,7 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one named query with its default settings."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    return publish_table(result, args.save) if args.save else result
+    return _saved(named_queries()[args.name](spark, args.data_dir), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -151,28 +210,35 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     command = add(nightly, "lines_csv", "route_outlets_csv", "output_dir")
-    command.add_argument("--min-support", type=float, default=DEFAULT_THRESHOLDS.min_support)
-    command.add_argument("--min-confidence", type=float, default=DEFAULT_THRESHOLDS.min_confidence)
-    command.add_argument("--min-lift", type=float, default=DEFAULT_THRESHOLDS.min_lift)
+    for mining in (command, add(basket_rules, "lines_csv", "rules_csv")):
+        mining.add_argument("--min-support", type=float, default=DEFAULT_THRESHOLDS.min_support)
+        mining.add_argument("--min-confidence", type=float, default=DEFAULT_THRESHOLDS.min_confidence)
+        mining.add_argument("--min-lift", type=float, default=DEFAULT_THRESHOLDS.min_lift)
+        mining.add_argument("--max-itemset-length", type=int, help="fail if a longer set of products is frequent")
+    add(recommend, "lines_csv", "recommendations_csv")
     routes_only = add(routes, "lines_csv", "route_outlets_csv", "recommendations_csv", "routes_csv")
     for clustering in (command, routes_only):
         clustering.add_argument("--cluster-size", type=int, default=DEFAULT_CLUSTERS.size)
         clustering.add_argument("--seed", type=int, default=DEFAULT_CLUSTERS.seed)
 
-    command = add(refresh, "data_dir", "output_dir")
-    command.add_argument("--days", nargs=2, type=date.fromisoformat, default=SAVED_SCOPE.days)
-    command.add_argument("--dc-range", nargs=2, default=SAVED_SCOPE.dc_range)
-    command.add_argument("--categories", nargs="+")
-    command.add_argument("--provinces", nargs="+")
+    sheets = add(sheet, "data_dir", name=list(_SHEETS)), add(recommendation_sheet, "recommendations_csv", "data_dir")
+    sheets[1].add_argument("--input-product", type=int)
+    for filtered in (add(refresh, "data_dir", "output_dir"), *sheets):
+        filtered.add_argument("--days", nargs=2, type=date.fromisoformat)
+        filtered.add_argument("--dc-range", nargs=2)
+        filtered.add_argument("--local-province-range", nargs=2)
+        filtered.add_argument("--categories", nargs="+")
+        filtered.add_argument("--provinces", nargs="+")
 
     add(large_baskets, "settings_json")
     add(explore, "lines_csv", "outlets_csv", "output_dir")
-    add(export, "data_dir", "output_dir")
+    command = add(export, "data_dir", "output_dir")
+    command.add_argument("--lossless", action="store_true", help="keep zero-quantity lines and empty text")
     add(load, "data_dir", "output_dir", kind=list(_LOADS))
     add(merge, "data_dir", "output_dir", kind=list(_MERGES))
     add(stream, "data_dir", "output_dir", job=list(_STREAMS))
-    command = add(query, "data_dir", name=sorted(named_queries()))
-    command.add_argument("--save", metavar="PATH", help="also store the result as Parquet")
+    for saving in (add(query, "data_dir", name=sorted(named_queries())), *sheets):
+        saving.add_argument("--save", metavar="PATH", help="also store the result as Parquet")
     return parser
 
 

@@ -4,9 +4,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from cartway.operators.measures import invoice_sizes
 from cartway.reports import centres, dashboards
 from cartway.reports.scope import SAVED_SCOPE, Scope
 from cartway.sources.folders import publish_table, publish_tables
+from cartway.workspace import stage
 
 
 def refresh_sales_overview(
@@ -36,10 +38,10 @@ def refresh_dc_performance(
 
     The district ranking shows every centre that serves a district, so it ignores the DC range.
     """
-    any_dc = replace(scope, dc_range=None)
+    any_dc, sizes = replace(scope, dc_range=None), stage(invoice_sizes(lines))
     sheets = {
-        "dc_performance": lambda: dashboards.dc_performance(lines, outlets, scope),
+        "dc_performance": lambda: dashboards.dc_performance(lines, sizes, outlets, scope),
         "salesman_sales": lambda: centres.salesman_sales(lines, outlets, scope),
-        "dc_rank_by_district": lambda: centres.dc_rank_by_district(lines, outlets, any_dc),
+        "dc_rank_by_district": lambda: centres.dc_rank_by_district(lines, outlets, any_dc, sizes),
     }
     return publish_tables(lines.sparkSession, folder, sheets)["dc_performance"]

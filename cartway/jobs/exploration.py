@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartway.reports import profiles
 from cartway.reports.products import rank_categories
-from cartway.sources.extracts import read_extract
+from cartway.sources.extracts import stage_extract
 from cartway.sources.folders import publish_tables
-from cartway.workspace import checkpoint
 
 
 def explore_extracts(
     spark: SparkSession, lines_path: str, outlets_path: str, folder: str
 ) -> dict[str, DataFrame]:
     """Profile the invoice and customer extracts; publish and return each report by name."""
-    lines = checkpoint(read_extract(spark, lines_path, "invoice_lines"))
-    outlets = checkpoint(read_extract(spark, outlets_path, "outlets"))
+    lines = stage_extract(spark, lines_path, "invoice_lines")
+    outlets = stage_extract(spark, outlets_path, "outlets")
     tables = {"invoice_lines": lines, "outlets": outlets}
     return publish_tables(
         spark,

@@ -11,20 +11,18 @@ import pyarrow.compute as pc
 
 
 def frequent_sets(
-    baskets: pa.ChunkedArray, min_count: int, max_length: int
-) -> Iterator[tuple[list, int]]:
-    """Every sorted itemset that at least ``min_count`` of the baskets contain, with its count."""
+    baskets: pa.ChunkedArray, min_count: int, max_length: float
+) -> Iterator[list]:
+    """Every sorted itemset that at least ``min_count`` of the baskets contain, up to a length."""
     tally = pc.value_counts(pc.list_flatten(baskets))
     items = tally.field("values").filter(pc.greater_equal(tally.field("counts"), min_count))
     pending = [([], sorted(_bits_by_item(baskets, items.to_pylist()).items()))]
     while pending:
         prefix, extensions = pending.pop()
-        if not extensions:
+        if not extensions or len(prefix) >= max_length:
             continue
-        if len(prefix) == max_length:
-            raise ValueError(f"A frequent itemset exceeds {max_length} items; raise the support")
         (item, bits), *later = extensions
-        yield [*prefix, item], bits.bit_count()
+        yield [*prefix, item]
         joint = [(other, bits & other_bits) for other, other_bits in later]
         frequent = [(other, both) for other, both in joint if both.bit_count() >= min_count]
         pending += [(prefix, later), ([*prefix, item], frequent)]

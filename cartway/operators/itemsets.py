@@ -6,13 +6,16 @@ exactly. The work spreads with the number of baskets, however often one product
 FP-growth instead builds one tree per frequent item, so a best seller ends up in a single task.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from math import ceil
+from math import ceil, inf
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartway.functions.amounts import as_fraction, reaches
 from cartway.kernels.bitsets import count_sets, frequent_sets
@@ -26,8 +29,7 @@ from cartway.operators.tiles import (
 )
 
 BASKETS_PER_TILE = 20_000
-# A frequent set of this many items already implies a million frequent subsets.
-MAX_ITEMSET_LENGTH = 20
+BROADCAST_CANDIDATES = 500_000
 
 
 def frequent_itemsets(
@@ -35,74 +37,80 @@ def frequent_itemsets(
     min_support: float | Fraction,
     by: Sequence[str] = (),
     min_baskets: int = 1,
-    max_length: int = MAX_ITEMSET_LENGTH,
+    max_length: int | None = None,
     tile_size: int = BASKETS_PER_TILE,
+    broadcast_candidates: int = BROADCAST_CANDIDATES,
 ) -> DataFrame:
-    """Every set of ``items`` in at least ``min_support`` of its group's baskets.
+    """Every set of ``items``, of any size, in at least ``min_support`` of its group's baskets.
 
     The result has ``basket_count`` and the group's ``total_baskets``. Groups with fewer than
-    ``min_baskets`` are not mined. A frequent set longer than ``max_length`` fails the job rather
-    than being cut short. ``baskets`` is read more than once, so it should be a checkpoint.
+    ``min_baskets`` are not mined. A frequent set of n items has 2 ** n frequent subsets, so a job
+    may name a ``max_length``; it then fails, rather than cutting the result short, if a longer set
+    is frequent in a whole group. ``baskets`` is read more than once, so it should be a checkpoint.
+
+    Up to ``broadcast_candidates`` are sent to the baskets where they lie; more meet the tiles in a
+    shuffle. Neither that number nor ``tile_size`` changes the result.
     """
-    tiled = _tiled(baskets, by, tile_size).where(F.col("group_size") >= min_baskets)
-    local = _frequent_in_tiles(tiled, by, as_fraction(min_support), Fraction(1), max_length)
-    candidates = local.select(*by, "group_size", "tile_count", "items").distinct()
-    counted = _count_in_tiles(tiled, candidates, by)
-    return counted.where(reaches(F.col("basket_count"), F.col("total_baskets"), min_support))
+    tiled = with_tiles(baskets, by, "invoice_number", tile_size).select(*_tile_keys(by), "items")
+    tiled = tiled.where(F.col("group_size") >= min_baskets)
+    local = _frequent_in_tiles(tiled, by, as_fraction(min_support), inf if max_length is None else max_length + 1)
+    candidates = local.drop("tile").distinct()
+    listed = candidates.limit(broadcast_candidates + 1).toArrow()
+    if listed.num_rows <= broadcast_candidates:
+        counts = _count_in_place(baskets.select(*by, "items"), listed, candidates.schema, by)
+    else:
+        counts = _count_in_tiles(tiled, candidates, by)
+
+    counted = counts.groupBy(*by, "items", F.col("group_size").alias("total_baskets")).agg(
+        F.sum("basket_count").alias("basket_count")
+    )
+    is_frequent = reaches(F.col("basket_count"), F.col("total_baskets"), min_support)
+    if max_length is not None:
+        refusal = F.raise_error(F.lit(f"A frequent itemset exceeds {max_length} items; raise the support"))
+        is_frequent = F.when(is_frequent & (F.size("items") > max_length), refusal).otherwise(is_frequent)
+    return counted.where(is_frequent)
 
 
-def approx_frequent_itemsets(
-    baskets: DataFrame, min_support: float, tile_size: int = BASKETS_PER_TILE
-) -> DataFrame:
-    """Frequent itemsets from a single pass over all baskets.
+def _tile_keys(by: Sequence[str]) -> list[str]:
+    return [*by, "group_size", "tile_count", "tile"]
 
-    Each tile reports the sets that reach three fifths of the support there, and the reports are
-    added up. A count is therefore never too high, and too low only by what tiles left out in
-    which the set happened to be that rare. A single tile gives the exact result.
-    """
-    tiled = _tiled(baskets, [], tile_size)
-    local = _frequent_in_tiles(tiled, [], as_fraction(min_support), Fraction(3, 5), MAX_ITEMSET_LENGTH)
-    counted = _add_up(local, [])
-    return counted.where(reaches(F.col("basket_count"), F.col("total_baskets"), min_support))
 
+def _frequent_in_tiles(tiled: DataFrame, by: Sequence[str], support: Fraction, max_length: float) -> DataFrame:
+    def mine(tile: pa.Table) -> Columns:
+        return {"items": list(frequent_sets(tile["items"], max(1, ceil(support * tile.num_rows)), max_length))}
 
-def _tiled(baskets: DataFrame, by: Sequence[str], tile_size: int) -> DataFrame:
-    return with_tiles(baskets, by, "invoice_number", tile_size).select(*_tile_keys(by), "items")
+    return apply_to_tiles(tiled, _tile_keys(by), mine, f"items {tiled.schema['items'].dataType.simpleString()}")
 
 
-def _tile_keys(by: Sequence[str]) -> list[str]:
-    return [*by, "group_size", "tile_count", "tile"]
+def _count_in_place(baskets: DataFrame, candidates: pa.Table, schema: StructType, by: Sequence[str]) -> DataFrame:
+    """Each task's count of every candidate in its own baskets."""
+    shared = baskets.sparkSession.sparkContext.broadcast(candidates)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, itemsets = _rows_by_group(shared.value, by), shared.value["items"].to_pylist()
+        counts = np.zeros(len(itemsets), np.int64)
+        for batch in batches:
+            for group, rows in _rows_by_group(batch, by).items():
+                if numbers := wanted.get(group):
+                    counts[numbers] += count_sets(batch["items"].take(rows), [itemsets[n] for n in numbers])
+        yield from shared.value.append_column("basket_count", [counts]).filter(counts > 0).to_batches()
 
-def _frequent_in_tiles(
-    tiled: DataFrame, by: Sequence[str], support: Fraction, margin: Fraction, max_length: int
-) -> DataFrame:
-    """Each tile's sets and counts at ``support``, times ``margin`` where there are several tiles."""
+    return baskets.mapInArrow(count, StructType([*schema]).add("basket_count", "long"))
 
-    def mine(tile: pa.Table) -> Columns:
-        share = support if tile["tile_count"][0].as_py() == 1 else support * margin
-        min_count = max(1, ceil(share * tile.num_rows))
-        found = frequent_sets(tile["items"], min_count, max_length)
-        return dict(zip(("items", "basket_count"), zip(*found)))
 
-    return apply_to_tiles(tiled, _tile_keys(by), mine, "basket_count long", keeps=["items"])
+def _rows_by_group(rows: pa.Table | pa.RecordBatch, by: Sequence[str]) -> dict[tuple, list[int]]:
+    groups = defaultdict(list)
+    for number, *group in zip(range(rows.num_rows), *[rows[name].to_pylist() for name in by]):
+        groups[tuple(group)].append(number)
+    return groups
 
 
 def _count_in_tiles(tiled: DataFrame, candidates: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count every candidate in every tile of its group, and add the counts up."""
+    """The count of every candidate in every tile of its group."""
 
     def count(tile: pa.Table, wanted: pa.Table) -> Columns:
         counts = count_sets(tile["items"], wanted["items"].to_pylist())
         return {"items": wanted["items"], "basket_count": counts}
 
     everywhere = spread(candidates, "items").withColumn("tile", every_tile())
-    counts = apply_to_matched_tiles(
-        tiled, everywhere, _tile_keys(by), count, "basket_count long", keeps=["items"]
-    )
-    return _add_up(counts, by)
-
-
-def _add_up(tile_counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return tile_counts.groupBy(*by, "items", F.col("group_size").alias("total_baskets")).agg(
-        F.sum("basket_count").alias("basket_count")
-    )
+    return apply_to_matched_tiles(tiled, everywhere, _tile_keys(by), count, "basket_count long", keeps=["items"])

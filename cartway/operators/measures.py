@@ -77,24 +77,22 @@ def invoice_totals(lines: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def with_invoice_totals(
-    rows: DataFrame, all_lines: DataFrame, measures: Sequence[str] = INVOICE_MEASURES
-) -> DataFrame:
-    """Add totals of each row's whole invoice, which no report filter reduces.
-
-    Besides those of :func:`invoice_totals`, ``is_shared`` says whether it names several customers.
-    """
+def invoice_sizes(all_lines: DataFrame) -> DataFrame:
+    """Each invoice's amount and quantity, and ``is_shared``: whether it names several customers."""
     # Comparing hashes keeps this a hash aggregate; the extremes of a text would need a sort.
     customer = F.xxhash64("customer_code")
     totals = invoice_totals(all_lines, (F.min(customer) != F.max(customer)).alias("is_shared"))
-    return look_up(rows, totals.select("invoice_number", *measures), ["invoice_number"], "left")
+    return totals.select("invoice_number", *INVOICE_MEASURES, "is_shared")
 
 
-def size_invoices(
-    invoice_sales: DataFrame, all_lines: DataFrame, measures: Sequence[str] = INVOICE_MEASURES
-) -> DataFrame:
+def with_invoice_totals(rows: DataFrame, sizes: DataFrame, measures: Sequence[str] = INVOICE_MEASURES) -> DataFrame:
+    """Add the :func:`invoice_sizes` of each row's whole invoice, which no report filter reduces."""
+    return look_up(rows, sizes.select("invoice_number", *measures), ["invoice_number"], "left")
+
+
+def size_invoices(invoice_sales: DataFrame, sizes: DataFrame, measures: Sequence[str] = INVOICE_MEASURES) -> DataFrame:
     """Prepare sales per group and invoice for :func:`invoice_stats`: each row is one invoice."""
-    sized = with_invoice_totals(invoice_sales, all_lines, measures)
+    sized = with_invoice_totals(invoice_sales, sizes, measures)
     return sized.withColumn("invoices", present("invoice_number").cast("long"))
 
 
@@ -105,22 +103,6 @@ def tally_quantities(sized: DataFrame, dims: Sequence[str]) -> DataFrame:
     )
 
 
-def quantities_by(
-    lines: DataFrame, all_lines: DataFrame, outlets: DataFrame, outlet_dims: Sequence[str]
-) -> DataFrame:
-    """:func:`tally_quantities` for groups of customers, tallied before the customer file is joined.
-
-    A cash account that is listed in hundreds of groups then repeats its tallies, not its
-    invoices. Only the rare invoice with several customers keeps its number, to be counted once.
-    """
-    per_customer = sum_sales(lines, ["customer_code", "invoice_number"])
-    sized = size_invoices(per_customer, all_lines, ["invoice_qty", "is_shared"])
-    numbered = sized.withColumn("shared", F.when(F.col("is_shared"), F.col("invoice_number")))
-    tallied = tally_quantities(numbered, ["customer_code", "shared"])
-    merged = tally_quantities(relate_to_outlets(tallied, outlets, outlet_dims), [*outlet_dims, "shared"])
-    return merged.withColumn("invoices", F.when(present("shared"), 1).otherwise(F.col("invoices")))
-
-
 def invoice_stats(sized: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Per group: sales, ``invoice_count`` and the sum, mean and median of whole-invoice measures.
 
@@ -128,6 +110,14 @@ def invoice_stats(sized: DataFrame, dims: Sequence[str]) -> DataFrame:
     """
     measures = [name for name in INVOICE_MEASURES if name in sized.columns]
     sized = sized.select(*dims, *measures, "sales_amount", "invoices")
+    sums, finished = invoice_sums(measures)
+    medians = {f"median_{name}": Quantile(name) for name in measures}
+    stats = exact_quantiles(checkpoint(sized), dims, medians, sums, weight="invoices")
+    return stats.withColumns(finished).select(*dims, *finished, *medians)
+
+
+def invoice_sums(measures: Sequence[str]) -> tuple[dict[str, Column], dict[str, Column]]:
+    """What to add up over sized invoices, and the report columns that follow from those sums."""
     invoices = F.col("invoices")
     sums = {"sales_amount": F.col("sales_amount"), "invoice_count": invoices}
     finished = {
@@ -138,6 +128,4 @@ def invoice_stats(sized: DataFrame, dims: Sequence[str]) -> DataFrame:
         sums |= {name: F.col(name) * invoices, f"with_{name}": F.when(present(name), invoices)}
         finished[name] = F.col(name).cast(AMOUNT)
         finished[f"mean_{name}"] = ratio(F.col(name), F.col(f"with_{name}"))
-    medians = {f"median_{name}": Quantile(name) for name in measures}
-    stats = exact_quantiles(checkpoint(sized), dims, medians, sums, weight="invoices")
-    return stats.withColumns(finished).select(*dims, *finished, *medians)
+    return sums, finished

@@ -28,11 +28,15 @@ MAIN_METRICS = ("support", "confidence", "lift")
 
 @dataclass(frozen=True)
 class Thresholds:
-    """What a rule must reach to be published. A rule right on a threshold is in."""
+    """What a rule must reach to be published. A rule right on a threshold is in.
+
+    With ``max_itemset_length``, mining fails early if a longer set of products is frequent.
+    """
 
     min_support: float | Fraction = 0.05
     min_confidence: float | Fraction = 0.5
     min_lift: float | Fraction = 2
+    max_itemset_length: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.min_support <= 1:
@@ -58,8 +62,8 @@ def mine_rules(
     min_baskets: int = 1,
 ) -> DataFrame:
     """The rules that reach the thresholds, in each group of the checkpointed ``baskets``."""
-    itemsets = checkpoint(frequent_itemsets(baskets, thresholds.min_support, by, min_baskets))
-    return association_rules(itemsets, by).where(thresholds.passed())
+    itemsets = frequent_itemsets(baskets, thresholds.min_support, by, min_baskets, thresholds.max_itemset_length)
+    return association_rules(checkpoint(itemsets), by).where(thresholds.passed())
 
 
 def association_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -39,8 +39,8 @@ def _describe_itemsets(found: DataFrame, support: str) -> DataFrame:
 
 def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the labelled basket rules, one row per consequent product."""
-    lines = read_table(spark, data_dir, "invoice_lines")
-    return rule_files.publish_basket_rules(lines, product_catalog(lines), new_folder(spark, "rules"))
+    lines, path = read_table(spark, data_dir, "invoice_lines"), new_folder(spark, "rules")
+    return rule_files.publish_basket_rules(baskets.invoice_baskets(lines), product_catalog(lines), path)
 
 
 def large_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def rules_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule sheet: the distinct rules of the published file, with their first items."""
     lines, path = read_table(spark, data_dir, "invoice_lines"), new_folder(spark, "rules")
-    rule_files.publish_basket_rules(lines, product_catalog(lines), path)
+    rule_files.publish_basket_rules(baskets.invoice_baskets(lines), product_catalog(lines), path)
     return rule_reports.rule_pairs(read_rules(spark, path))
 
 
@@ -97,8 +97,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product sets down to 1% support, from one pass that may slightly understate a support."""
-    found = itemsets.approx_frequent_itemsets(_baskets(spark, data_dir), EXPLORATION_SUPPORT)
+    """Product sets down to 1% support, for exploration. The supports are in fact exact."""
+    found = itemsets.frequent_itemsets(_baskets(spark, data_dir), EXPLORATION_SUPPORT)
     return _describe_itemsets(found, "support_estimate").drop("basket_count")
 
 

@@ -20,14 +20,14 @@ from cartway.workspace import new_folder
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each product's ten most similar products, judged by what they are sold with."""
     lines = read_table(spark, data_dir, "invoice_lines")
-    return publish_recommendations(lines, product_catalog(lines), new_folder(spark, "recommendations"))
+    return publish_recommendations(product_graph(lines), product_catalog(lines), new_folder(spark, "recommendations"))
 
 
 def recommendation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation sheet for every input product, from the published file."""
     lines, outlets = read_tables(spark, data_dir, "invoice_lines", "outlets")
     path = new_folder(spark, "recommendations")
-    publish_recommendations(lines, product_catalog(lines), path)
+    publish_recommendations(product_graph(lines), product_catalog(lines), path)
     return products.recommendation_table(read_recommendations(spark, path), lines, outlets)
 
 

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartway.jobs.extracts import copy_to_csv
-from cartway.jobs.nightly import NightlyPaths, cluster_territories, recommend_and_route, run_nightly
+from cartway.jobs.nightly import NightlyPaths, cluster_territories, publish_recommendations, publish_routes, run_nightly
 from cartway.operators import clustering, routing, territories
 from cartway.operators.catalog import product_catalog
+from cartway.operators.product_graph import product_graph
 from cartway.operators.rows import keep_first
 from cartway.operators.territories import DAY_ROUTE
+from cartway.operators.visit_routes import order_visits
 from cartway.reports import routes as route_reports
 from cartway.sources.tables import read_table, read_tables
-from cartway.workspace import checkpoint, new_folder
+from cartway.workspace import checkpoint, new_folder, run_together
 
 _ROUTING_INPUTS = ("invoice_lines", "route_outlets")
 _MEMBERSHIP = ("customer_code", "salesman_code", "cluster_count", "cluster_label")
@@ -36,8 +38,13 @@ def visit_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each salesman's clusters in visiting order, with ten products to offer per shop."""
     lines, route_outlets = read_tables(spark, data_dir, *_ROUTING_INPUTS)
     folder, catalog = new_folder(spark, "routes"), checkpoint(product_catalog(lines))
-    outputs = f"{folder}/recommendations", f"{folder}/routes"
-    return recommend_and_route(lines, route_outlets, catalog, *outputs)
+    saved = f"{folder}/recommendations"
+    _, visits = run_together(
+        spark,
+        lambda: publish_recommendations(product_graph(lines), catalog, saved),
+        lambda: order_visits(cluster_territories(lines, route_outlets)),
+    )
+    return publish_routes(visits, catalog, saved, f"{folder}/routes")
 
 
 def first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

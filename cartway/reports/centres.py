@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from cartway.functions.amounts import total
 from cartway.functions.predicates import in_range
 from cartway.operators.filters import list_entries
+from cartway.operators.invoice_groups import invoice_stats_by
 from cartway.operators.joins import join_on
-from cartway.operators.measures import invoice_stats, sales_by, size_invoices, with_invoice_totals
+from cartway.operators.measures import invoice_sizes, sales_by
 from cartway.operators.ranking import by_measure, position_by_list, rank_within
 from cartway.operators.trends import trend_line
 from cartway.reports.scope import SAVED_SCOPE, Scope
-from cartway.workspace import checkpoint
+from cartway.workspace import checkpoint, stage
 
 DISTRICT_SCOPE = replace(SAVED_SCOPE, dc_range=None)
 TOP_COUNT = 3
@@ -39,14 +40,14 @@ def dc_sales(
 
 
 def dc_rank_by_district(
-    lines: DataFrame, outlets: DataFrame, scope: Scope = DISTRICT_SCOPE
+    lines: DataFrame, outlets: DataFrame, scope: Scope = DISTRICT_SCOPE, sizes: DataFrame | None = None
 ) -> DataFrame:
     """The DCs that serve each district, weakest first, with the size of their invoices."""
     district = ["province", "province_local", "district"]
     dims = [*district, "dc_code"]
-    invoice_sales = sales_by(scope.lines(lines), scope.outlets(outlets), dims, ["invoice_number"])
+    sizes = invoice_sizes(lines) if sizes is None else sizes
     weakest_first = by_measure("sales_amount", "dc_code", ascending=True)
-    return invoice_stats(size_invoices(invoice_sales, lines), dims).select(
+    return invoice_stats_by(scope.lines(lines), sizes, scope.outlets(outlets), dims).select(
         *dims,
         "sales_amount",
         "median_invoice_amount",
@@ -60,24 +61,29 @@ def top_dcs_by_sales(
     lines: DataFrame, outlets: DataFrame, scope: Scope = SAVED_SCOPE, count: int = TOP_COUNT
 ) -> DataFrame:
     """The DCs that sell most overall, ranked by their sales in scope."""
-    return _top_dcs(_marked_sales(lines, outlets, scope, []), "sales_amount", count)
+    return _top_dcs(_marked_sales(lines, outlets, scope), "sales_amount", count)
 
 
 def top_dcs_by_qty(
     lines: DataFrame, outlets: DataFrame, scope: Scope = SAVED_SCOPE, count: int = TOP_COUNT
 ) -> DataFrame:
     """The DCs whose invoices hold most units overall, ranked by their invoices in scope."""
-    invoices = (
-        _marked_sales(lines, outlets, scope, ["invoice_number"])
-        .groupBy("dc_code", "invoice_number")
-        .agg(F.bool_or("in_scope").alias("in_scope"))
+    sizes = stage(invoice_sizes(lines))
+    overall, scoped = (dc_totals(lines, sizes, outlets, within) for within in (Scope(dc_range=scope.dc_range), scope))
+    chosen = overall.orderBy(*by_measure("invoice_qty", "dc_code")).limit(count).select("dc_code")
+    rank = rank_within([], by_measure("invoice_qty", "dc_code"))
+    return join_on(scoped, chosen, ["dc_code"]).select("dc_code", "invoice_qty", rank.alias("dc_rank"))
+
+
+def dc_totals(lines: DataFrame, sizes: DataFrame, outlets: DataFrame, scope: Scope, *line_dims: str) -> DataFrame:
+    """The sales and the whole-invoice quantity in scope, per DC and any attributes of the line."""
+    totals = invoice_stats_by(
+        scope.lines(lines), sizes, scope.outlets(outlets), ["dc_code"], line_dims, ["invoice_qty"], medians=False
     )
-    return _top_dcs(with_invoice_totals(invoices, lines, ["invoice_qty"]), "invoice_qty", count)
+    return totals.select(*line_dims, "dc_code", "sales_amount", "invoice_qty")
 
 
-def _marked_sales(
-    lines: DataFrame, outlets: DataFrame, scope: Scope, line_dims: list[str]
-) -> DataFrame:
+def _marked_sales(lines: DataFrame, outlets: DataFrame, scope: Scope) -> DataFrame:
     """All sales of the DCs in range, marked rather than filtered, so one scan serves both uses."""
     served = (
         outlets.where(in_range("dc_code", scope.dc_range))
@@ -85,7 +91,7 @@ def _marked_sales(
         .agg(F.bool_or(scope.covers_outlet()).alias("outlet_in_scope"))
     )
     marked = lines.withColumn("line_in_scope", scope.covers_line())
-    sales = sales_by(marked, served, ["dc_code", "outlet_in_scope"], ["line_in_scope", *line_dims])
+    sales = sales_by(marked, served, ["dc_code", "outlet_in_scope"], ["line_in_scope"])
     return sales.withColumn("in_scope", F.col("outlet_in_scope") & F.col("line_in_scope"))
 
 

@@ -1,25 +1,26 @@
 """The three dashboards, worked out for every selection at once.
 
-A selection is a grouping key here, not a filter, so one pass over the lines answers every click.
+A selection is a grouping key here, not a filter, so the lines are read a few times per refresh
+however many selections there are.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartway.functions.amounts import total
 from cartway.operators.grouping import Levels, at_levels
+from cartway.operators.invoice_groups import invoice_stats_by
 from cartway.operators.joins import join_on
 from cartway.operators.measures import (
+    invoice_sizes,
     invoice_stats,
     relate_to_outlets,
     sales_by,
     size_invoices,
     sum_sales,
-    with_invoice_totals,
 )
 from cartway.operators.ranking import by_measure, rank_within
 from cartway.operators.rows import append
-from cartway.reports.centres import TOP_COUNT
+from cartway.reports.centres import TOP_COUNT, dc_totals
 from cartway.reports.regions import MAP_AREA, mapped_outlets
 from cartway.reports.scope import SAVED_SCOPE, Scope
 
@@ -46,9 +47,8 @@ def sales_overview(
     }
     cells = selected(sum_sales(scoped, ["month_start", "category"]))
     invoice_sales = sum_sales(selected(scoped), [*selection, "invoice_number"])
-    figures = append(
-        _sales_sheets(cells, selection, sheets), _median_sheets(invoice_sales, lines, selection)
-    )
+    stats = invoice_stats(size_invoices(invoice_sales, invoice_sizes(lines)), selection)
+    figures = append(_sales_sheets(cells, selection, sheets), _median_sheets(stats, selection))
     return figures.select(*selection, "sheet", "month_start", "category", "figure")
 
 
@@ -62,34 +62,25 @@ def region_sales(lines: DataFrame, outlets: DataFrame, scope: Scope = SAVED_SCOP
     figures = append(
         _sales_sheets(cells, MAP_AREA, sheets),
         _sales_sheets(districts, MAP_AREA, {"district": ["district"]}),
-        _median_sheets(sales_by(scoped, mapped, MAP_AREA, ["invoice_number"]), lines, MAP_AREA),
+        _median_sheets(invoice_stats_by(scoped, invoice_sizes(lines), mapped, MAP_AREA), MAP_AREA),
     )
     return figures.select(*MAP_AREA, "sheet", "district", *line_dims, "figure")
 
 
 def dc_performance(
-    lines: DataFrame, outlets: DataFrame, scope: Scope = SAVED_SCOPE, top_count: int = TOP_COUNT
+    lines: DataFrame, sizes: DataFrame, outlets: DataFrame, scope: Scope = SAVED_SCOPE, top_count: int = TOP_COUNT
 ) -> DataFrame:
     """Sales and whole-invoice quantity of each DC under every choice of the category filter.
 
     The leading DCs are chosen under the DC range alone, so their flags never change with the
     category.
     """
-
-    def per_dc(within: Scope, *dims: str) -> DataFrame:
-        served = relate_to_outlets(within.lines(lines), within.outlets(outlets), ["dc_code"])
-        invoice_sales = sum_sales(served, [*dims, "dc_code", "invoice_number"])
-        sized = with_invoice_totals(invoice_sales, lines, ["invoice_qty"])
-        return sized.groupBy(*dims, "dc_code").agg(
-            total("sales_amount").alias("sales_amount"), total("invoice_qty").alias("invoice_qty")
-        )
-
-    flags = per_dc(Scope(dc_range=scope.dc_range)).select(
+    flags = dc_totals(lines, sizes, outlets, Scope(dc_range=scope.dc_range)).select(
         "dc_code",
         (rank_within([], by_measure("sales_amount", "dc_code")) <= top_count).alias("top_by_sales"),
         (rank_within([], by_measure("invoice_qty", "dc_code")) <= top_count).alias("top_by_qty"),
     )
-    return join_on(per_dc(scope, "category"), flags, ["dc_code"])
+    return join_on(dc_totals(lines, sizes, outlets, scope, "category"), flags, ["dc_code"])
 
 
 def _sales_sheets(sales: DataFrame, selection: list[str], sheets: Levels) -> DataFrame:
@@ -97,8 +88,8 @@ def _sales_sheets(sales: DataFrame, selection: list[str], sheets: Levels) -> Dat
     return at_levels(sales, "sheet", sheets, figure, within=selection)
 
 
-def _median_sheets(invoice_sales: DataFrame, lines: DataFrame, selection: list[str]) -> DataFrame:
-    medians = invoice_stats(size_invoices(invoice_sales, lines), selection).select(
+def _median_sheets(stats: DataFrame, selection: list[str]) -> DataFrame:
+    medians = stats.select(
         *selection,
         F.col("median_invoice_amount").alias("median_amount"),
         F.col("median_invoice_qty").alias("median_qty"),

@@ -9,14 +9,9 @@ from cartway.functions.amounts import AMOUNT
 from cartway.functions.dates import month_start
 from cartway.functions.predicates import present
 from cartway.operators.grouping import at_levels
+from cartway.operators.invoice_groups import invoice_stats_by
 from cartway.operators.joins import join_on
-from cartway.operators.measures import (
-    invoice_stats,
-    relate_to_outlets,
-    size_invoices,
-    sum_sales,
-    with_invoice_totals,
-)
+from cartway.operators.measures import invoice_sizes, with_invoice_totals
 from cartway.operators.quantiles import Quantile, exact_quantiles
 from cartway.operators.reshape import to_matrix
 
@@ -26,9 +21,7 @@ MAIN_CATEGORIES = ("Energy", "Vitamin", "Tonic", "Juice", "Tea", "Coffee")
 def customer_type_invoice_stats(lines: DataFrame, outlets: DataFrame) -> DataFrame:
     """How large the invoices are on which each type of shop buys each category."""
     dims = ["customer_type", "category"]
-    typed = relate_to_outlets(lines, outlets, ["customer_type"], keep_unmatched=True)
-    invoice_sales = sum_sales(typed, [*dims, "invoice_number"])
-    return invoice_stats(size_invoices(invoice_sales, lines), dims).select(
+    return invoice_stats_by(lines, invoice_sizes(lines), outlets, dims[:1], dims[1:], keep_unmatched=True).select(
         *dims,
         "sales_amount",
         "invoice_count",
@@ -69,7 +62,7 @@ def approx_invoice_medians(lines: DataFrame, rank_error: float = 0.001) -> DataF
         )
         for name in ("amount", "qty")
     ]
-    sized = with_invoice_totals(touched.distinct(), lines)
+    sized = with_invoice_totals(touched.distinct(), invoice_sizes(lines))
     return sized.groupBy("month_start", "category").agg(F.count("*").alias("invoice_count"), *medians)
 
 

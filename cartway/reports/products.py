@@ -10,7 +10,7 @@ from cartway.functions.dates import date_parts
 from cartway.functions.predicates import present
 from cartway.operators.grouping import at_levels, level_columns
 from cartway.operators.joins import look_up
-from cartway.operators.measures import invoice_stats, size_invoices, sum_sales, tally_quantities
+from cartway.operators.measures import invoice_sizes, invoice_stats, size_invoices, sum_sales, tally_quantities
 from cartway.operators.ranking import by_measure, percent_of_total, rank_within
 from cartway.operators.similarity import ranking_score
 from cartway.operators.trends import with_trend
@@ -98,7 +98,7 @@ def product_table(lines: DataFrame, outlets: DataFrame, scope: Scope = SAVED_SCO
         total("net_amount").alias("sales_amount"),
         within=["invoice_number"],
     )
-    sized = size_invoices(invoice_sales, lines, ["invoice_qty"])
+    sized = size_invoices(invoice_sales, invoice_sizes(lines), ["invoice_qty"])
     return invoice_stats(tally_quantities(sized, dims), dims).select(
         *dims,
         "sales_amount",
@@ -113,13 +113,17 @@ def recommendation_table(
     lines: DataFrame,
     outlets: DataFrame,
     scope: Scope = RECOMMENDATION_SCOPE,
+    input_code: int | None = None,
 ) -> DataFrame:
     """Each product's recommendations under the labels they were sold with, weakest first.
 
-    A recommended product without sales in scope has no label and drops out.
+    A recommended product without sales in scope has no label and drops out. ``input_code`` picks
+    the list of one product.
     """
     sold = scope.sales(lines, outlets).select("product_code", "category", "product_name").distinct()
     lists = recommendations.select("input_code", "product_code", "score")
+    if input_code is not None:
+        lists = lists.where(F.col("input_code") == input_code)
     weakest_first = Window.partitionBy("input_code", "category").orderBy(
         ranking_score("score"), "product_code"
     )

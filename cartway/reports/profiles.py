@@ -11,10 +11,9 @@ from cartway.functions.dates import date_parts, month_start
 from cartway.functions.predicates import is_finite, present
 from cartway.operators.measures import sum_sales
 from cartway.operators.quantiles import Quantile, exact_quantiles
-from cartway.operators.ranking import by_measure, first_rows, rank_within
+from cartway.operators.ranking import by_measure, first_rows, rank_within, with_row_index
 from cartway.operators.reshape import to_long
 from cartway.operators.rows import append
-from cartway.workspace import checkpoint
 
 _COLUMN = ["table_name", "column_name"]
 
@@ -77,9 +76,8 @@ def describe_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
         moments.append(_moments(table, numbers, first_no))
         first_no += len(numbers.columns)
 
-    tallies = checkpoint(append(*values).groupBy("no", "value").count())
     quartiles = {f"p{percent}": Quantile("value", percent / 100) for percent in (25, 50, 75)}
-    middles = exact_quantiles(tallies, ["no"], quartiles, weight="count")
+    middles = exact_quantiles(append(*values), ["no"], quartiles)
     described = append(*moments).join(middles, "no", "left")
     return described.select(
         *_COLUMN, "value_count", "mean_value", "std_dev", "min_value", *quartiles, "max_value"
@@ -117,8 +115,9 @@ def value_counts(rows: DataFrame, column: str, ascending: bool = False) -> DataF
         .groupBy(F.col(column).alias("member_name"))
         .agg(F.count("*").alias("row_count"))
     )
-    position = rank_within([], by_measure("row_count", "member_name", ascending))
-    return counts.select(F.lit(column).alias("column_name"), "*", position.alias("sort_position"))
+    position = (F.col("row_index") + 1).cast("int").alias("sort_position")
+    numbered = with_row_index(counts, by_measure("row_count", "member_name", ascending))
+    return numbered.select(F.lit(column).alias("column_name"), *counts.columns, position)
 
 
 def outlet_value_counts(outlets: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cartway.functions.amounts import total
 from cartway.functions.predicates import is_finite, present
 from cartway.operators.grouping import at_levels, level_columns
+from cartway.operators.invoice_groups import invoice_stats_by
 from cartway.operators.joins import look_up
-from cartway.operators.measures import invoice_stats, quantities_by, sum_sales
+from cartway.operators.measures import invoice_sizes, sum_sales
 from cartway.operators.ranking import percent_of_total
 from cartway.operators.tiers import fit_tiers
 from cartway.reports.scope import SAVED_SCOPE, Scope
@@ -60,7 +61,7 @@ def region_table(lines: DataFrame, outlets: DataFrame, scope: Scope = SAVED_SCOP
     }
     dims = ["row_level", *level_columns(levels)]
     reach = at_levels(scope.outlets(outlets), "row_level", levels, within=["customer_code"])
-    return invoice_stats(quantities_by(scope.lines(lines), lines, reach, dims), dims).select(
+    return invoice_stats_by(scope.lines(lines), invoice_sizes(lines), reach, dims, measures=["invoice_qty"]).select(
         *dims,
         "sales_amount",
         percent_of_total("sales_amount", F.col("row_level") == "total").alias("sales_percent"),

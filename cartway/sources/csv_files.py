@@ -2,18 +2,18 @@
 
 The dialect is RFC 4180 in UTF-8: a header, doubled quotes, no trimming and empty fields for null.
 An output is a folder of part files that tasks write side by side. A large input file is split among
-tasks too, unless some field in it holds a line break; deliver such data as many files.
+tasks too, which changes where its records are parsed but not how.
 """
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StructField, StructType
 
-from cartway.operators.rows import conform
-from cartway.sources.folders import is_half_written, replacing
-from cartway.sources.schemas import INDEX_HEADER, LONG, TEXT, header_of
+from cartway.sources.csv_splits import odd_lines_before, whole_records
+from cartway.sources.folders import committing, is_half_written, publish
+from cartway.sources.schemas import INDEX_HEADER, TEXT, header_of
 
 _DIALECT = {
     "header": True,
@@ -47,9 +47,10 @@ def write_csv(
     }
     named = rows.withColumns(infinities).toDF(*[headers.get(name, name) for name in rows.columns])
     empty_text = '""' if keep_empty_text else ""
-    replacing(named, path).options(
+    writer = committing(named).options(
         **_DIALECT, emptyValue=empty_text, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE
-    ).csv(path)
+    )
+    publish(rows.sparkSession, writer.csv, path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -61,7 +62,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     header_line = _header_line(spark, path)
     headers = next(csv.reader([header_line]))
     places = [_find_header(headers, header_of(field), path) for field in schema]
-    types = {place: _type_in_file(field.dataType) for place, field in zip(places, schema)}
+    types = {place: field.dataType for place, field in zip(places, schema) if not _is_exact_number(field)}
 
     # Spark can check every file's header, but only against a schema of distinct names.
     if header_line.startswith(","):
@@ -74,18 +75,28 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     ]
     # Left to guess the line end, Spark also rewrites the line breaks inside fields.
     line_end = "\r\n" if header_line.endswith("\r") else "\n"
-    scanned = spark.read.options(
+    options = {
         **_DIALECT,
-        multiLine=not _should_split(spark.read.text(path, lineSep=line_end)),
-        lineSep=line_end,
-        mode="FAILFAST",
-        enforceSchema=not checkable,
-        nullValue=_BARE_EMPTY_FIELD,
-        positiveInf=_INFINITY,
-        negativeInf=f"-{_INFINITY}",
-    ).csv(path, StructType(in_file))
-    sources = {field.name: positional[place] for place, field in zip(places, schema)}
-    return conform(scanned.toDF(*positional), schema, sources)
+        "lineSep": line_end,
+        "mode": "FAILFAST",
+        "enforceSchema": not checkable,
+        "nullValue": _BARE_EMPTY_FIELD,
+        "positiveInf": _INFINITY,
+        "negativeInf": f"-{_INFINITY}",
+    }
+    lines = spark.read.text(path, lineSep=line_end)
+    is_worth_splitting = lines.rdd.getNumPartitions() > 2 * len(lines.inputFiles())
+    odd_before = odd_lines_before(lines) if is_worth_splitting else None
+    if odd_before:
+        records = whole_records(lines, odd_before, header_line.removesuffix("\r"), line_end)
+        layout = ", ".join(f"{name} {field.dataType.simpleString()}" for name, field in zip(positional, in_file))
+        parsed = F.from_csv("record", layout, {name: str(value) for name, value in options.items()})
+        scanned = records.select(F.inline(F.array(parsed)))
+    else:
+        scanned = spark.read.options(**options, multiLine=odd_before is None).csv(path, StructType(in_file))
+    return scanned.toDF(*positional).select(
+        [_checked(F.col(positional[place]), field).alias(field.name) for place, field in zip(places, schema)]
+    )
 
 
 def csv_headers(spark: SparkSession, path: str) -> list[str]:
@@ -102,14 +113,6 @@ def _header_line(spark: SparkSession, path: str) -> str:
     return first.value
 
 
-def _should_split(lines: DataFrame) -> bool:
-    """Whether the files are large enough to split, and every line in them is a whole record."""
-    if lines.rdd.getNumPartitions() <= 2 * len(lines.inputFiles()):
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).count() == 0
-
-
 def _find_header(headers: list[str], wanted: str, path: str) -> int:
     folded = [header.lower() for header in headers]
     if wanted.lower() not in folded:
@@ -117,6 +120,17 @@ def _find_header(headers: list[str], wanted: str, path: str) -> int:
     return folded.index(wanted.lower())
 
 
-def _type_in_file(data_type: DataType) -> DataType:
-    """Exporters print the integers of a column that has gaps as ``12.0``."""
-    return DecimalType(19, 0) if data_type == LONG else data_type
+def _is_exact_number(field: StructField) -> bool:
+    """Spark's CSV parser would drop the commas in these, so they are read as text and checked."""
+    return isinstance(field.dataType, (IntegralType, DecimalType))
+
+
+def _checked(cell: Column, field: StructField) -> Column:
+    if not _is_exact_number(field):
+        return cell
+    digits = cell
+    if isinstance(field.dataType, IntegralType):
+        # Exporters print the integers of a column that has gaps as 12.0.
+        digits = F.when(cell.endswith(".0"), F.left(cell, F.length(cell) - 2)).otherwise(cell)
+    refusal = F.raise_error(F.concat(F.lit(f"{field.name} is not a valid {field.dataType.simpleString()}: "), cell))
+    return F.when(cell != "", F.coalesce(digits.try_cast(field.dataType), refusal))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartway.sources.csv_files import read_csv, write_csv
 from cartway.sources.schemas import TABLES
+from cartway.workspace import stage
 
 
 def write_extract(rows: DataFrame, path: str, table: str, keep_empty_text: bool = True) -> None:
@@ -14,3 +15,8 @@ def write_extract(rows: DataFrame, path: str, table: str, keep_empty_text: bool
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Scan the extract of ``invoice_lines``, ``outlets``, ``route_outlets`` or ``visit_plan``."""
     return read_csv(spark, path, TABLES[table])
+
+
+def stage_extract(spark: SparkSession, path: str, table: str, *unused: str) -> DataFrame:
+    """Parse an extract once into Parquet, of which each later scan reads only the columns it needs."""
+    return stage(read_extract(spark, path, table).drop(*unused))

@@ -1,7 +1,14 @@
-"""Output folders on any file system that Spark can reach."""
+"""Output folders on any file system that Spark can reach.
 
+An output is written beside its place and moved there once it is complete, so a failed job leaves
+the last good one. Nothing is deleted: replaced outputs and unfinished drafts stay in the folder
+``_versions`` next to the output, for its owner to expire.
+"""
+
+import uuid
 from collections.abc import Callable, Mapping
 from contextlib import closing
+from datetime import datetime, timezone
 from functools import partial
 
 from py4j.java_gateway import JavaObject
@@ -10,6 +17,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from cartway.workspace import run_together
 
 COMMIT_MARKER = "_SUCCESS"
+VERSIONS_FOLDER = "_versions"
 _PENDING_FOLDER = "_temporary"
 
 
@@ -33,6 +41,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, such as a job's settings. An existing file is an error."""
     file_system, location = _locate(spark, path)
@@ -50,25 +64,46 @@ def is_half_written(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_PENDING_FOLDER}") and not is_committed(spark, path)
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at ``path`` and refuses to replace anything else.
+def publish(spark: SparkSession, write: Callable[..., object], *paths: str) -> None:
+    """Have ``write`` fill one draft folder for each of the ``paths``, and then put them all in place.
 
-    Spark's overwrite mode clears the whole target, so a mistyped path must not get that far.
+    All earlier outputs are set aside before the first new one appears, so old and new never mix.
+    A path that holds anything but an earlier output is refused.
     """
-    spark = rows.sparkSession
-    is_output = is_committed(spark, path) or is_half_written(spark, path)
-    if not is_output and not all(name.startswith("part-") for name in list_names(spark, path)):
-        raise FileExistsError(f"{path} holds files that no earlier run wrote; not replacing them")
-    return (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+    for path in paths:
+        is_output = is_committed(spark, path) or is_half_written(spark, path)
+        if not is_output and not all(name.startswith("part-") for name in list_names(spark, path)):
+            raise FileExistsError(f"{path} holds files that no earlier run wrote; not replacing them")
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    versions = {path: _version_path(spark, path, run) for path in paths}
+    write(*[f"{version}-draft" for version in versions.values()])
+    for path, version in versions.items():
+        if exists(spark, path):
+            _move(spark, path, f"{version}-replaced")
+    for path, version in versions.items():
+        _move(spark, f"{version}-draft", path)
+
+
+def _version_path(spark: SparkSession, path: str, run: str) -> str:
+    file_system, location = _locate(spark, path)
+    whole = file_system.makeQualified(location)
+    return f"{whole.getParent().toString()}/{VERSIONS_FOLDER}/{whole.getName()}-{run}"
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def committing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder as complete, whatever the session's settings."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def publish_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    replacing(rows, path).partitionBy(*partition_by).parquet(path)
+    publish(rows.sparkSession, committing(rows).partitionBy(*partition_by).parquet, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

@@ -59,13 +59,34 @@ def test_a_stopped_night_is_simply_run_again(spark, night, monkeypatch):
 
     rules = read_records(night.output("rules"))
     assert [rule[""] for rule in rules] == [str(index) for index in range(8)]
-    first = {name: rules[0][name] for name in ("antecedents0", "con_name0", "con_name1", "conviction")}
-    assert first == {"antecedents0": "1", "con_name0": 'Tea, "iced"', "con_name1": "", "conviction": "inf"}
+    first = {name: rules[0][name] for name in ("antecedents0", "con_thai0", "con_thai1", "conviction")}
+    assert first == {"antecedents0": "1", "con_thai0": 'Tea, "iced"', "con_thai1": "", "conviction": "inf"}
+    assert {"antecedent support", "antecedent_0", "ant_thai", "con_grouplevel1", "ant_pdt_ttl_net_amt1"} <= set(rules[0])
     assert next(iter(read_records(night.output("recommendations"))[0])) == "ProductInput"
     routes = read_records(night.output("routes"))
     assert [visit[""] for visit in routes] == [str(index) for index in range(80)]
     assert all((visit["product_reco"] == "0") == (int(visit["offer_rank"]) > 5) for visit in routes)
 
+    published = {name: read_records(night.output(name)) for name in ("rules", "recommendations", "routes")}
+    monkeypatch.setattr(results, "write_routes", fail)
+    with pytest.raises(OSError, match="made-up failure"):
+        nightly.run_nightly(spark, night, Thresholds(min_lift=100))
+    assert {name: read_records(night.output(name)) for name in published} == published
+
+
+def test_single_files_and_sheets_from_the_command_line(spark, night, odd_dir, tmp_path):
+    cli.main(["basket-rules", night.invoice_lines, f"{tmp_path}/rules", "--min-support=0.25"])
+    cli.main(["recommend", night.invoice_lines, f"{tmp_path}/lists"])
+    assert [len(read_records(f"{tmp_path}/{name}")) for name in ("rules", "lists")] == [8, 30]
+
+    saved = ["--save", f"{tmp_path}/sheet"]
+    cli.main(["sheet", "category_share", odd_dir, "--categories", "Tea", *saved])
+    assert spark.read.parquet(saved[1]).select("category", "sales_percent").collect() == [("Tea", 100)]
+    cli.main(["sheet", "category_share", odd_dir, "--local-province-range", "ฮ", "ฮ", *saved])
+    assert spark.read.parquet(saved[1]).isEmpty()
+    cli.main(["recommendation-sheet", f"{tmp_path}/lists", odd_dir, "--input-product=1", *saved])
+    assert spark.read.parquet(saved[1]).where("input_code <> 1").isEmpty()
+
 
 def test_a_later_night_replaces_the_files(spark, night):
     arguments = ["nightly", night.invoice_lines, night.route_outlets, night.output_dir]
@@ -135,7 +156,7 @@ def test_the_score_of_every_tier_count_is_published(spark, small_dir, tmp_path):
 def test_a_refresh_replaces_the_dashboards_under_new_filters(spark, odd_dir, tmp_path):
     for category in ("Coffee", "Tea"):
         cli.main(["refresh", odd_dir, str(tmp_path), "--categories", category])
-    assert len(list(tmp_path.iterdir())) == 5
+    assert len(list(tmp_path.glob("[!_]*"))) == 5
     for table in ("sales_overview", "region_sales", "dc_performance"):
         categories = spark.read.parquet(f"{tmp_path}/{table}").select("category").dropna()
         assert set(categories.collect()) == {("Tea",)}
@@ -147,7 +168,7 @@ def test_exported_extracts_feed_the_other_commands(spark, odd_dir, tmp_path):
     assert list(read_records(lines)[0])[:2] == ["", "InvoiceNumber"]
 
     cli.main(["explore", lines, outlets, f"{tmp_path}/reports"])
-    reports = list(Path(tmp_path, "reports").iterdir())
+    reports = list(Path(tmp_path, "reports").glob("[!_]*"))
     assert len(reports) == 8 and not any(spark.read.parquet(str(path)).isEmpty() for path in reports)
 
     settings = {"min_lift": 0, "min_confidence": 0.9, "transaction_file_name": lines}

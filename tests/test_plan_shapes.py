@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartway.operators.joins import broadcast_if_small
-from cartway.operators.measures import relate_to_outlets, with_invoice_totals
+from cartway.operators.measures import invoice_sizes, relate_to_outlets, with_invoice_totals
 from cartway.plans import sheets
 from cartway.reports.scope import Scope
 from cartway.sources.tables import read_tables
@@ -33,7 +33,7 @@ def test_filters_and_columns_reach_the_scans(spark, small_dir, settings):
     [
         ("customer_code", lambda lines, outlets: Scope().sales(lines, outlets)),
         ("customer_code", lambda lines, outlets: relate_to_outlets(lines, outlets, ["dc_code"], True)),
-        ("invoice_number", lambda lines, _: with_invoice_totals(lines, lines)),
+        ("invoice_number", lambda lines, _: with_invoice_totals(lines, invoice_sizes(lines))),
     ],
     ids=["scope", "customer attributes", "invoice totals"],
 )

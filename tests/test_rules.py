@@ -6,11 +6,11 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartway.operators.baskets import invoice_baskets, large_baskets
-from cartway.operators.itemsets import approx_frequent_itemsets, frequent_itemsets
+from cartway.operators.itemsets import frequent_itemsets
 from cartway.operators.rules import METRICS, Thresholds, mine_rules, side_texts, strongest_first
 from cartway.plans import baskets as queries
 from cartway.sources.tables import read_table
@@ -63,12 +63,12 @@ def test_a_set_right_on_the_threshold_is_in(spark):
     assert counts(frequent_itemsets(baskets, 0.07, tile_size=30)) == {(1,): 7}
 
 
-@pytest.mark.parametrize("tile_size", [4, 50, 1000])
-def test_each_group_gets_exactly_its_frequent_sets(spark, tile_size):
+@pytest.mark.parametrize("tile_size, broadcast", [(4, 10_000), (50, 10_000), (50, 3), (1000, 10_000)])
+def test_each_group_gets_exactly_its_frequent_sets(spark, tile_size, broadcast):
     rng = random.Random(5)
     item_lists = [set(rng.choices(range(9), range(9, 0, -1), k=rng.randrange(8))) for _ in range(300)]
     baskets = baskets_of(spark, item_lists, ["north", None])
-    found = checkpoint(frequent_itemsets(baskets, 0.06, ["region"], tile_size=tile_size))
+    found = checkpoint(frequent_itemsets(baskets, 0.06, ["region"], tile_size=tile_size, broadcast_candidates=broadcast))
     share = Fraction(6, 100)
     assert counts(found.where("region = 'north'")) == brute_force(item_lists[::2], share)
     assert counts(found.where("region IS NULL")) == brute_force(item_lists[1::2], share)
@@ -77,10 +77,15 @@ def test_each_group_gets_exactly_its_frequent_sets(spark, tile_size):
 def test_a_long_itemset_is_mined_whole_or_fails(spark):
     baskets = baskets_of(spark, [range(9)] * 3)
     assert frequent_itemsets(baskets, 0.5, max_length=9).count() == 2**9 - 1
-    with pytest.raises(PythonException, match="exceeds 8 items"):
+    with pytest.raises(PySparkException, match="exceeds 8 items"):
         frequent_itemsets(baskets, 0.5, max_length=8).count()
 
 
+def test_a_set_that_is_long_in_only_one_tile_fails_nothing(spark):
+    baskets = baskets_of(spark, [range(9)] + [[1]] * 11)
+    assert counts(frequent_itemsets(baskets, 0.2, max_length=2, tile_size=2)) == {(1,): 12}
+
+
 def test_support_must_be_positive():
     with pytest.raises(ValueError, match="min_support"):
         Thresholds(min_support=0)
@@ -114,7 +119,7 @@ def assert_close_to_exact(estimates, baskets):
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_one_pass_estimates(request, spark, tables):
+def test_exploration_supports(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     estimates = {
         tuple(map(int, row.item_codes.split(", "))): row.support_estimate
@@ -124,9 +129,9 @@ def test_one_pass_estimates(request, spark, tables):
     assert_close_to_exact(estimates, checkpoint(invoice_baskets(lines)))
 
 
-def test_one_pass_estimates_across_tiles(spark):
+def test_exploration_supports_across_tiles(spark):
     rng = random.Random(8)
     item_lists = [set(rng.choices(range(40), range(40, 0, -1), k=5)) for _ in range(41_000)]
     baskets = baskets_of(spark, item_lists)
-    found = counts(approx_frequent_itemsets(baskets, 0.01))
+    found = counts(frequent_itemsets(baskets, 0.01))
     assert_close_to_exact({items: count / 41_000 for items, count in found.items()}, baskets)

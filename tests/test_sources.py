@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartway.sources import csv_records
-from cartway.sources.csv_files import write_csv
+from cartway.sources.csv_files import read_csv, write_csv
 from cartway.sources.extracts import read_extract, write_extract
+from cartway.sources.folders import size_of
+from cartway.sources.schemas import DECIMAL, LONG, column
 from cartway.sources.stored import StoredTable
 from tests.comparing import assert_same_table
 from tests.made_up import AWKWARD_TEXTS, INF, NAN, frame, records_of
@@ -67,7 +69,31 @@ def test_a_large_file_is_split_only_between_records(spark, tmp_path, settings, l
         csv.writer(file, lineterminator=line_end).writerows([header, *rows])
     read = read_extract(spark, str(tmp_path / "outlets.csv"), "route_outlets")
     assert sorted(read.collect()) == rows
-    assert (read.rdd.getNumPartitions() == 1) == has_breaks
+    assert read.select(F.spark_partition_id()).distinct().count() > 2
+
+
+@pytest.mark.parametrize("text", ['5" disk', "a\n" * 5000])
+def test_a_stray_quote_or_a_field_longer_than_a_split_survives(spark, tmp_path, settings, text):
+    settings({"spark.sql.files.maxPartitionBytes": "2k"})
+    rows = [(number, text if number == 200 else "C", "S", None, 1.5) for number in range(600)]
+    cell = f'"{text}"' if "\n" in text else text
+    records = [f"{number},{cell if number == 200 else 'C'},S,,1.5\n" for number in range(600)]
+    (tmp_path / "outlets.csv").write_text(",CustomerCode,SalesmanCode,Latitude,Longitude\n" + "".join(records))
+    assert sorted(read_extract(spark, str(tmp_path / "outlets.csv"), "route_outlets").collect()) == rows
+
+
+@pytest.mark.parametrize("record", ["12.7,1", '12,"1,5"', '"1,200",1', "9" * 20 + ",1", "12," + "9" * 15])
+def test_a_loose_number_fails_the_read(spark, tmp_path, record):
+    (tmp_path / "lines.csv").write_text(f"product,qty\n12.0,1.5\n{record}\n")
+    with pytest.raises(SPARK_FAILURES, match="is not a valid"):
+        read_csv(spark, str(tmp_path), StructType([column("product", LONG), column("qty", DECIMAL)])).collect()
+
+
+def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path):
+    write_csv(spark.range(3), f"{tmp_path}/out")
+    with pytest.raises(SPARK_FAILURES):
+        write_csv(spark.range(9).select(F.raise_error(F.lit("lost")).cast("long").alias("id")), f"{tmp_path}/out")
+    assert read_csv(spark, f"{tmp_path}/out", StructType([column("id", LONG)])).count() == 3
 
 
 def test_a_missing_column_or_a_bad_value_fails_the_read(spark, tmp_path):
@@ -186,6 +212,26 @@ def test_a_stored_table_changes_whole_or_not_at_all(spark, tmp_path):
     assert all("000000000002-full" in path for path in table.read().inputFiles())
 
 
+def test_a_late_key_reads_and_rewrites_little_of_a_stored_table(spark, tmp_path):
+    def invoices(numbers, version):
+        return numbers.select(F.format_string("V%07d", "id").alias("key"), F.lit(version).alias("x"))
+
+    table = StoredTable(spark, str(tmp_path), ["key"], max_updates=3)
+    table.replace(invoices(spark.range(400_000), 0), 0)
+    for version in (1, 2, 3):
+        batch = invoices(spark.range(7, 8).union(spark.range(400_000, 400_100)).coalesce(1), version)
+        table.update(batch, version)
+    full, merged = (f"{tmp_path}/00000000000{name}" for name in ("0-full", "3-since-1"))
+    assert size_of(spark, merged) < size_of(spark, full) / 50
+    assert dict(table.read().groupBy("x").count().collect()) == {0: 399_999, 3: 101}
+    assert table.read(before=1, keys_of=batch).collect() == [("V0000007", 0)]
+
+    scanned = spark.read.parquet(full).where(table._key_filter(batch))
+    scanned.collect()
+    scan = scanned._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_a_stored_table_compacts_itself_and_can_still_be_replayed(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["id"], max_updates=2)
     for version in (0, 1, 2, 2):
