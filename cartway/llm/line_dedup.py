@@ -104,7 +104,7 @@ def _later_matches(texts: DataFrame, threshold: float, slots: int) -> DataFrame:
 
 
 def _is_blank(text: Column) -> Column:
-    return ~text.rlike(r"[^ \t\r\n]")
+    return F.ltrim(text, F.lit(" \t\r\n")) == ""
 
 
 def _mark(line: Column) -> Column:

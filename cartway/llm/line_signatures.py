@@ -13,6 +13,8 @@ join key is such a pair. With m near d / 2 that takes about 2 d keys, nearly all
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartway.llm.documents import stage
+
 KEY_BITS = 52
 _ROUNDING = 1e-9
 # From this many classes on, the prefix holds one more token, and a match shares two keys.
@@ -65,18 +67,18 @@ def reaches(value: Column, threshold: float) -> Column:
 
 
 def token_commonness(lines: DataFrame, slots: int) -> Column:
-    """A constant array with the logarithm of the count of all tokens that hash to each slot.
+    """A subquery for one array: the logarithm of the count of all tokens that hash to each slot.
 
     Its size is fixed, so tasks rank tokens without a join. Tokens that share a slot look commoner
     than they are, which can cost time but never a match: any one order will do for the filters.
     """
     each_token = lines.select(F.explode(tokens(F.col("line"))).alias("token"))
     counts = each_token.groupBy(_slot(F.xxhash64("token"), slots).alias("slot")).count()
-    level = F.ceil(2 * F.log2(F.col("count") + 1))
-    levels = ["0"] * slots
-    for entry in counts.agg(F.collect_list(F.col("slot").cast("long") * 128 + level)).first()[0]:
-        levels[entry // 128] = str(entry % 128)
-    return F.split(F.lit(",".join(levels)), ",").cast("array<long>")
+    level = F.ceil(2 * F.log2(F.zeroifnull("count") + 1))
+    every_slot = lines.sparkSession.range(slots).toDF("slot").join(counts, "slot", "left")
+    in_order = F.sort_array(F.collect_list(F.col("slot") * 128 + level))
+    levels = F.transform(in_order, lambda entry: (entry % 128).cast("byte"))
+    return stage(every_slot.agg(levels.alias("levels"))).scalar()
 
 
 def _slot(token_hash: Column, slots: int) -> Column:
@@ -116,11 +118,13 @@ def _in_rarity_order(lines: DataFrame, commonness: Column, slots: int) -> DataFr
     """Each line's distinct tokens as sorted integers: commonness in the top byte, a hash below."""
 
     def rank(token_hash: Column) -> Column:
-        level = F.coalesce(F.get(commonness, _slot(token_hash, slots)), F.lit(0).cast("long"))
+        level = F.coalesce(F.get("commonness", _slot(token_hash, slots)).cast("long"), F.lit(0).cast("long"))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token_hash, 8))
 
     ranks = F.transform(_token_hashes(F.col("line")), rank)
-    return lines.select("doc_id", "line_no", F.sort_array(F.array_distinct(ranks)).alias("ordered"))
+    # A subquery cannot be written inside a loop. As a column that is used once, Spark inlines it there.
+    ordered = F.sort_array(F.array_distinct(ranks)).alias("ordered")
+    return lines.withColumn("commonness", commonness).select("doc_id", "line_no", ordered)
 
 
 def _prefixes(ordered: DataFrame, threshold: float) -> DataFrame:

@@ -142,12 +142,12 @@ def train(examples: DataFrame, features: Features, ftrl: Ftrl, prior: float = 0.
     offset = log((total + prior) / (count - total + 1 - prior))
     shard_count = ceil(count / _EXAMPLES_PER_SHARD)
     bias_column = 2**features.bits
-    state = np.zeros((2, bias_column + 1))
+    state = np.zeros((2, bias_column + 1), np.float32)
     for _ in range(ftrl.epochs if count else 0):
         for columns, changes in _epoch(examples, shard_count, state, features, ftrl, offset):
             state[:, columns] += changes / shard_count
     columns = np.flatnonzero(np.abs(state[0, :bias_column]) > ftrl.l1)
-    intercept = offset + _BIAS * ftrl.weights(*state[:, bias_column])
+    intercept = offset + _BIAS * float(ftrl.weights(*state[:, bias_column]))
     return LinearModel(features, columns, ftrl.weights(*state[:, columns]), intercept)
 
 
@@ -156,7 +156,7 @@ def _epoch(
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """The columns that each shard touched, and how it changed their state."""
     used = np.flatnonzero(state[1]).astype(np.int32)
-    shared = examples.sparkSession.sparkContext.broadcast((used, state[:, used].astype(np.float32)))
+    shared = examples.sparkSession.sparkContext.broadcast((used, state[:, used]))
 
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("order")
