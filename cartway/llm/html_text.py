@@ -61,7 +61,7 @@ def _decoded(text: str) -> str:
     try:
         return unescape(text)
     except ValueError:
-        # A numeric reference with thousands of digits is no character; it stays as written.
+        # A numeric entity with thousands of digits is no character; it stays as written.
         return text
 
 

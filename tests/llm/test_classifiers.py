@@ -55,7 +55,8 @@ def test_held_out_accuracy(spark, medium_dir, query, column, fold, folds, thresh
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.94
+    held_out = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in held_out]) > 0.94
 
 
 def test_quality_of_odd_rows_does_not_depend_on_partitioning(spark):

@@ -29,7 +29,8 @@ def known_spans(text):
 
 def test_known_shapes_match_brute_force_on_odd_texts(spark):
     rng = random.Random(0)
-    parts = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀é", "AKIA", "ABCD1234", "0a1b2c3d4e5f"]
+    parts = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀é"]
+    parts += ["AKIA", "ABCD1234", "0a1b2c3d4e5f"]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(400)]
     texts += [None, "", "token: token: abcdefg", "a" * 200_000, "é token=abcdef " * 5000, prose(rng, 100_000)]
     rows = scan_secrets(documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])])).collect()
