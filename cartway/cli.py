@@ -32,7 +32,7 @@ from cartway.session import build_session
 from cartway.sources.extracts import read_extract
 from cartway.sources.folders import publish_table
 from cartway.sources.results import read_recommendations
-from cartway.sources.tables import read_table, read_tables, stream_table
+from cartway.sources.tables import read_tables, stream_table
 from cartway.streaming import baskets, exports, recommendations, rules, sales
 
 Arguments = argparse.Namespace

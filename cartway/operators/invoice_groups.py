@@ -108,7 +108,8 @@ def _medians(
     merged = F.sum("invoices").alias("invoices"), F.min("value").alias("value")
 
     def binned(sized: DataFrame, keys: Sequence[str]) -> DataFrame:
-        values = sized.where("invoices > 0").unpivot([*keys, *line_dims, "invoices"], list(measures), "measure", "value")
+        counted = sized.where("invoices > 0")
+        values = counted.unpivot([*keys, *line_dims, "invoices"], list(measures), "measure", "value")
         its_bin = magnitude_bin(F.col("value").cast("double"), _BINS_PER_DOUBLING)
         return values.where(present("value")).withColumn("bin", its_bin)
 

@@ -61,7 +61,8 @@ def test_a_stopped_night_is_simply_run_again(spark, night, monkeypatch):
     assert [rule[""] for rule in rules] == [str(index) for index in range(8)]
     first = {name: rules[0][name] for name in ("antecedents0", "con_thai0", "con_thai1", "conviction")}
     assert first == {"antecedents0": "1", "con_thai0": 'Tea, "iced"', "con_thai1": "", "conviction": "inf"}
-    assert {"antecedent support", "antecedent_0", "ant_thai", "con_grouplevel1", "ant_pdt_ttl_net_amt1"} <= set(rules[0])
+    bound = {"antecedent support", "antecedent_0", "ant_thai", "con_grouplevel1", "ant_pdt_ttl_net_amt1"}
+    assert bound <= set(rules[0])
     assert next(iter(read_records(night.output("recommendations"))[0])) == "ProductInput"
     routes = read_records(night.output("routes"))
     assert [visit[""] for visit in routes] == [str(index) for index in range(80)]

@@ -68,7 +68,8 @@ def test_each_group_gets_exactly_its_frequent_sets(spark, tile_size, broadcast):
     rng = random.Random(5)
     item_lists = [set(rng.choices(range(9), range(9, 0, -1), k=rng.randrange(8))) for _ in range(300)]
     baskets = baskets_of(spark, item_lists, ["north", None])
-    found = checkpoint(frequent_itemsets(baskets, 0.06, ["region"], tile_size=tile_size, broadcast_candidates=broadcast))
+    sizes = {"tile_size": tile_size, "broadcast_candidates": broadcast}
+    found = checkpoint(frequent_itemsets(baskets, 0.06, ["region"], **sizes))
     share = Fraction(6, 100)
     assert counts(found.where("region = 'north'")) == brute_force(item_lists[::2], share)
     assert counts(found.where("region IS NULL")) == brute_force(item_lists[1::2], share)

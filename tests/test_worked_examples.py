@@ -52,14 +52,18 @@ EXPECTED = {
         ("province", "North", None, None, 190, 100, 4),
         ("total", None, None, None, 190, 100, 4),
     ],
-    "monthly_sales": [(month, sales, 90 / 28, 50 - 90 / 28 * FEB_DAY, sales) for month, sales in [(FEB, 50), (MAR, 140)]],
+    "monthly_sales": [
+        (month, sales, 90 / 28, 50 - 90 / 28 * FEB_DAY, sales) for month, sales in [(FEB, 50), (MAR, 140)]
+    ],
     "salesman_sales_trends": [
         ("S1", 2, 90, -10 / 28, 50 + 10 / 28 * FEB_DAY),
         ("S2", 2, 190, 90 / 28, 50 - 90 / 28 * FEB_DAY),
     ],
     "dc_performance_dashboard": [
-        (*figures, True, True)
-        for figures in [("Tea", "BKK", 60, 7), ("Coffee", "BKK", 30, 3), ("Tea", "CNX", 60, 7), ("Coffee", "CNX", 130, 8)]
+        ("Tea", "BKK", 60, 7, True, True),
+        ("Coffee", "BKK", 30, 3, True, True),
+        ("Tea", "CNX", 60, 7, True, True),
+        ("Coffee", "CNX", 130, 8, True, True),
     ],
     "sales_overview_dashboard": [
         ("two marks", *figure)
@@ -130,21 +134,22 @@ def worked_dir(tmp_path_factory):
         return [dict(zip(names.split(), row)) for row in values]
 
     days = {JAN: ["C1", "C2"], FEB: ["C2", "C1"], MAR: ["C1", "C2", "C3"]}
+    places = [("C1", 0.0, 0.0), ("C2", 3.0, 0.0), ("C3", 0.0, 4.0)]
+    visits = [("S1", day, shop) for day in days for shop in days[day]]
+    marks = [("two marks", "Tea", 2022, 2), ("two marks", "Coffee", 2022, 3)]
     tables = {
         "invoice_lines": rows(
             "invoice_number invoice_date customer_code product_code category base_qty net_amount",
             [(*line[:5], *map(Decimal, line[5:])) for line in LINES],
         ),
         "outlets": rows("customer_code dc_code salesman_code region_name province province_local district", OUTLETS),
-        "route_outlets": rows("customer_code latitude longitude", [("C1", 0.0, 0.0), ("C2", 3.0, 0.0), ("C3", 0.0, 4.0)]),
-        "visit_plan": rows("salesman_code plan_date customer_code", [("S1", day, shop) for day in days for shop in days[day]]),
+        "route_outlets": rows("customer_code latitude longitude", places),
+        "visit_plan": rows("salesman_code plan_date customer_code", visits),
         "member_lists": rows(
             "entry_no list_name member_name",
             [(0, "dc_order", "CNX"), (1, "category_filter", "Tea"), (2, "province_filter", "North")],
         ),
-        "mark_selections": rows(
-            "selection_name category sale_year sale_month", [("two marks", "Tea", 2022, 2), ("two marks", "Coffee", 2022, 3)]
-        ),
+        "mark_selections": rows("selection_name category sale_year sale_month", marks),
     }
     return write_tables(tmp_path_factory.mktemp("worked"), tables)
 
@@ -162,7 +167,16 @@ def test_named_query(spark, worked_dir, name):
     assert_rows(named_queries()[name](spark, worked_dir), EXPECTED[name])
 
 
-@pytest.mark.parametrize("name", ["region_table", "dc_rank_by_district", "customer_type_invoice_stats", "top_dcs_by_qty"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "region_table",
+        "dc_rank_by_district",
+        "customer_type_invoice_stats",
+        "top_dcs_by_qty",
+        "dc_performance_dashboard",
+    ],
+)
 def test_the_plan_for_widely_listed_customers_gives_the_same_figures(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(invoice_groups, "MAX_REPEATS", 0)
     assert_same_table(named_queries()[name](spark, odd_dir), run_sql(odd_dir, statements()[name]))
@@ -174,7 +188,8 @@ def test_rule_reports(spark, eight_invoices):
     monthly = rules.monthly_rule_metrics(eight_invoices, quarter).where("antecedents = '1' AND consequents = '2'")
     assert_rows(monthly, [("1", "2", MAR, 8, 3, 3 / 8, 1, 8 / 3)])
     owned = spark.createDataFrame([("C", [1])], "customer_code string, items array<long>")
-    assert_rows(rules.cross_sell(mine_rules(baskets, quarter), owned), [("C", 2, 2, 1, 8 / 3), ("C", 3, 1, 2 / 3, 8 / 3)])
+    suggested = rules.cross_sell(mine_rules(baskets, quarter), owned)
+    assert_rows(suggested, [("C", 2, 2, 1, 8 / 3), ("C", 3, 1, 2 / 3, 8 / 3)])
 
 
 def test_recommendation_reports(spark, worked_dir):
