@@ -3,7 +3,8 @@
 1. Lines that are identical to an earlier one are found by their hash and take no further part.
 2. The others emit the prefix keys of :mod:`cartway.llm.line_signatures`; unshared keys are dropped.
 3. Lines that share a key with only a few others are verified against those. Lines in a crowded
-   key are verified against its earliest line, which settles a family of variants in linear time.
+   key are verified against its earliest line of each size class, which settles a family of
+   variants in linear time.
 4. Crowded lines still in doubt are verified against every earlier line that passes the filters,
    which parity bits now make nearly exact.
 """
@@ -24,6 +25,7 @@ from cartway.llm.line_signatures import (
     prefix_keys,
     reaches,
     similarity,
+    size_class,
     token_commonness,
     token_set,
 )
@@ -97,7 +99,8 @@ def _later_matches(texts: DataFrame, threshold: float, slots: int) -> DataFrame:
         .select(*_PAIR)
     )
     sets = _token_sets(texts, pairs.select(*_PLACE).union(pairs.select(*_EARLIER)).union(crowded.select(*_PLACE)))
-    earliest = crowded.groupBy("key").agg(F.min(F.struct(*_PLACE, "facts")).alias("line")).select("key", "line.*")
+    by_size = crowded.groupBy("key", size_class(F.col("facts")))
+    earliest = by_size.agg(F.min(F.struct(*_PLACE, "facts")).alias("line")).select("key", "line.*")
     judged = stage(_verified(pairs.union(_meetings(crowded, earliest, threshold).select(*_PAIR)), sets, threshold))
     rest = _verified(_remaining_pairs(crowded, sets, judged, threshold), sets, threshold)
     return stage(repeats.union(judged.union(rest).distinct()))

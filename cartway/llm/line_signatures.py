@@ -161,6 +161,11 @@ def line_number(facts: Column) -> Column:
     return F.shiftright(facts, 32).cast("int")
 
 
+def size_class(facts: Column) -> Column:
+    """A number that lines share only if their sizes are within about a tenth of each other."""
+    return F.floor(8 * F.log2(_size(facts)))
+
+
 def keys_needed(key: Column) -> Column:
     """How many keys like this one two matching lines share at least."""
     return 1 + key.bitwiseAND(1)
