@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartway.jobs import dashboards, loads, merges
 from cartway.jobs.exploration import explore_extracts
-from cartway.jobs.extracts import copy_to_csv, export_extracts
+from cartway.jobs.extracts import EXTRACTS, copy_to_csv, export_extracts
 from cartway.jobs.nightly import (
     NightlyPaths,
     cluster_territories,
@@ -18,7 +18,9 @@ from cartway.jobs.nightly import (
     run_nightly,
     stage_lines,
 )
-from cartway.jobs.rule_files import publish_basket_rules, run_large_basket_job
+from cartway.jobs.refresh import Delivery, refresh_night
+from cartway.jobs.rule_files import publish_basket_rules, publish_workbook_rules, run_large_basket_job
+from cartway.jobs.sheets import FILTERS, SHEETS, run_sheet
 from cartway.operators.baskets import invoice_baskets
 from cartway.operators.catalog import product_catalog
 from cartway.operators.clustering import DEFAULT_CLUSTERS, ClusterSettings
@@ -26,12 +28,12 @@ from cartway.operators.product_graph import product_graph
 from cartway.operators.rules import DEFAULT_THRESHOLDS, Thresholds
 from cartway.operators.visit_routes import order_visits
 from cartway.plans.registry import named_queries
-from cartway.reports import centres, products, regions
-from cartway.reports.scope import SAVED_SCOPE, Scope
+from cartway.reports import routes as route_reports
+from cartway.reports.scope import SAVED_SCOPE
 from cartway.session import build_session
 from cartway.sources.extracts import read_extract
 from cartway.sources.folders import publish_table
-from cartway.sources.results import read_recommendations
+from cartway.sources.results import read_recommendations, read_routes
 from cartway.sources.tables import read_tables, stream_table
 from cartway.streaming import baskets, exports, recommendations, rules, sales
 
@@ -58,30 +60,15 @@ _STREAMS = {
     "basket-rules": (rules.track_basket_rules, ["invoice_lines"], []),
     "recommendations": (recommendations.track_recommendations, ["invoice_lines"], []),
 }
-# Each sheet with the filters that it opens with.
-_SHEETS = {
-    "sales_scorecards": (products.sales_scorecards, SAVED_SCOPE),
-    "monthly_sales": (products.monthly_sales, SAVED_SCOPE),
-    "category_share": (products.category_share, SAVED_SCOPE),
-    "monthly_category_sales": (products.monthly_category_sales, SAVED_SCOPE),
-    "category_period_crosstab": (products.category_period_crosstab, SAVED_SCOPE),
-    "product_table": (products.product_table, SAVED_SCOPE),
-    "province_map": (regions.province_map, SAVED_SCOPE),
-    "region_table": (regions.region_table, SAVED_SCOPE),
-    "salesman_sales": (centres.salesman_sales, SAVED_SCOPE),
-    "dc_rank_by_district": (centres.dc_rank_by_district, centres.DISTRICT_SCOPE),
-    "top_dcs_by_sales": (centres.top_dcs_by_sales, SAVED_SCOPE),
-    "top_dcs_by_qty": (centres.top_dcs_by_qty, SAVED_SCOPE),
-}
 
 
 def _thresholds(args: Arguments) -> Thresholds:
     return Thresholds(args.min_support, args.min_confidence, args.min_lift, args.max_itemset_length)
 
 
-def _scope(args: Arguments, saved: Scope) -> Scope:
-    filters = ("days", "dc_range", "local_province_range", "categories", "provinces")
-    return replace(saved, **{name: tuple(getattr(args, name)) for name in filters if getattr(args, name)})
+def _filters(args: Arguments) -> dict[str, object]:
+    given = {name: getattr(args, name, None) for name in (*FILTERS, "input_code")}
+    return {name: value for name, value in given.items() if value is not None}
 
 
 def _saved(result: DataFrame, args: Arguments) -> DataFrame:
@@ -98,6 +85,21 @@ def nightly(spark: SparkSession, args: Arguments) -> DataFrame:
     )
 
 
+def next_night(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the delivered exports, publish the night anew and report what changed."""
+    stored = read_tables(spark, args.data_dir, "invoice_lines", "route_outlets")
+    delivery = Delivery(*read_tables(spark, args.data_dir, "invoice_csv", "outlet_csv"))
+    clusters = ClusterSettings(args.cluster_size, args.seed)
+    return refresh_night(*stored, delivery, args.output_dir, _thresholds(args), clusters)
+
+
+def workbook_file(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish the rules, or only the recommendations, as the report workbooks read them."""
+    if args.recommendations_only:
+        return _recommend(spark, args.lines_csv, args.output_csv)
+    return publish_workbook_rules(spark, args.lines_csv, args.output_csv, _thresholds(args))
+
+
 def basket_rules(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the basket rules alone."""
     lines = stage_lines(spark, args.lines_csv)
@@ -106,8 +108,12 @@ def basket_rules(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def recommend(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the recommendations alone."""
-    lines = stage_lines(spark, args.lines_csv)
-    return publish_recommendations(product_graph(lines), product_catalog(lines), args.recommendations_csv)
+    return _recommend(spark, args.lines_csv, args.recommendations_csv)
+
+
+def _recommend(spark: SparkSession, lines_csv: str, path: str) -> DataFrame:
+    lines = stage_lines(spark, lines_csv)
+    return publish_recommendations(product_graph(lines), product_catalog(lines), path)
 
 
 def routes(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -119,6 +125,11 @@ def routes(spark: SparkSession, args: Arguments) -> DataFrame:
     return publish_routes(visits, catalog, args.recommendations_csv, args.routes_csv)
 
 
+def route_sheet(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List each stop of a saved routes file with the next stop, the distance and the offers."""
+    return _saved(route_reports.route_sheet(read_routes(spark, args.routes_csv)), args)
+
+
 def large_baskets(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the rules of large baskets, as a JSON settings file says."""
     return run_large_basket_job(spark, args.settings_json)
@@ -132,31 +143,27 @@ def explore(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the CSV extracts of the Parquet tables."""
-    names = ("invoice_lines", "outlets", "visit_plan", "route_outlets")
-    tables = dict(zip(names, read_tables(spark, args.data_dir, *names)))
-    if not args.lossless:
-        export_extracts(*map(tables.pop, names[:3]), args.output_dir)
-    copy_to_csv(tables, args.output_dir)
+    tables = read_tables(spark, args.data_dir, *EXTRACTS)
+    if args.lossless:
+        copy_to_csv(dict(zip(EXTRACTS, tables)), args.output_dir)
+    else:
+        export_extracts(*tables, args.output_dir)
 
 
 def sheet(spark: SparkSession, args: Arguments) -> DataFrame:
     """Work out one sales sheet under the given filters."""
-    report, saved = _SHEETS[args.name]
-    tables = read_tables(spark, args.data_dir, "invoice_lines", "outlets")
-    return _saved(report(*tables, scope=_scope(args, saved)), args)
+    return run_sheet(spark, args.data_dir, args.name, args.save, **_filters(args))
 
 
 def recommendation_sheet(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the saved recommendations of one product or of all, under the given filters."""
     saved = read_recommendations(spark, args.recommendations_csv)
-    tables = read_tables(spark, args.data_dir, "invoice_lines", "outlets")
-    scope = _scope(args, products.RECOMMENDATION_SCOPE)
-    return _saved(products.recommendation_table(saved, *tables, scope, args.input_product), args)
+    return run_sheet(spark, args.data_dir, "recommendation_table", args.save, recommendations=saved, **_filters(args))
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Refresh the tables behind the three dashboards."""
-    scope = _scope(args, SAVED_SCOPE)
+    scope = replace(SAVED_SCOPE, **_filters(args))
     lines, outlets, marks = read_tables(
         spark, args.data_dir, "invoice_lines", "outlets", "mark_selections"
     )
@@ -209,20 +216,25 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         return command
 
-    command = add(nightly, "lines_csv", "route_outlets_csv", "output_dir")
-    for mining in (command, add(basket_rules, "lines_csv", "rules_csv")):
+    nights = add(nightly, "lines_csv", "route_outlets_csv", "output_dir"), add(next_night, "data_dir", "output_dir")
+    command = add(workbook_file, "lines_csv", "output_csv")
+    command.add_argument("--recommendations-only", action="store_true", help="publish those instead of the rules")
+    for mining in (*nights, command, add(basket_rules, "lines_csv", "rules_csv")):
         mining.add_argument("--min-support", type=float, default=DEFAULT_THRESHOLDS.min_support)
         mining.add_argument("--min-confidence", type=float, default=DEFAULT_THRESHOLDS.min_confidence)
         mining.add_argument("--min-lift", type=float, default=DEFAULT_THRESHOLDS.min_lift)
         mining.add_argument("--max-itemset-length", type=int, help="fail if a longer set of products is frequent")
     add(recommend, "lines_csv", "recommendations_csv")
     routes_only = add(routes, "lines_csv", "route_outlets_csv", "recommendations_csv", "routes_csv")
-    for clustering in (command, routes_only):
+    for clustering in (*nights, routes_only):
         clustering.add_argument("--cluster-size", type=int, default=DEFAULT_CLUSTERS.size)
         clustering.add_argument("--seed", type=int, default=DEFAULT_CLUSTERS.seed)
 
-    sheets = add(sheet, "data_dir", name=list(_SHEETS)), add(recommendation_sheet, "recommendations_csv", "data_dir")
-    sheets[1].add_argument("--input-product", type=int)
+    sheets = add(sheet, "data_dir", name=list(SHEETS)), add(recommendation_sheet, "recommendations_csv", "data_dir")
+    for single in sheets:
+        single.add_argument("--input-product", type=int, dest="input_code")
+        single.add_argument("--category-list", help="the name of a saved member list")
+        single.add_argument("--province-list", help="the name of a saved member list")
     for filtered in (add(refresh, "data_dir", "output_dir"), *sheets):
         filtered.add_argument("--days", nargs=2, type=date.fromisoformat)
         filtered.add_argument("--dc-range", nargs=2)
@@ -237,7 +249,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(load, "data_dir", "output_dir", kind=list(_LOADS))
     add(merge, "data_dir", "output_dir", kind=list(_MERGES))
     add(stream, "data_dir", "output_dir", job=list(_STREAMS))
-    for saving in (add(query, "data_dir", name=sorted(named_queries())), *sheets):
+    for saving in (add(query, "data_dir", name=sorted(named_queries())), add(route_sheet, "routes_csv"), *sheets):
         saving.add_argument("--save", metavar="PATH", help="also store the result as Parquet")
     return parser
 

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,9 +26,14 @@ def in_range(column: str, bounds: tuple[Any, Any] | None) -> Column:
     return present(column) & F.col(column).between(*bounds)
 
 
-def is_member(column: str, members: Collection[Any] | None) -> Column:
-    """Whether a value is listed; null passes only if it is listed. No list passes all."""
+def is_member(column: str, members: Collection[Any] | DataFrame | None) -> Column:
+    """Whether a value is listed; null passes only if it is listed. No list passes all.
+
+    The list may be a table of one column, of any length, which Spark then joins.
+    """
     if members is None:
         return F.lit(True)
+    if isinstance(members, DataFrame):
+        return members.toDF("_member").where(F.col("_member").eqNullSafe(F.col(column).outer())).exists()
     listed = F.col(column).isin([member for member in members if member is not None])
     return F.col(column).isNull() | listed if None in members else present(column) & listed

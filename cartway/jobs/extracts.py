@@ -10,6 +10,8 @@ from cartway.operators.partitions import use_all_cores
 from cartway.sources.extracts import read_extract, write_extract
 from cartway.workspace import run_together
 
+EXTRACTS = ("invoice_lines", "outlets", "route_outlets", "visit_plan")
+
 
 def copy_to_csv(
     tables: Mapping[str, DataFrame], folder: str, keep_empty_text: bool = True
@@ -26,15 +28,15 @@ def copy_to_csv(
 
 
 def export_extracts(
-    lines: DataFrame, outlets: DataFrame, visit_plan: DataFrame, folder: str
+    lines: DataFrame, outlets: DataFrame, route_outlets: DataFrame, visit_plan: DataFrame, folder: str
 ) -> dict[str, DataFrame]:
-    """Replace the three extracts and return each as read back, once its row count is checked.
+    """Replace the four extracts and return each as read back, once its row count is checked.
 
     Lines with a quantity of exactly 0 record no sale and are left out. Empty text becomes null,
     since the tools that open these files cannot tell the two apart.
     """
     sold = lines.where(~F.col("base_qty").eqNullSafe(0))
-    tables = {"invoice_lines": sold, "outlets": outlets, "visit_plan": visit_plan}
+    tables = dict(zip(EXTRACTS, (sold, outlets, route_outlets, visit_plan)))
     paths = copy_to_csv(tables, folder, keep_empty_text=False)
     read_backs = [partial(_read_back, rows, paths[table], table) for table, rows in tables.items()]
     return dict(zip(tables, run_together(lines.sparkSession, *read_backs)))

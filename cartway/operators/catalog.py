@@ -42,6 +42,13 @@ def label_products(rows: DataFrame, catalog: DataFrame, role: str) -> DataFrame:
     return look_up(rows, product_labels(catalog, role), [f"{role}_code"], "left")
 
 
+def most_sold_product(lines: DataFrame) -> int | None:
+    """The product on the most lines, ties to the lower code; ``None`` if no line names a product."""
+    counts = lines.where(present("product_code")).groupBy("product_code").count()
+    leader = counts.orderBy(F.desc("count"), "product_code").first()
+    return None if leader is None else leader.product_code
+
+
 def product_revenue(lines: DataFrame) -> DataFrame:
     """Each product's stored net sales beside the revenue that its prices and discounts imply."""
     totals = (

@@ -57,6 +57,13 @@ def large_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_files.run_large_basket_job(spark, f"{folder}/settings.json")
 
 
+def workbook_rules_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the rules of a CSV extract as the report workbooks read them, and list the file's cells."""
+    folder = new_folder(spark, "workbook-rules")
+    extracts = copy_to_csv({"invoice_lines": read_table(spark, data_dir, "invoice_lines")}, folder)
+    return rule_files.publish_workbook_rules(spark, extracts["invoice_lines"], f"{folder}/rules")
+
+
 def rules_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rules with one column per item position, and list the cells of that file."""
     lines = read_table(spark, data_dir, "invoice_lines")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartway.jobs import loads, merges
-from cartway.jobs.extracts import export_extracts
+from cartway.jobs.extracts import EXTRACTS, export_extracts
 from cartway.sources.tables import read_table, read_tables
 from cartway.workspace import new_folder
 
@@ -14,8 +14,8 @@ def _outputs(spark: SparkSession) -> tuple[str, str]:
 
 
 def export_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the CSV extracts, and return the invoice extract as read back."""
-    inputs = read_tables(spark, data_dir, "invoice_lines", "outlets", "visit_plan")
+    """Write the four CSV extracts, and return the invoice extract as read back."""
+    inputs = read_tables(spark, data_dir, *EXTRACTS)
     return export_extracts(*inputs, new_folder(spark, "extracts"))["invoice_lines"]
 
 

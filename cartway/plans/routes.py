@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartway.jobs.extracts import copy_to_csv
 from cartway.jobs.nightly import NightlyPaths, cluster_territories, publish_recommendations, publish_routes, run_nightly
+from cartway.jobs.refresh import Delivery, refresh_night
 from cartway.operators import clustering, routing, territories
 from cartway.operators.catalog import product_catalog
 from cartway.operators.product_graph import product_graph
@@ -12,6 +13,7 @@ from cartway.operators.rows import keep_first
 from cartway.operators.territories import DAY_ROUTE
 from cartway.operators.visit_routes import order_visits
 from cartway.reports import routes as route_reports
+from cartway.sources.results import read_routes
 from cartway.sources.tables import read_table, read_tables
 from cartway.workspace import checkpoint, new_folder, run_together
 
@@ -34,11 +36,28 @@ def nightly_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_nightly(spark, NightlyPaths(**copy_to_csv(inputs, folder), output_dir=folder))
 
 
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a night, merge the delivered exports, run the next, and list what it added, withdrew or kept."""
+    stored = read_tables(spark, data_dir, *_ROUTING_INPUTS)
+    delivery = Delivery(*read_tables(spark, data_dir, "invoice_csv", "outlet_csv"))
+    return refresh_night(*stored, delivery, new_folder(spark, "nightly"))
+
+
 def visit_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each salesman's clusters in visiting order, with ten products to offer per shop."""
+    return _publish_routes(spark, data_dir, new_folder(spark, "routes"))
+
+
+def route_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salesman's view of the published routes: each stop, the next one, the distance and the offers."""
+    folder = new_folder(spark, "routes")
+    _publish_routes(spark, data_dir, folder)
+    return route_reports.route_sheet(read_routes(spark, f"{folder}/routes"))
+
+
+def _publish_routes(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     lines, route_outlets = read_tables(spark, data_dir, *_ROUTING_INPUTS)
-    folder, catalog = new_folder(spark, "routes"), checkpoint(product_catalog(lines))
-    saved = f"{folder}/recommendations"
+    saved, catalog = f"{folder}/recommendations", checkpoint(product_catalog(lines))
     _, visits = run_together(
         spark,
         lambda: publish_recommendations(product_graph(lines), catalog, saved),

@@ -1,11 +1,18 @@
 """The sales sheets and dashboards, under the saved filter settings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartway.jobs import dashboards
+from cartway.jobs.sheets import run_sheet
+from cartway.operators.catalog import most_sold_product
+from cartway.operators.rows import append
 from cartway.reports import centres, controls, products, regions
-from cartway.sources.tables import read_tables
-from cartway.workspace import new_folder
+from cartway.sources.tables import read_table, read_tables
+from cartway.workspace import new_folder, run_together
+
+# The first and the last local province name of the map's saved range.
+LOCAL_PROVINCE_RANGE = ("กรุงเทพมหานคร", "จ.อุบลราชธานี")
 
 
 def _inputs(spark: SparkSession, data_dir: str, *others: str) -> list[DataFrame]:
@@ -102,3 +109,24 @@ def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_filtered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per province and category under the saved member lists."""
     return controls.member_filtered_sales(*_inputs(spark, data_dir, "member_lists"))
+
+
+def sheet_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two single sheets under the saved member lists, stacked and told apart by ``sheet``.
+
+    They are the map for a range of local province names, and the recommendations for the product
+    with the most lines.
+    """
+    folder, lines = new_folder(spark, "sheets"), read_table(spark, data_dir, "invoice_lines")
+    lists = {"category_list": "category_filter", "province_list": "province_filter"}
+
+    def run(name: str, **filters: object) -> DataFrame:
+        rows = run_sheet(spark, data_dir, name, f"{folder}/{name}", **lists, **filters)
+        return rows.select(F.lit(name).alias("sheet"), "*")
+
+    sheets = run_together(
+        spark,
+        lambda: run("province_map", local_province_range=LOCAL_PROVINCE_RANGE),
+        lambda: run("recommendation_table", input_code=most_sold_product(lines)),
+    )
+    return append(*sheets)

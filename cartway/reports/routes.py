@@ -1,13 +1,35 @@
-"""Reports on the salesmen's planned days."""
+"""Reports on the salesmen's routes and planned days."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartway.functions.amounts import ratio
+from cartway.functions.geometry import distance, position
+from cartway.functions.items import format_items
 from cartway.operators.routing import legs_in_order, route_lengths, sequence_stops, stop_distances
 from cartway.operators.territories import DAY_ROUTE
 
 
+def route_sheet(saved_routes: DataFrame) -> DataFrame:
+    """Each stop of a routes file with the stop after it, the distance travelled and its offers in order.
+
+    A window holds one cluster, so the cluster size bounds it, however large a territory is.
+    """
+    stop = ["customer_code", "salesman_code", "latitude", "longitude", "cluster_label", "sequence_id"]
+    offer = F.when(F.col("offer_code") != 0, F.struct("offer_rank", "offer_code"))
+    stops = saved_routes.groupBy(*stop, "top_code").agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+    route = Window.partitionBy("cluster_label").orderBy("sequence_id")
+    legs = stops.withColumn("leg_distance", F.zeroifnull(distance(position(), F.lag(position()).over(route))))
+    return legs.select(
+        *stop,
+        F.lead("customer_code").over(route).alias("next_customer"),
+        "leg_distance",
+        F.sum("leg_distance").over(route).alias("distance_so_far"),
+        "top_code",
+        format_items("offers.offer_code").alias("offer_codes"),
+    )
+
+
 def day_route_savings(day_stops: DataFrame) -> DataFrame:
     """The length of each day in its planned order and in nearest-neighbour order."""
     as_planned = legs_in_order(day_stops, DAY_ROUTE, [F.asc_nulls_last("seq_no"), "customer_code"])

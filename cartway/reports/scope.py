@@ -16,13 +16,14 @@ from cartway.operators.filters import cross_filter, flag_selected
 class Scope:
     """Which lines and customer listings a report covers. ``None`` switches a filter off.
 
-    Ranges include both ends, and a member list passes null only if it holds ``None``.
+    Ranges include both ends, and a member list passes null only if it holds ``None``. A list may
+    also be a table of one column.
     """
 
     days: tuple[date, date] | None = None
-    categories: Collection[str | None] | None = None
+    categories: Collection[str | None] | DataFrame | None = None
     dc_range: tuple[str, str] | None = None
-    provinces: Collection[str | None] | None = None
+    provinces: Collection[str | None] | DataFrame | None = None
     local_province_range: tuple[str, str] | None = None
     known_province_only: bool = False
 

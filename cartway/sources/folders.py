@@ -7,7 +7,7 @@ the last good one. Nothing is deleted: replaced outputs and unfinished drafts st
 
 import uuid
 from collections.abc import Callable, Mapping
-from contextlib import closing
+from contextlib import ExitStack, closing
 from datetime import datetime, timezone
 from functools import partial
 
@@ -68,7 +68,8 @@ def publish(spark: SparkSession, write: Callable[..., object], *paths: str) -> N
     """Have ``write`` fill one draft folder for each of the ``paths``, and then put them all in place.
 
     All earlier outputs are set aside before the first new one appears, so old and new never mix.
-    A path that holds anything but an earlier output is refused.
+    If a move fails, those before it are undone. A path that holds anything but an earlier output
+    is refused.
     """
     for path in paths:
         is_output = is_committed(spark, path) or is_half_written(spark, path)
@@ -77,11 +78,13 @@ def publish(spark: SparkSession, write: Callable[..., object], *paths: str) -> N
     run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     versions = {path: _version_path(spark, path, run) for path in paths}
     write(*[f"{version}-draft" for version in versions.values()])
-    for path, version in versions.items():
-        if exists(spark, path):
-            _move(spark, path, f"{version}-replaced")
-    for path, version in versions.items():
-        _move(spark, f"{version}-draft", path)
+    set_aside = [(path, f"{version}-replaced") for path, version in versions.items() if exists(spark, path)]
+    put_in_place = [(f"{version}-draft", path) for path, version in versions.items()]
+    with ExitStack() as undo:
+        for source, target in set_aside + put_in_place:
+            _move(spark, source, target)
+            undo.callback(_move, spark, target, source)
+        undo.pop_all()
 
 
 def _version_path(spark: SparkSession, path: str, run: str) -> str:
