@@ -139,7 +139,7 @@ def _with_removed(texts: DataFrame, marked: DataFrame) -> DataFrame:
     numbers = F.sequence(F.lit(0), F.array_size("lines") - 1)
     return (
         _with_lists(texts, marked, F.struct("line_no", "mark"))
-        .withColumn("removed_lines", F.sort_array(own["line_no"]))
+        .withColumn("removed_lines", F.sort_array(F.array_distinct(own["line_no"])))
         .withColumn("kept_lines", F.array_except(numbers, "removed_lines"))
     )
 

@@ -48,6 +48,8 @@ def test_removed_lines_match_brute_force(spark, threshold):
     rng.shuffle(lines)
     rows = [(n * 7 - 100, "\n".join(lines[n::400])) for n in range(400)]
     rows += [(9000, None), (9001, ""), (None, rows[0][1]), rows[3], (rows[9][0], rows[200][1]), (9002, "x y\ny x\n")]
+    rows += [(9003, "said twice\nsaid twice"), (9004, "said over and over\n" * 40), (9005, "said over and over")]
+    rows += [(9006, "said twice"), (9006, "twice said")]
 
     found = dedup_lines(documents(spark, rows), threshold, count_bits=12).collect()
     assert Counter((*row[:3], tuple(row[3])) for row in found) == Counter(by_brute_force(rows, threshold))
