@@ -5,6 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cartway.jobs.extracts import copy_to_csv
+from cartway.jobs.nightly import stage_lines
+from cartway.jobs.sheets import run_sheet
+from cartway.operators.baskets import item_quantities
 from cartway.operators.joins import broadcast_if_small
 from cartway.operators.measures import invoice_sizes, relate_to_outlets, with_invoice_totals
 from cartway.plans import sheets
@@ -28,6 +32,19 @@ def test_filters_and_columns_reach_the_scans(spark, small_dir, settings):
     }
 
 
+def test_a_staged_extract_is_read_only_in_the_columns_that_a_step_needs(spark, eight_invoices, tmp_path):
+    extract = copy_to_csv({"invoice_lines": eight_invoices}, str(tmp_path))["invoice_lines"]
+    plan = final_plan(item_quantities(stage_lines(spark, extract)))
+    assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
+        "invoice_number:string,product_code:bigint,base_qty:decimal(18,4)"
+    }
+
+
+def test_a_saved_list_is_joined_by_key(spark, small_dir):
+    plan = final_plan(run_sheet(spark, small_dir, "category_share", category_list="category_filter"))
+    assert "LeftSemi" in plan and "NestedLoop" not in plan
+
+
 @pytest.mark.parametrize(
     ("hot_key", "join"),
     [
