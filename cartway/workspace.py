@@ -46,7 +46,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **write_options: str) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table, whose true size the planner knows.
 
     A checkpoint keeps the planner's size estimate. In a loop that joins its own results, that
@@ -54,7 +54,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
