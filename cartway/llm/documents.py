@@ -48,7 +48,7 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "8m")
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **write_options: str) -> DataFrame:
     """Write rows to the shared folder, and let Spark release the shuffle files that led to them.
 
     Nothing reads those again, and they would otherwise fill the executors' disks until the next
@@ -58,7 +58,7 @@ def stage(rows: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return workspace.stage(rows)
+        return workspace.stage(rows, **write_options)
     finally:
         if before != "true":
             settings.set(_RELEASE_SHUFFLES, before)

@@ -1,7 +1,8 @@
 """Removing every line that repeats or nearly repeats an earlier line of the corpus. All in Spark SQL.
 
 1. Lines that are identical to an earlier one are found by their hash and take no further part.
-2. The others emit the prefix keys of :mod:`cartway.llm.line_signatures`; unshared keys are dropped.
+2. The others are staged in their plain form and emit the prefix keys of
+   :mod:`cartway.llm.line_signatures`; unshared keys are dropped.
 3. Lines that share a key with only a few others are verified against those. Lines in a crowded
    key are verified against its earliest line of each size class, which settles a family of
    variants in linear time.
@@ -22,6 +23,7 @@ from cartway.llm.line_signatures import (
     may_match,
     parities_allow,
     parity_bits,
+    plain_line,
     prefix_keys,
     reaches,
     similarity,
@@ -29,7 +31,7 @@ from cartway.llm.line_signatures import (
     token_commonness,
     token_set,
 )
-from cartway.operators.joins import join_on
+from cartway.operators.joins import broadcast_if_small, join_on
 
 _PLACE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
@@ -80,12 +82,8 @@ def _cleaned(docs: DataFrame, threshold: float, count_bits: int) -> DataFrame:
 def _later_matches(texts: DataFrame, threshold: float, slots: int) -> DataFrame:
     """The ``doc_id``, ``line_no`` and ``mark`` of each line that matches an earlier one."""
     repeats = stage(_exact_repeats(_lines(texts)))
-
-    def first_copies(some_texts: DataFrame) -> DataFrame:
-        return _picked(_with_removed(some_texts, repeats), "kept_lines")
-
-    lines = first_copies(texts)
-    sample = first_copies(texts.where(F.pmod(F.xxhash64("doc_id"), _HOT_KEY_SAMPLING) == 0))
+    lines = stage(_first_copies(texts, repeats), compression="zstd")
+    sample = lines.where(F.pmod(F.xxhash64("doc_id"), _HOT_KEY_SAMPLING) == 0)
     order = token_commonness(lines, slots), slots, threshold
     shared = stage(_shared_keys(prefix_keys(lines, *order), _hot_keys(prefix_keys(sample, *order))))
     crowded, sparse = (shared.where(side).drop("is_crowded") for side in ("is_crowded", "NOT is_crowded"))
@@ -98,7 +96,7 @@ def _later_matches(texts: DataFrame, threshold: float, slots: int) -> DataFrame:
         .where("shares_enough")
         .select(*_PAIR)
     )
-    sets = _token_sets(texts, pairs.select(*_PLACE).union(pairs.select(*_EARLIER)).union(crowded.select(*_PLACE)))
+    sets = _token_sets(lines, pairs.select(*_PLACE).union(pairs.select(*_EARLIER)).union(crowded.select(*_PLACE)))
     by_size = crowded.groupBy("key", size_class(F.col("facts")))
     earliest = by_size.agg(F.min(F.struct(*_PLACE, "facts")).alias("line")).select("key", "line.*")
     judged = stage(_verified(pairs.union(_meetings(crowded, earliest, threshold).select(*_PAIR)), sets, threshold))
@@ -120,34 +118,28 @@ def _lines(texts: DataFrame) -> DataFrame:
     return numbered.where(~_is_blank(F.col("line")))
 
 
-def _with_lists(texts: DataFrame, places: DataFrame, entry: Column) -> DataFrame:
-    """Add to each document its ``lines``, and as ``listed`` an entry for each of its staged places."""
-    lists = places.groupBy("doc_id").agg(F.collect_list(entry).alias("listed"))
-    if places.count() <= _BROADCAST_LINES:
+def _with_removed(texts: DataFrame, marked: DataFrame) -> DataFrame:
+    """Add each document's ``lines``, and the numbers of the ``removed_lines`` and ``kept_lines``."""
+    lists = marked.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "mark")).alias("listed"))
+    if marked.count() <= _BROADCAST_LINES:
         lists = F.broadcast(lists)
+    own = F.filter("listed", lambda entry: _mark(F.get("lines", entry["line_no"])) == entry["mark"])
+    numbers = F.sequence(F.lit(0), F.array_size("lines") - 1)
     # Exploding one array fixes it in the row; the optimizer could inline a plain column into a loop.
     return (
         join_on(texts, lists, ["doc_id"], "left")
         .withColumn("listed", F.coalesce("listed", F.array()))
         .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
-    )
-
-
-def _with_removed(texts: DataFrame, marked: DataFrame) -> DataFrame:
-    """Add each document's ``lines``, and the numbers of the ``removed_lines`` and ``kept_lines``."""
-    own = F.filter("listed", lambda entry: _mark(F.get("lines", entry["line_no"])) == entry["mark"])
-    numbers = F.sequence(F.lit(0), F.array_size("lines") - 1)
-    return (
-        _with_lists(texts, marked, F.struct("line_no", "mark"))
         .withColumn("removed_lines", F.sort_array(F.array_distinct(own["line_no"])))
         .withColumn("kept_lines", F.array_except(numbers, "removed_lines"))
     )
 
 
-def _picked(split: DataFrame, numbers: str) -> DataFrame:
-    """The lines with the given numbers, unless they are blank."""
-    numbered = split.withColumn("line_no", F.explode_outer(numbers))
-    return numbered.select(*_PLACE, F.get("lines", F.col("line_no")).alias("line")).where(~_is_blank(F.col("line")))
+def _first_copies(texts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The place, ``mark`` and ``plain`` form of each line that is neither blank nor among the repeats."""
+    line = F.get("lines", F.col("line_no"))
+    numbered = _with_removed(texts, repeats).withColumn("line_no", F.explode_outer("kept_lines"))
+    return numbered.where(~_is_blank(line)).select(*_PLACE, _mark(line).alias("mark"), plain_line(line).alias("plain"))
 
 
 def _exact_repeats(lines: DataFrame) -> DataFrame:
@@ -195,12 +187,11 @@ def _meetings(probes: DataFrame, index: DataFrame, threshold: float) -> DataFram
     )
 
 
-def _token_sets(texts: DataFrame, places: DataFrame) -> DataFrame:
+def _token_sets(lines: DataFrame, places: DataFrame) -> DataFrame:
     """Stage the ``mark``, ``tokens`` and ``parity`` of the lines in the given places."""
-    wanted = _with_lists(texts, stage(places.distinct()), F.col("line_no")).where(F.size("listed") > 0)
-    line = F.col("line")
-    sets = _picked(wanted, "listed").select(*_PLACE, _mark(line).alias("mark"), token_set(line).alias("tokens"))
-    return stage(sets.distinct().withColumn("parity", parity_bits(F.col("tokens"))))
+    wanted = lines.join(broadcast_if_small(stage(places.distinct()), _BROADCAST_LINES), _PLACE, "left_semi")
+    sets = wanted.distinct().select(*_PLACE, "mark", token_set(F.col("plain")).alias("tokens"))
+    return stage(sets.withColumn("parity", parity_bits(F.col("tokens"))))
 
 
 def _remaining_pairs(crowded: DataFrame, sets: DataFrame, removed: DataFrame, threshold: float) -> DataFrame:

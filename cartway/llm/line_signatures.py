@@ -25,22 +25,27 @@ _FIELD = 0xFFFF
 _PARITY_WORDS = 4
 
 
-def tokens(line: Column) -> Column:
-    """The lower-cased parts of a line between blanks, tabs and carriage returns.
+def plain_line(line: Column) -> Column:
+    """A line in lower case, with blanks for tabs and carriage returns, and one more at its end."""
+    blanked = F.replace(F.replace(F.lower(line), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.concat(blanked, F.lit(" "))
+
+
+def tokens(plain: Column) -> Column:
+    """The parts of a :func:`plain_line` between its blanks.
 
     The empty token is always among them. It counts for nothing, but gives a one-word line a pair.
     """
-    blanked = F.replace(F.replace(F.lower(line), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.split(F.concat(blanked, F.lit(" ")), " ")
+    return F.split(plain, " ")
 
 
-def token_set(line: Column) -> Column:
+def token_set(plain: Column) -> Column:
     """The distinct 64-bit hashes of a line's tokens."""
-    return F.array_distinct(_token_hashes(line))
+    return F.array_distinct(_token_hashes(plain))
 
 
-def _token_hashes(line: Column) -> Column:
-    return F.transform(tokens(line), lambda token: F.xxhash64(token))
+def _token_hashes(plain: Column) -> Column:
+    return F.transform(tokens(plain), lambda token: F.xxhash64(token))
 
 
 def similarity(own: Column, other: Column) -> Column:
@@ -72,7 +77,7 @@ def token_commonness(lines: DataFrame, slots: int) -> Column:
     Its size is fixed, so tasks rank tokens without a join. Tokens that share a slot look commoner
     than they are, which can cost time but never a match: any one order will do for the filters.
     """
-    each_token = lines.select(F.explode(tokens(F.col("line"))).alias("token"))
+    each_token = lines.select(F.explode(tokens(F.col("plain"))).alias("token"))
     counts = each_token.groupBy(_slot(F.xxhash64("token"), slots).alias("slot")).count()
     level = F.ceil(2 * F.log2(F.zeroifnull("count") + 1))
     every_slot = lines.sparkSession.range(slots).toDF("slot").join(counts, "slot", "left")
@@ -121,7 +126,7 @@ def _in_rarity_order(lines: DataFrame, commonness: Column, slots: int) -> DataFr
         level = F.coalesce(F.get("commonness", _slot(token_hash, slots)).cast("long"), F.lit(0).cast("long"))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token_hash, 8))
 
-    ranks = F.transform(_token_hashes(F.col("line")), rank)
+    ranks = F.transform(_token_hashes(F.col("plain")), rank)
     # A subquery cannot be written inside a loop. As a column that is used once, Spark inlines it there.
     ordered = F.sort_array(F.array_distinct(ranks)).alias("ordered")
     return lines.withColumn("commonness", commonness).select("doc_id", "line_no", ordered)
