@@ -21,6 +21,8 @@ _ROUNDING = 1e-9
 _DOUBLE_KEY_CLASSES = 4
 # The prefix of a very long line is searched for pairs in parts of this many classes.
 _CLASSES_PER_PART = 256
+# A token's rank holds this many bits of its hash, and its commonness above them.
+_HASH_BITS = 56
 _FIELD = 0xFFFF
 _PARITY_WORDS = 4
 
@@ -41,11 +43,7 @@ def tokens(plain: Column) -> Column:
 
 def token_set(plain: Column) -> Column:
     """The distinct 64-bit hashes of a line's tokens."""
-    return F.array_distinct(_token_hashes(plain))
-
-
-def _token_hashes(plain: Column) -> Column:
-    return F.transform(tokens(plain), lambda token: F.xxhash64(token))
+    return F.array_distinct(F.transform(tokens(plain), lambda token: F.xxhash64(token)))
 
 
 def similarity(own: Column, other: Column) -> Column:
@@ -78,16 +76,16 @@ def token_commonness(lines: DataFrame, slots: int) -> Column:
     than they are, which can cost time but never a match: any one order will do for the filters.
     """
     each_token = lines.select(F.explode(tokens(F.col("plain"))).alias("token"))
-    counts = each_token.groupBy(_slot(F.xxhash64("token"), slots).alias("slot")).count()
+    counts = each_token.groupBy(_slot(F.col("token"), slots).alias("slot")).count()
     level = F.ceil(2 * F.log2(F.zeroifnull("count") + 1))
     every_slot = lines.sparkSession.range(slots).toDF("slot").join(counts, "slot", "left")
     in_order = F.sort_array(F.collect_list(F.col("slot") * 128 + level))
-    levels = F.transform(in_order, lambda entry: (entry % 128).cast("byte"))
+    levels = F.transform(in_order, lambda entry: F.shiftleft(entry % 128, _HASH_BITS))
     return stage(every_slot.agg(levels.alias("levels"))).scalar()
 
 
-def _slot(token_hash: Column, slots: int) -> Column:
-    return token_hash.bitwiseAND(slots - 1).cast("int")
+def _slot(token: Column, slots: int) -> Column:
+    return F.hash(token).bitwiseAND(slots - 1)
 
 
 def prefix_keys(lines: DataFrame, commonness: Column, slots: int, threshold: float) -> DataFrame:
@@ -122,11 +120,11 @@ def prefix_keys(lines: DataFrame, commonness: Column, slots: int, threshold: flo
 def _in_rarity_order(lines: DataFrame, commonness: Column, slots: int) -> DataFrame:
     """Each line's distinct tokens as sorted integers: commonness in the top byte, a hash below."""
 
-    def rank(token_hash: Column) -> Column:
-        level = F.coalesce(F.get("commonness", _slot(token_hash, slots)).cast("long"), F.lit(0).cast("long"))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token_hash, 8))
+    def rank(token: Column) -> Column:
+        level = F.coalesce(F.get("commonness", _slot(token, slots)), F.lit(0).cast("long"))
+        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 64 - _HASH_BITS))
 
-    ranks = F.transform(_token_hashes(F.col("plain")), rank)
+    ranks = F.transform(tokens(F.col("plain")), rank)
     # A subquery cannot be written inside a loop. As a column that is used once, Spark inlines it there.
     ordered = F.sort_array(F.array_distinct(ranks)).alias("ordered")
     return lines.withColumn("commonness", commonness).select("doc_id", "line_no", ordered)
