@@ -188,16 +188,17 @@ def _meetings(probes: DataFrame, index: DataFrame, threshold: float) -> DataFram
 
 
 def _token_sets(lines: DataFrame, places: DataFrame) -> DataFrame:
-    """Stage the ``mark``, ``tokens`` and ``parity`` of the lines in the given places."""
+    """Stage the ``mark`` and ``tokens`` of the lines in the given places."""
     wanted = lines.join(broadcast_if_small(stage(places.distinct()), _BROADCAST_LINES), _PLACE, "left_semi")
-    sets = wanted.distinct().select(*_PLACE, "mark", token_set(F.col("plain")).alias("tokens"))
-    return stage(sets.withColumn("parity", parity_bits(F.col("tokens"))))
+    return stage(wanted.distinct().select(*_PLACE, "mark", token_set(F.col("plain")).alias("tokens")))
 
 
 def _remaining_pairs(crowded: DataFrame, sets: DataFrame, removed: DataFrame, threshold: float) -> DataFrame:
     """The possible earlier partners of the lines in crowded keys that are not yet removed."""
-    in_doubt = sets.join(removed, removed.columns, "left_anti")
-    probes, index = (crowded.join(side.select(*_PLACE, "parity"), _PLACE) for side in (in_doubt, sets))
+    each_token = sets.select(*_PLACE, "mark", F.explode("tokens").alias("token"))
+    signed = stage(each_token.groupBy(*_PLACE, "mark").agg(parity_bits(F.col("token")).alias("parity")))
+    in_doubt = signed.join(removed, removed.columns, "left_anti")
+    probes, index = (crowded.join(side.select(*_PLACE, "parity"), _PLACE) for side in (in_doubt, signed))
     facts, parities = ((F.col(name), F.col(f"earlier_{name}")) for name in ("facts", "parity"))
     return _meetings(probes, index, threshold).where(parities_allow(facts, parities, threshold)).select(*_PAIR)
 

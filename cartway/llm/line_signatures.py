@@ -52,16 +52,11 @@ def similarity(own: Column, other: Column) -> Column:
     return sizes / (F.size(F.array_union(own, other)) - 1) - 1
 
 
-def parity_bits(own: Column) -> Column:
-    """256 bits in which each token of a set flips one. Two sets differ in no fewer tokens than bits."""
-
-    def word(number: int) -> Column:
-        in_word = F.filter(own, lambda token: F.shiftright(token, 6).bitwiseAND(_PARITY_WORDS - 1) == number)
-        flips = F.transform(in_word, lambda token: F.call_function("shiftleft", one, token.bitwiseAND(63).cast("int")))
-        return F.aggregate(flips, one - one, lambda bits, flip: bits.bitwiseXOR(flip))
-
-    one = F.lit(1).cast("long")
-    return F.array(*map(word, range(_PARITY_WORDS)))
+def parity_bits(token: Column) -> Column:
+    """Aggregate a set into 256 bits, each token flipping one. Sets differ in no fewer tokens than bits."""
+    flip = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
+    word = F.shiftright(token, 6).bitwiseAND(_PARITY_WORDS - 1)
+    return F.array(*[F.bit_xor(F.when(word == number, flip).otherwise(0)) for number in range(_PARITY_WORDS)])
 
 
 def reaches(value: Column, threshold: float) -> Column:
