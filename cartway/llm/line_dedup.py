@@ -85,7 +85,7 @@ def _later_matches(texts: DataFrame, threshold: float, slots: int) -> DataFrame:
     lines = stage(_first_copies(texts, repeats), compression="zstd")
     sample = lines.where(F.pmod(F.xxhash64("doc_id"), _HOT_KEY_SAMPLING) == 0)
     order = token_commonness(lines, slots), slots, threshold
-    shared = stage(_shared_keys(prefix_keys(lines, *order), _hot_keys(prefix_keys(sample, *order))))
+    shared = stage(_shared_keys(prefix_keys(lines, *order), _hot_keys(prefix_keys(sample, *order)), threshold))
     crowded, sparse = (shared.where(side).drop("is_crowded") for side in ("is_crowded", "NOT is_crowded"))
 
     # A match with too few keys here has another one among the crowded, where one is enough.
@@ -157,22 +157,27 @@ def _hot_keys(sampled_keys: DataFrame) -> list[int]:
     return [row.key for row in counts.orderBy(F.desc("count"), "key").limit(_MAX_HOT_KEYS).collect()]
 
 
-def _shared_keys(keys: DataFrame, hot_keys: Sequence[int]) -> DataFrame:
-    """The rows whose key occurs more than once. Hot keys do, so they are salted and not counted."""
+def _shared_keys(keys: DataFrame, hot_keys: Sequence[int], threshold: float) -> DataFrame:
+    """The rows whose key occurs more than once. Hot keys do, so they are salted and not counted.
+
+    Where just two lines share a key, each sees the other's facts here, and the filters apply at once.
+    """
     salts = 2**_SALT_BITS - 1
     is_hot = F.expr(f"key IN ({', '.join(map(str, [-1, *hot_keys]))})")
     salt = F.when(is_hot, 1 + F.pmod(F.xxhash64("doc_id", "facts"), salts)).otherwise(0)
     salted = keys.select(F.shiftleft("key", _SALT_BITS).bitwiseOR(salt).alias("salted"), "doc_id", "facts")
     was_hot = F.col("salted").bitwiseAND(salts) > 0
+    same_key, sharers, facts = Window.partitionBy("salted"), F.col("sharers"), F.col("facts")
+    suits_the_other = may_match(facts, facts.bitwiseXOR(F.col("all_facts")), threshold)
     return (
-        salted.withColumn("sharers", F.count("*").over(Window.partitionBy("salted")))
-        .where(was_hot | (F.col("sharers") > 1))
+        salted.withColumns({"sharers": F.count("*").over(same_key), "all_facts": F.bit_xor(facts).over(same_key)})
+        .where(was_hot | (sharers > 2) | (sharers == 2) & suits_the_other)
         .select(
             F.shiftrightunsigned("salted", _SALT_BITS).alias("key"),
             "doc_id",
-            line_number(F.col("facts")).alias("line_no"),
+            line_number(facts).alias("line_no"),
             "facts",
-            (was_hot | (F.col("sharers") > _CROWD)).alias("is_crowded"),
+            (was_hot | (sharers > _CROWD)).alias("is_crowded"),
         )
     )
 
