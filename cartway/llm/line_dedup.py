@@ -144,11 +144,14 @@ def _first_copies(texts: DataFrame, repeats: DataFrame) -> DataFrame:
 
 def _exact_repeats(lines: DataFrame) -> DataFrame:
     """The lines that equal an earlier one in two 64-bit hashes."""
-    line, place = F.col("line"), F.struct(*_PLACE)
+    line, content = F.col("line"), ["mark", "check"]
     hashed = stage(lines.select(*_PLACE, _mark(line).alias("mark"), F.xxhash64(F.lit(1), line).alias("check")))
-    firsts = hashed.groupBy("mark", "check").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    later = join_on(hashed, firsts.where("copies > 1"), ["mark", "check"]).where(place > F.col("first"))
-    return later.select(*_PLACE, "mark").distinct()
+    # The minimum of a whole place would make Spark sort all lines; that of a number does not.
+    firsts = hashed.groupBy(*content).agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("copies"))
+    copies = join_on(hashed, firsts.where("copies > 1"), content).select(*_PLACE, *content, "first_doc_id").distinct()
+    first_line_no = F.min("line_no").over(Window.partitionBy("doc_id", *content))
+    later = copies.withColumn("first_line_no", first_line_no).where("doc_id > first_doc_id OR line_no > first_line_no")
+    return later.select(*_PLACE, "mark")
 
 
 def _hot_keys(sampled_keys: DataFrame) -> list[int]:
