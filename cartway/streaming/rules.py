@@ -3,7 +3,8 @@
 The job stores exact counts for the frequent itemsets and for those somewhat below the threshold.
 A batch corrects these counts by the baskets it changed. Any other set was rarer than that and has
 since gained at most one basket per change, so all baskets are mined again only once that bound
-could reach the threshold. The published rules are exact after every batch.
+could reach the threshold. The published rules are exact after every batch. Baskets are kept in a
+stored table only, so the stream itself has no state.
 """
 
 from fractions import Fraction
@@ -44,18 +45,21 @@ def track_basket_rules(
     def holding(itemsets: DataFrame) -> DataFrame:
         return association_rules(itemsets).where(thresholds.passed()).select(*side_texts(), *MAIN_METRICS)
 
-    def store(changed: DataFrame, batch_no: int) -> None:
-        baskets.update(changed, batch_no)
+    def store(batch: DataFrame, batch_no: int) -> None:
         counts = watched.read(before=batch_no)
-        if counts is not None:
-            now = baskets.changes(batch_no)
-            counts = _corrected(counts, stored_before(baskets, batch_no, now), now, support)
+        if counts is None:
+            baskets.update(invoice_baskets(batch), batch_no)
+        else:
+            arrived = checkpoint(invoice_baskets(batch))
+            before = checkpoint(stored_before(baskets, batch_no, arrived))
+            bought = append(arrived, before).select("invoice_number", F.explode("items").alias("product_code"))
+            baskets.update(invoice_baskets(bought), batch_no)
+            counts = _corrected(counts, before, baskets.changes(batch_no), support)
         watched.replace(_mined(baskets.read(), support) if counts is None else counts, batch_no)
         rules.replace(holding(watched.read()), batch_no)
 
-    stream = invoice_baskets(lines)
-    drain(stream, folder, store)
-    return stored_or(rules, lambda: holding(_mined(no_rows(stream), support)))
+    drain(lines, folder, store)
+    return stored_or(rules, lambda: holding(_mined(invoice_baskets(no_rows(lines)), support)))
 
 
 def _mined(baskets: DataFrame, support: Fraction) -> DataFrame:

@@ -113,3 +113,4 @@ def test_rules_stay_exact_while_small_batches_skip_the_mining(spark, tmp_path, m
     # One new invoice takes the first pair below 5%, and two late lines lift the second above it.
     assert after(invoices("D", 1, 9) | invoices("C", 2, 3, 4)) == ({"3", "4"}, 1)
     assert after(invoices("E", 60, 5, 6)) == ({"5", "6"}, 2)
+    assert not (tmp_path / "job" / "progress" / "state").exists()
