@@ -1,12 +1,13 @@
 """What must hold of the physical plans for the jobs to scale."""
 
 import re
+from unittest.mock import DEFAULT, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartway.jobs.extracts import copy_to_csv
-from cartway.jobs.nightly import stage_lines
+from cartway.jobs.nightly import publish_night, stage_lines
 from cartway.jobs.sheets import run_sheet
 from cartway.operators.baskets import item_quantities
 from cartway.operators.joins import broadcast_if_small
@@ -40,6 +41,19 @@ def test_a_staged_extract_is_read_only_in_the_columns_that_a_step_needs(spark, e
     }
 
 
+def test_rules_and_recommendations_share_one_aggregate_by_invoice(spark, eight_invoices, tmp_path):
+    def write_in_place(_, write, *paths):
+        write(*paths)
+
+    takers = ["publish_basket_rules", "publish_recommendations"]
+    stubbed = dict.fromkeys([*takers, "cluster_territories", "order_visits", "publish_routes"], DEFAULT)
+    with patch.multiple("cartway.jobs.nightly", publish=write_in_place, **stubbed) as steps:
+        publish_night(eight_invoices, None, spark.range(1), str(tmp_path))
+    for taker in takers:
+        plan = re.sub(r"#\d+L?", "", final_plan(steps[taker].call_args.args[0]))
+        assert set(re.findall(r"Scan .*", plan)) == {"Scan ExistingRDD[invoice_number,products,quantities]"}
+
+
 def test_a_saved_list_is_joined_by_key(spark, small_dir):
     plan = final_plan(run_sheet(spark, small_dir, "category_share", category_list="category_filter"))
     assert "LeftSemi" in plan and "NestedLoop" not in plan
