@@ -47,6 +47,13 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def size_of_matches(spark: SparkSession, pattern: str) -> int:
+    """The bytes in the files and folders that a path with wildcards matches; 0 if there are none."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, such as a job's settings. An existing file is an error."""
     file_system, location = _locate(spark, path)

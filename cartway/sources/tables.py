@@ -5,7 +5,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from cartway.sources.folders import size_of_matches
 from cartway.sources.schemas import TABLES
+from cartway.sources.task_sizes import bound_tasks
 
 
 def table_schema(name: str) -> StructType:
@@ -14,8 +16,13 @@ def table_schema(name: str) -> StructType:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table. The declared schema saves the job that would infer one."""
-    return spark.read.schema(table_schema(name)).parquet(f"{data_dir}/{name}.parquet")
+    """Scan an input table, and size the session's tasks for it with :func:`bound_tasks`.
+
+    The declared schema saves the job that would infer one.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    bound_tasks(spark, size_of_matches(spark, path))
+    return spark.read.schema(table_schema(name)).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
