@@ -1,10 +1,12 @@
 """Larger tables must make more tasks, not larger ones."""
 
 import uuid
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+from cartway.operators.measures import relate_to_outlets
 from cartway.operators.partitions import task_count
 from cartway.plans.registry import named_queries
 from cartway.sources.tables import read_table
@@ -53,6 +55,7 @@ def most_tasks(session, build):
     "name",
     [
         "regional_recommendations",
+        "customer_type_invoice_stats",
     ],
 )
 def test_a_task_reads_only_a_few_files_of_lines(session, many_files, name):
@@ -68,3 +71,12 @@ def test_shuffles_widen_with_the_largest_table(session):
 def test_task_sizes_of_the_caller_stay(session, many_files):
     session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     assert read_table(session, many_files, "invoice_lines").rdd.getNumPartitions() == 1
+
+
+def test_the_lines_of_a_cash_account_are_joined_by_several_tasks(session, many_files):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with patch("cartway.sources.task_sizes.TASK_BYTES", 10_000):
+        lines, outlets = (read_table(session, many_files, table) for table in ("invoice_lines", "outlets"))
+    related = relate_to_outlets(lines, outlets, ["customer_type"], keep_unmatched=True)
+    tasks = related.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    assert len(tasks) == 2 * FILES and len(tasks.unique()) > 1
