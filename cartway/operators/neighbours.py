@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartway.kernels.vectors import closest_sets, cosines, features_in, to_dense
-from cartway.operators.partitions import spread
+from cartway.operators.partitions import spread, task_count, tasks_to_sort
 from cartway.operators.ranking import top_per_group, with_row_index
 from cartway.operators.rows import append
 from cartway.operators.similarity import ranking_score
@@ -54,12 +54,17 @@ def similar_customers(
     lists, sorts = [], range(1 + ceil(log(blocks, 3)))
     while sorts.stop <= 2 * blocks:
         found = _best_in_blocks(_sorted_blocks(shops, sorts, shop_count, blocks), ["sort_no", "block"], count)
-        lists = [stage(_best_lists(append(found, *lists), count))]
+        lists = [stage(_best_lists(append(found, *lists), count, shop_count * (len(sorts) + len(lists))))]
         if _total_score(lists[0].join(F.broadcast(sample), "customer_code", "left_semi")) >= wanted:
             return lists[0]
         sorts = range(sorts.stop, 2 * sorts.stop)
     every_pair = to_tile_pairs(with_tiles(shops, [], "customer_code", block_size))
-    return _best_lists(_best_in_blocks(every_pair, TILE_PAIR, count), count)
+    return _best_lists(_best_in_blocks(every_pair, TILE_PAIR, count), count, shop_count * blocks)
+
+
+def _tasks(rows: DataFrame, row_count: int) -> int:
+    """Enough tasks for rows that multiply with the sorts, and so outgrow the table they come from."""
+    return max(task_count(rows.sparkSession), tasks_to_sort(row_count))
 
 
 def _sorted_blocks(shops: DataFrame, sorts: range, shop_count: int, blocks: int) -> DataFrame:
@@ -68,7 +73,8 @@ def _sorted_blocks(shops: DataFrame, sorts: range, shop_count: int, blocks: int)
         "signature", F.slice(F.sort_array(hashes), 1, _SIGNATURE_LENGTH)
     )
     block = F.floor(F.col("row_index") % shop_count / (shop_count / blocks))
-    in_order = with_row_index(signed, ["sort_no", "signature", "customer_code"])
+    order = ["sort_no", "signature", "customer_code"]
+    in_order = with_row_index(signed, order, partitions=_tasks(signed, shop_count * len(sorts)))
     return in_order.select("sort_no", block.alias("block"), "customer_code", "features")
 
 
@@ -82,8 +88,10 @@ def _best_in_blocks(blocked: DataFrame, keys: list[str], count: int) -> DataFram
     return apply_to_tiles(blocked, keys, best_in_block, "customer_code string, neighbour_code string, score double")
 
 
-def _best_lists(found: DataFrame, count: int) -> DataFrame:
-    candidates = found.select(*_PAIR, "score").repartition("customer_code").dropDuplicates(_PAIR)
+def _best_lists(found: DataFrame, count: int, list_count: int) -> DataFrame:
+    """Each shop's best ``count`` neighbours, out of ``list_count`` lists in all."""
+    by_shop = found.select(*_PAIR, "score").repartition(_tasks(found, list_count * count), "customer_code")
+    candidates = by_shop.dropDuplicates(_PAIR)
     order = [ranking_score("score").desc(), "neighbour_code"]
     best = top_per_group(candidates, ["customer_code"], order, count, "neighbour_rank")
     return best.select("customer_code", "neighbour_rank", "neighbour_code", "score")

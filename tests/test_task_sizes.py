@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartway.operators.measures import relate_to_outlets
+from cartway.operators.neighbours import similar_customers
 from cartway.operators.partitions import task_count
 from cartway.plans.registry import named_queries
 from cartway.sources.tables import read_table
@@ -82,3 +83,9 @@ def test_the_lines_of_a_cash_account_are_joined_by_several_tasks(session, many_f
     related = relate_to_outlets(lines, outlets, ["customer_type"], keep_unmatched=True)
     tasks = related.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
     assert len(tasks) == 2 * FILES and len(tasks.unique()) > 1
+
+
+def test_candidate_neighbours_are_ranked_by_as_many_tasks_as_their_number_needs(session):
+    shops = session.range(200).selectExpr("string(id) AS customer_code", "array(id % 7, 7 + id % 5) AS items")
+    with patch("cartway.operators.partitions._ROWS_PER_SORT", 25):
+        assert most_tasks(session, lambda: similar_customers(shops)) >= 200 * 5 / 25
