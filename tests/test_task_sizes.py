@@ -59,6 +59,7 @@ def most_tasks(session, build):
         "customer_type_invoice_stats",
         "product_table",
         "column_profile",
+        "region_table",
     ],
 )
 def test_a_task_reads_only_a_few_files_of_lines(session, many_files, name):
