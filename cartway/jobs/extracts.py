@@ -14,13 +14,16 @@ EXTRACTS = ("invoice_lines", "outlets", "route_outlets", "visit_plan")
 
 
 def copy_to_csv(
-    tables: Mapping[str, DataFrame], folder: str, keep_empty_text: bool = True
+    tables: Mapping[str, DataFrame], folder: str, keep_empty_text: bool = True, compress: bool = False
 ) -> dict[str, str]:
-    """Write lossless CSV copies of input tables, each under its own name; return their paths."""
+    """Write lossless CSV copies of input tables, each under its own name; return their paths.
+
+    Every line repeats its product's labels, so ``compress`` shrinks the copies several times over.
+    """
     paths = {table: f"{folder}/{table}" for table in tables}
 
     def write(table: str) -> None:
-        write_extract(use_all_cores(tables[table], "row_id"), paths[table], table, keep_empty_text)
+        write_extract(use_all_cores(tables[table], "row_id"), paths[table], table, keep_empty_text, compress)
 
     spark = next(iter(tables.values())).sparkSession
     run_together(spark, *[partial(write, table) for table in tables])

@@ -46,7 +46,7 @@ def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def large_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standalone job: rules from invoices of ten or more products, labelled with revenue."""
     folder = new_folder(spark, "large-baskets")
-    extracts = copy_to_csv({"invoice_lines": read_table(spark, data_dir, "invoice_lines")}, folder)
+    extracts = copy_to_csv({"invoice_lines": read_table(spark, data_dir, "invoice_lines")}, folder, compress=True)
     settings = {
         "min_lift": rules.DEFAULT_THRESHOLDS.min_lift,
         "min_confidence": rules.DEFAULT_THRESHOLDS.min_confidence,
@@ -60,7 +60,7 @@ def large_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_rules_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rules of a CSV extract as the report workbooks read them, and list the file's cells."""
     folder = new_folder(spark, "workbook-rules")
-    extracts = copy_to_csv({"invoice_lines": read_table(spark, data_dir, "invoice_lines")}, folder)
+    extracts = copy_to_csv({"invoice_lines": read_table(spark, data_dir, "invoice_lines")}, folder, compress=True)
     return rule_files.publish_workbook_rules(spark, extracts["invoice_lines"], f"{folder}/rules")
 
 

@@ -15,7 +15,7 @@ def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exploration job on CSV extracts, and return its summary of the numeric columns."""
     folder = new_folder(spark, "exploration")
     inputs = {table: read_table(spark, data_dir, table) for table in ("invoice_lines", "outlets")}
-    return explore_extracts(spark, *copy_to_csv(inputs, folder).values(), folder)["numeric_columns"]
+    return explore_extracts(spark, *copy_to_csv(inputs, folder, compress=True).values(), folder)["numeric_columns"]
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def nightly_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole night from CSV extracts, and count what the three published files hold."""
     folder = new_folder(spark, "nightly")
     inputs = {table: read_table(spark, data_dir, table) for table in _ROUTING_INPUTS}
-    return run_nightly(spark, NightlyPaths(**copy_to_csv(inputs, folder), output_dir=folder))
+    return run_nightly(spark, NightlyPaths(**copy_to_csv(inputs, folder, compress=True), output_dir=folder))
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

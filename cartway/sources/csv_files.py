@@ -25,19 +25,21 @@ _DIALECT = {
 }
 _INFINITY = "inf"
 _RECORDS_PER_FILE = 1_000_000
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # Spark's parser hands a bare empty field on as this text. It must be one that no file holds:
 # with the default, quoted empty text would be read as null as well.
 _BARE_EMPTY_FIELD = "￿null￿"
 
 
 def write_csv(
-    rows: DataFrame, path: str, schema: StructType | None = None, keep_empty_text: bool = False
+    rows: DataFrame, path: str, schema: StructType | None = None, keep_empty_text: bool = False, compress: bool = False
 ) -> None:
     """Replace the CSV output at ``path``.
 
     Columns that ``schema`` declares go under their declared headers. A ``row_index`` column goes
     under an empty header, which is how data frame libraries write and expect a row index. Empty
-    text is written like null, unless ``keep_empty_text`` asks for it to be quoted.
+    text is written like null, unless ``keep_empty_text`` asks for it to be quoted. With ``compress``
+    the part files are gzipped; each is then read by one task, which its limit of records keeps short.
     """
     headers = {"row_index": INDEX_HEADER} | {field.name: header_of(field) for field in schema or []}
     infinities = {
@@ -50,6 +52,8 @@ def write_csv(
     writer = committing(named).options(
         **_DIALECT, emptyValue=empty_text, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE
     )
+    if compress:
+        writer = writer.options(**_GZIP)
     publish(rows.sparkSession, writer.csv, path)
 
 

@@ -7,9 +7,9 @@ from cartway.sources.schemas import TABLES
 from cartway.workspace import stage
 
 
-def write_extract(rows: DataFrame, path: str, table: str, keep_empty_text: bool = True) -> None:
+def write_extract(rows: DataFrame, path: str, table: str, keep_empty_text: bool = True, compress: bool = False) -> None:
     """Replace the extract of an input table; ``row_id`` leads, under an empty header."""
-    write_csv(rows.select(TABLES[table].names), path, TABLES[table], keep_empty_text)
+    write_csv(rows.select(TABLES[table].names), path, TABLES[table], keep_empty_text, compress)
 
 
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
