@@ -60,6 +60,7 @@ def most_tasks(session, build):
         "product_table",
         "column_profile",
         "region_table",
+        "invoice_totals",
     ],
 )
 def test_a_task_reads_only_a_few_files_of_lines(session, many_files, name):
