@@ -36,7 +36,7 @@ def stream_table(
     """Follow an input table: files added to its folder arrive as micro-batches."""
     # A file stream refuses a plain path to a single file but accepts a pattern that matches it.
     literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
+    pattern = f"{literal_dir}/{{{name}.parquet}}"
+    bound_tasks(spark, size_of_matches(spark, pattern))
     reader = spark.readStream.schema(table_schema(name))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        f"{literal_dir}/{{{name}.parquet}}"
-    )
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -10,8 +10,9 @@ from cartway.operators.measures import relate_to_outlets
 from cartway.operators.neighbours import similar_customers
 from cartway.operators.partitions import task_count
 from cartway.plans.registry import named_queries
-from cartway.sources.tables import read_table
+from cartway.sources.tables import read_table, stream_table
 from cartway.sources.task_sizes import bound_tasks
+from cartway.streaming.batches import drain
 from tests.made_up import arrow_table, lines_of
 
 FILES = 96
@@ -91,3 +92,10 @@ def test_candidate_neighbours_are_ranked_by_as_many_tasks_as_their_number_needs(
     shops = session.range(200).selectExpr("string(id) AS customer_code", "array(id % 7, 7 + id % 5) AS items")
     with patch("cartway.operators.partitions._ROWS_PER_SORT", 25):
         assert most_tasks(session, lambda: similar_customers(shops)) >= 200 * 5 / 25
+
+
+def test_a_task_of_a_micro_batch_reads_only_a_few_files(session, many_files, tmp_path):
+    tasks = []
+    lines = stream_table(session, many_files, "invoice_lines")
+    drain(lines, str(tmp_path), lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
+    assert sum(tasks) >= FILES / 4
