@@ -62,6 +62,7 @@ def most_tasks(session, build):
         "column_profile",
         "region_table",
         "invoice_totals",
+        "merge_invoice_exports",
     ],
 )
 def test_a_task_reads_only_a_few_files_of_lines(session, many_files, name):
