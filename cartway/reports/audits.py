@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from cartway.functions.geometry import is_placed
 from cartway.functions.predicates import present
-from cartway.operators.catalog import product_catalog
+from cartway.operators.catalog import LABELS, product_catalog
+from cartway.operators.joins import BROADCAST_ROWS, join_on
 from cartway.operators.rows import append, keep_first
 from cartway.reports.visits import ASSIGNMENT
+from cartway.workspace import checkpoint
 
 
 def key_audit(lines: DataFrame, outlets: DataFrame, visit_plan: DataFrame) -> DataFrame:
     """How many rows or keys fail each check: missing, repeated, conflicting or unresolved."""
     rows, one = F.col("count"), F.lit(1)
-    copies = lines.groupBy([name for name in lines.columns if name != "row_id"]).count()
+    compared = _with_numbered_labels(lines.drop("row_id"))
+    copies = compared.groupBy(compared.columns).count()
     listings = outlets.where(present("customer_code")).groupBy("customer_code").count()
     buyers = lines.where(present("customer_code")).groupBy("customer_code").count()
     visits = visit_plan.groupBy(*ASSIGNMENT).count()
@@ -34,6 +37,18 @@ def key_audit(lines: DataFrame, outlets: DataFrame, visit_plan: DataFrame) -> Da
     return append(*[_tally(name, *failing) for name, failing in failures.items()])
 
 
+def _with_numbered_labels(lines: DataFrame) -> DataFrame:
+    """The lines with one number in place of the product and its labels, which are half of their bytes.
+
+    Labels too many to broadcast stay as they are, since looking them up would shuffle them anyway.
+    """
+    product = ["product_code", *LABELS]
+    labels = checkpoint(lines.select(product).distinct().withColumn("label_no", F.monotonically_increasing_id()))
+    if labels.count() > BROADCAST_ROWS:
+        return lines
+    return join_on(lines, F.broadcast(labels), product).drop(*product)
+
+
 def _conflicting_invoices(lines: DataFrame) -> DataFrame:
     headers = lines.where(present("invoice_number")).select(
         "invoice_number", "customer_code", "invoice_date"
