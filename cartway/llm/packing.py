@@ -23,6 +23,7 @@ _ID_BYTES = ID_TYPE.itemsize
 # What a row weighs besides its text, so that groups of empty texts are bounded too.
 _ROW_BYTES = 64
 _MAX_SWELLING = 6
+_BYTES_PER_ENCODING = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ def _tokenized(
     """A group's ids and token ids. One that repeated rows have swollen comes in several parts."""
     end = settings.end_id.to_bytes(_ID_BYTES, "little")
     doc_ids, documents, held = [], [], 0
-    for chunk in (batch[rows] for batch in group for rows in text_chunks(batch["text"])):
+    for chunk in _large_chunks(group):
         for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"].to_pylist())):
             doc_ids.append(doc_id)
             documents.append(ids + end)
@@ -123,6 +124,19 @@ def _tokenized(
         yield doc_ids, documents
 
 
+def _large_chunks(group: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A group's rows in tables of a few megabytes, whatever the size of its batches."""
+    chunks, held = [], 0
+    for chunk in (batch[rows] for batch in group for rows in text_chunks(batch["text"])):
+        chunks.append(chunk)
+        held += chunk.nbytes
+        if held >= _BYTES_PER_ENCODING:
+            yield pa.Table.from_batches(chunks)
+            chunks, held = [], 0
+    if chunks:
+        yield pa.Table.from_batches(chunks)
+
+
 def pack_lengths(lengths: list[int], capacity: int, max_padding: float = 1.0) -> list[list[Piece]]:
     """The pieces of each sequence for documents of the given lengths."""
     pieces = [

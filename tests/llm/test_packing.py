@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -43,6 +44,19 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name):
     check()
 
 
+def test_a_word_is_tokenized_once_whatever_mark_follows_it(tokenizer):
+    encoder, text = TokenIds(tokenizer.to_str()), "A basket, basket. basket! basket's basket\n basket7 basket"
+    with patch.object(encoder, "_ids", wraps=encoder._ids) as tokenize:
+        assert encoder.encode([text]) == [packed_ids(tokenizer, text)]
+    assert sum(seen.count("basket") for call in tokenize.call_args_list for seen in call.args[0]) == 1
+
+
+def test_every_space_and_mark_next_to_a_word_gives_the_ids_of_the_whole_text(tokenizer):
+    characters = [chr(code) for code in [*range(0x100), *range(0x2000, 0x2060), 0x1680, 0x180E, 0x3000, 0xFEFF]]
+    texts = [f"{c}we{c}re {c}it'{c}s  {c} a{c}{c} b{c}'ll {c}" for c in characters]
+    assert TokenIds(tokenizer.to_str()).encode(texts) == [packed_ids(tokenizer, text) for text in texts]
+
+
 @given(LENGTHS)
 def test_the_tree_finds_the_first_bin_that_fits(lengths):
     bins = []
