@@ -34,6 +34,14 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def spread_by_count(rows: DataFrame, row_count: int, *keys: Column | str) -> DataFrame:
+    """Partition by ``keys`` ahead of an aggregate that keeps an entry for nearly every row.
+
+    Tasks are sized by rows, since compressed bytes say little about the size of a hash table.
+    """
+    return rows.repartition(max(task_count(rows.sparkSession), tasks_to_sort(row_count)), *keys)
+
+
 def use_all_cores(scan: DataFrame, order: str) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores; leave a larger one unshuffled.
 

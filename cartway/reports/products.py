@@ -10,7 +10,8 @@ from cartway.functions.dates import date_parts
 from cartway.functions.predicates import present
 from cartway.operators.grouping import at_levels, level_columns
 from cartway.operators.joins import look_up
-from cartway.operators.measures import invoice_sizes, invoice_stats, size_invoices, sum_sales, tally_quantities
+from cartway.operators.measures import invoice_sizes, invoice_stats, sum_sales, tally_quantities, with_invoice_totals
+from cartway.operators.partitions import spread_by_count
 from cartway.operators.ranking import by_measure, percent_of_total, rank_within
 from cartway.operators.similarity import ranking_score
 from cartway.operators.trends import with_trend
@@ -89,16 +90,17 @@ def product_table(lines: DataFrame, outlets: DataFrame, scope: Scope = SAVED_SCO
 
     The quantities cover whole invoices, so a subtotal is not the sum of its product rows.
     """
-    levels = {"product": ["category", "product_code", "product_name"], "category": ["category"]}
-    dims = ["row_level", *level_columns(levels)]
-    invoice_sales = at_levels(
-        scope.sales(lines, outlets),
-        "row_level",
-        levels,
-        total("net_amount").alias("sales_amount"),
-        within=["invoice_number"],
+    product = ["product_code", "product_name"]
+    dims = ["row_level", "category", *product]
+    sold = with_invoice_totals(scope.sales(lines, outlets), invoice_sizes(lines), ["invoice_qty"])
+    # Both levels lie within an invoice and category, so lines are doubled only after their last shuffle.
+    at_both_levels = (
+        spread_by_count(sold, lines.count(), "invoice_number", "category")
+        .withColumn("row_level", F.explode(F.lit(["product", "category"])))
+        .withColumns({name: F.when(F.col("row_level") == "product", F.col(name)) for name in product})
     )
-    sized = size_invoices(invoice_sales, invoice_sizes(lines), ["invoice_qty"])
+    invoice_sales = sum_sales(at_both_levels, [*dims, "invoice_number", "invoice_qty"])
+    sized = invoice_sales.withColumn("invoices", present("invoice_number").cast("long"))
     return invoice_stats(tally_quantities(sized, dims), dims).select(
         *dims,
         "sales_amount",
