@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from cartway.functions.amounts import total_or_zero
 from cartway.functions.dates import date_parts, month_start
@@ -46,23 +46,38 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         # Columns of one type are counted together, so that no value is cast or read twice.
         for data_type in dict.fromkeys(data_type for _, data_type in rows.dtypes):
             columns = [name for name, own_type in rows.dtypes if own_type == data_type]
-            values = to_long(rows, [], columns).groupBy("column_name", "value").count()
+            values = _tally_values(to_long(rows, [], columns))
             tallies.append(
                 values.select(
                     F.lit(table).alias("table_name"),
                     "column_name",
                     F.isnull("value").alias("is_null"),
                     "count",
+                    "distinct_count",
                 )
             )
     counts = append(*tallies).groupBy(*_COLUMN).agg(
         F.sum("count").alias("row_count"),
         F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
-        F.count_if(~F.col("is_null")).alias("distinct_count"),
+        F.sum("distinct_count").alias("distinct_count"),
     )
     return column_types(tables).join(counts, _COLUMN, "left").fillna(0)
 
 
+def _tally_values(cells: DataFrame) -> DataFrame:
+    """The ``count`` and ``distinct_count`` of each column's cells, in groups that share no value.
+
+    Whole numbers are grouped in runs of 64, with a bit for each. Ids compress so well in a shuffle
+    that a task would otherwise get millions of them, each with an entry of its own.
+    """
+    value, count = F.col("value"), F.count("*").alias("count")
+    if not isinstance(cells.schema["value"].dataType, IntegralType):
+        return cells.groupBy("column_name", value).agg(count).withColumn("distinct_count", present("value").cast("int"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+    runs = cells.groupBy("column_name", F.shiftright(value, 6).alias("run"))
+    return runs.agg(count, F.bit_count(F.bit_or(bit)).alias("distinct_count")).withColumnRenamed("run", "value")
+
+
 def describe_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column.
 
