@@ -16,12 +16,14 @@ from cartway.functions.predicates import present
 from cartway.operators.joins import join_on, look_up
 from cartway.operators.measures import (
     INVOICE_MEASURES,
+    add_up_sales,
     invoice_stats,
     invoice_sums,
     relate_to_outlets,
     size_invoices,
     sum_sales,
 )
+from cartway.operators.partitions import spread_by_count
 from cartway.operators.quantiles import Quantile, exact_quantiles, magnitude_bin
 from cartway.operators.rows import append
 from cartway.workspace import run_together, stage
@@ -53,8 +55,7 @@ def invoice_stats_by(
         return sized.groupBy(*keys).agg(*[F.sum(term).alias(name) for name, term in sums.items()])
 
     if not groups.groupBy(*_CUSTOMER).count().where(F.col("count") > MAX_REPEATS).count():
-        related = relate_to_outlets(lines, groups, outlet_dims, keep_unmatched)
-        sized = size_invoices(sum_sales(related, [*dims, "invoice_number"]), sizes, measures)
+        sized = size_invoices(_invoice_sales(lines, groups, line_dims, keep_unmatched), sizes, measures)
         if medians:
             return invoice_stats(sized, dims)
         return summed(sized, dims).withColumns(finished).select(*dims, *finished)
@@ -69,6 +70,17 @@ def invoice_stats_by(
     return join_on(stats, _medians(booked, others, groups, line_dims, measures), dims, "left") if medians else stats
 
 
+def _invoice_sales(lines: DataFrame, groups: DataFrame, line_dims: Sequence[str], keep_unmatched: bool) -> DataFrame:
+    """Sales per group and invoice. An invoice is summed before it is repeated, unless ``line_dims`` cut it up."""
+    outlet_dims = groups.columns[1:]
+    keys = [*outlet_dims, *line_dims, "invoice_number"]
+    if line_dims:
+        return sum_sales(relate_to_outlets(lines, groups, outlet_dims, keep_unmatched), keys)
+    related = relate_to_outlets(sum_sales(lines, [*_CUSTOMER, "invoice_number"]), groups, outlet_dims, keep_unmatched)
+    # Only the invoices of several customers are left to merge, so the join's tasks need not try.
+    return add_up_sales(spread_by_count(related, lines.count(), *keys), keys)
+
+
 def _book_invoices(
     lines: DataFrame, sizes: DataFrame, groups: DataFrame, line_dims: Sequence[str], measures: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
