@@ -62,7 +62,11 @@ def sales_by(
 
 
 def invoice_totals(lines: DataFrame, *more: Column) -> DataFrame:
-    """Amount, quantity, first date, lines and distinct products of each numbered invoice."""
+    """Amount, quantity, first date, lines and distinct products of each numbered invoice.
+
+    Products are gathered in a set, which is at most as long as the catalogue. A distinct count would
+    keep and shuffle all the sums once for every product of the invoice.
+    """
     return (
         lines.where(present("invoice_number"))
         .groupBy("invoice_number")
@@ -71,7 +75,7 @@ def invoice_totals(lines: DataFrame, *more: Column) -> DataFrame:
             total("base_qty").alias("invoice_qty"),
             F.min("invoice_date").alias("first_date"),
             F.count("*").alias("line_count"),
-            F.count_distinct("product_code").alias("product_count"),
+            F.size(F.collect_set("product_code")).cast("long").alias("product_count"),
             *more,
         )
     )
