@@ -85,12 +85,13 @@ def _later_matches(texts: DataFrame, threshold: float, slots: int) -> DataFrame:
     lines = stage(_first_copies(texts, repeats), compression="zstd")
     sample = lines.where(F.pmod(F.xxhash64("doc_id"), _HOT_KEY_SAMPLING) == 0)
     order = token_commonness(lines, slots), slots, threshold
-    shared = stage(_shared_keys(prefix_keys(lines, *order), _hot_keys(prefix_keys(sample, *order)), threshold))
-    crowded, sparse = (shared.where(side).drop("is_crowded") for side in ("is_crowded", "NOT is_crowded"))
+    hot_keys = _hot_keys(prefix_keys(sample, *order))
+    shared = stage(_with_partners(_shared_keys(prefix_keys(lines, *order), hot_keys, threshold), threshold))
+    crowded = shared.where("is_crowded").select("key", *_PLACE, "facts")
 
     # A match with too few keys here has another one among the crowded, where one is enough.
     pairs = stage(
-        _meetings(sparse, sparse, threshold)
+        shared.where("NOT is_crowded")
         .groupBy(*_PAIR)
         .agg((F.count("*") >= F.min(keys_needed(F.col("key")))).alias("shares_enough"))
         .where("shares_enough")
@@ -176,6 +177,7 @@ def _shared_keys(keys: DataFrame, hot_keys: Sequence[int], threshold: float) ->
         salted.withColumns({"sharers": F.count("*").over(same_key), "all_facts": F.bit_xor(facts).over(same_key)})
         .where(was_hot | (sharers > 2) | (sharers == 2) & suits_the_other)
         .select(
+            "salted",
             F.shiftrightunsigned("salted", _SALT_BITS).alias("key"),
             "doc_id",
             line_number(facts).alias("line_no"),
@@ -185,14 +187,26 @@ def _shared_keys(keys: DataFrame, hot_keys: Sequence[int], threshold: float) ->
     )
 
 
+def _with_partners(shared: DataFrame, threshold: float) -> DataFrame:
+    """The crowded rows, and each other row beside each earlier line of its key that passes the filters.
+
+    The rows of a key still lie together, so its few lines are paired without another shuffle.
+    """
+    line = F.when(~F.col("is_crowded"), F.struct(*_PLACE, "facts"))
+    listed = shared.withColumn("partners", F.collect_list(line).over(Window.partitionBy("salted")))
+    met = listed.select("*", F.inline_outer("partners").alias(*_EARLIER, "earlier_facts"))
+    return met.where(F.col("is_crowded") | _suits_earlier(threshold)).select("key", *_PAIR, "facts", "is_crowded")
+
+
 def _meetings(probes: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
     """Each probing line beside each earlier line of the same key that passes the filters."""
     earlier = index.withColumnsRenamed({name: f"earlier_{name}" for name in index.columns if name != "key"})
-    return (
-        join_on(probes, earlier, ["key"])
-        .where("earlier_doc_id < doc_id OR earlier_doc_id = doc_id AND earlier_line_no < line_no")
-        .where(may_match(F.col("facts"), F.col("earlier_facts"), threshold))
-    )
+    return join_on(probes, earlier, ["key"]).where(_suits_earlier(threshold))
+
+
+def _suits_earlier(threshold: float) -> Column:
+    is_earlier = F.expr("earlier_doc_id < doc_id OR earlier_doc_id = doc_id AND earlier_line_no < line_no")
+    return is_earlier & may_match(F.col("facts"), F.col("earlier_facts"), threshold)
 
 
 def _token_sets(lines: DataFrame, places: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from cartway.llm import queries
+from cartway.llm import line_dedup, queries
 from cartway.llm.line_dedup import dedup_lines, remove_repeated_lines
 from tests.llm.made_up import documents, edited, kept_rows, prose
 
@@ -66,3 +66,13 @@ def test_emptied_documents_go_and_other_columns_stay(spark):
     docs = documents(spark, rows)
     kept = kept_rows(remove_repeated_lines(docs, count_bits=8), docs)
     assert kept == [rows[0], (2, "new"), (4, None), (5, " "), (None, "own")]
+
+
+def test_lines_of_a_rare_key_are_paired_in_the_shuffle_that_finds_them(spark):
+    facts = (10 << 16) + 10
+    rows = [(2, 1, facts), (2, 2, facts), (2, 3, facts), (4, 4, facts), (6, 5, facts)]
+    keys = spark.createDataFrame(rows, "key long, doc_id long, facts long")
+    met = line_dedup._with_partners(line_dedup._shared_keys(keys, [6], 0.8), 0.8)
+    assert met._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = met.select("doc_id", "earlier_doc_id", "is_crowded").collect()
+    assert sorted(found) == [(2, 1, False), (3, 1, False), (3, 2, False), (5, None, True)]
