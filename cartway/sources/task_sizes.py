@@ -17,6 +17,8 @@ _TASK_SIZES = (
     # Below this size, all lines of a cash account are joined by one task.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
 )
+# By default a hot key stays in one task until its partition is five times the usual size.
+_SKEW_FACTOR = {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5}
 
 
 def bound_tasks(spark: SparkSession, table_bytes: int) -> None:
@@ -24,9 +26,9 @@ def bound_tasks(spark: SparkSession, table_bytes: int) -> None:
 
     The number of partitions that a shuffle starts with only rises; Spark merges the small ones.
     """
-    for setting in _TASK_SIZES:
+    for setting, value in (dict.fromkeys(_TASK_SIZES, TASK_BYTES) | _SKEW_FACTOR).items():
         if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, str(TASK_BYTES))
+            spark.conf.set(setting, str(value))
     partitions = ceil(table_bytes / _TABLE_BYTES_PER_PARTITION)
     if partitions > int(spark.conf.get(_FIRST_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
         spark.conf.set(_FIRST_PARTITIONS, str(partitions))

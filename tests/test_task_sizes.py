@@ -100,3 +100,16 @@ def test_a_task_of_a_micro_batch_reads_only_a_few_files(session, many_files, tmp
     lines = stream_table(session, many_files, "invoice_lines")
     drain(lines, str(tmp_path), lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
     assert sum(tasks) >= FILES / 4
+
+
+def test_a_cash_account_with_a_tenth_of_the_lines_is_split_among_few_partitions_too(session):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    with patch("cartway.sources.task_sizes.TASK_BYTES", 10_000):
+        bound_tasks(session, 0)
+    code = "if(id % 10 = 0, 'CASH', string(id % 5000)) AS customer_code"
+    lines = session.range(100_000, numPartitions=8).selectExpr(code, "xxhash64(id) AS row_id")
+    outlets = session.range(5000).selectExpr(code, "'Shop' AS customer_type")
+    related = relate_to_outlets(lines, outlets, ["customer_type"], keep_unmatched=True)
+    placed = related.selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert len(placed) == 100_000 and placed[placed.customer_code == "CASH"].task.nunique() > 1
