@@ -6,6 +6,7 @@ from cartway.reports import profiles
 from cartway.reports.products import rank_categories
 from cartway.sources.extracts import stage_extract
 from cartway.sources.folders import publish_tables
+from cartway.workspace import checkpoint
 
 
 def explore_extracts(
@@ -15,17 +16,18 @@ def explore_extracts(
     lines = stage_extract(spark, lines_path, "invoice_lines")
     outlets = stage_extract(spark, outlets_path, "outlets")
     tables = {"invoice_lines": lines, "outlets": outlets}
+    summary = checkpoint(profiles.summarise_lines(lines))
     return publish_tables(
         spark,
         folder,
         {
             "numeric_columns": lambda: profiles.describe_numeric(tables),
             "column_types": lambda: profiles.column_types(tables),
-            "first_lines": lambda: profiles.preview(lines),
+            "first_lines": lambda: profiles.preview(lines, known_ids=summary),
             "first_outlets": lambda: profiles.preview(outlets),
             "outlet_value_counts": lambda: profiles.outlet_value_counts(outlets),
-            "category_members": lambda: profiles.distinct_members(lines),
-            "sales_by_month_name": lambda: profiles.sales_by_month_name(lines),
-            "sales_by_category": lambda: rank_categories(lines),
+            "category_members": lambda: profiles.distinct_members(summary),
+            "sales_by_month_name": lambda: profiles.sales_by_month_name(summary, summarised=True),
+            "sales_by_category": lambda: rank_categories(summary),
         },
     )

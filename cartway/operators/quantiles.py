@@ -6,6 +6,7 @@ first finds a narrow bracket for each group, and ``percentile`` then sees only t
 values inside it. Every pass aggregates before its shuffle, whatever the size of a group.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -28,6 +29,19 @@ class Quantile(NamedTuple):
     share: float = 0.5
 
 
+class Extent(NamedTuple):
+    """What a caller has already found out about the values, which saves passes over the rows.
+
+    The columns are expressions of the keys: a group's extremes, and the most decimal places that
+    its values have, null if any number may occur.
+    """
+
+    value_count: int
+    low: Column
+    high: Column
+    scale: Column
+
+
 def magnitude_bin(value: Column, bins_per_doubling: int) -> Column:
     """A bin number that never falls as the value rises, for values of unknown range."""
     return F.floor(F.signum(value) * F.log2(1 + F.abs(value)) * bins_per_doubling)
@@ -40,17 +54,19 @@ def exact_quantiles(
     sums: Mapping[str, Column] | None = None,
     weight: str | None = None,
     max_values: int = MAX_BRACKET_VALUES,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Per group, the named ``sums`` and the named ``quantiles`` of finite values, skipping nulls.
 
     A ``weight`` column says how many times a row counts in the quantiles. ``rows`` is read once
     per pass, so it should be a scan or a checkpoint. Brackets are narrowed, usually in one pass,
     for as long as a group could otherwise bring more than ``max_values`` values into a task.
+    With an ``extent`` the rows are not counted, and the first brackets are narrower.
     """
     sums, count = sums or {}, F.col(weight) if weight else F.lit(1)
     values = {name: F.col(quantile.column).cast("double") for name, quantile in quantiles.items()}
-    if rows.count() > max_values:
-        rows = _with_brackets(rows, keys, quantiles, values, count, max_values)
+    if (extent.value_count if extent else rows.count()) > max_values:
+        rows = _with_brackets(rows, keys, quantiles, values, count, max_values, extent)
         values = _clamped(values)
 
     tallies = rows.groupBy(*keys, *[value.alias(name) for name, value in values.items()]).agg(
@@ -72,22 +88,41 @@ def _with_brackets(
     values: Mapping[str, Column],
     count: Column,
     max_values: int,
+    extent: Extent | None,
 ) -> DataFrame:
     """Add to every row its group's bracket for each quantile, narrowed until all are small."""
     crowds = [
-        F.max(_most_values(_bracket(name), rows.schema[quantile.column].dataType))
+        F.max(_most_values(_bracket(name), extent.scale if extent else _scale(rows.schema[quantile.column].dataType)))
         for name, quantile in quantiles.items()
     ]
-    bracketed = rows
-    binned = [(value, magnitude_bin(value, _BINS_PER_DOUBLING)) for value in values.values()]
+    histogram = _first_histogram(rows, keys, quantiles, count, extent)
     while True:
-        brackets = checkpoint(_brackets(_histogram(bracketed, keys, binned, count), keys, quantiles))
+        brackets = checkpoint(_brackets(histogram, keys, quantiles))
         groups, *most_values = brackets.agg(F.count("*"), *crowds).first()
         is_small = bool(keys) and groups <= BROADCAST_ROWS
         bracketed = attach(rows, F.broadcast(brackets) if is_small else brackets, keys)
         if all(most is None or most <= max_values for most in most_values):
             return bracketed
-        binned = [(value, _bin_within(value, _bracket(name))) for name, value in _clamped(values).items()]
+        binned = [(value, _bin_within(value, *_ends(name))) for name, value in _clamped(values).items()]
+        histogram = _histogram(bracketed, keys, binned, count)
+
+
+def _first_histogram(
+    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], count: Column, extent: Extent | None
+) -> DataFrame:
+    """The :func:`_histogram` of all values. The quantiles of one column share it, so it is counted once."""
+
+    def binned(column: str) -> tuple[Column, Column]:
+        value = F.col(column).cast("double")
+        its_bin = magnitude_bin(value, _BINS_PER_DOUBLING)
+        # Even steps part the large, close values of ids and codes, which share a magnitude.
+        return value, (its_bin + _bin_within(value, extent.low, extent.high) if extent else its_bin)
+
+    numbers = defaultdict(list)
+    for number, quantile in enumerate(quantiles.values()):
+        numbers[quantile.column].append(number)
+    per_column = _histogram(rows, keys, [binned(column) for column in numbers], count)
+    return per_column.withColumn("_no", F.explode(F.get(F.lit(list(numbers.values())), "_no")))
 
 
 def _histogram(
@@ -140,22 +175,27 @@ def _bracket(name: str) -> Column:
     return F.col(f"_bracket_{name}")
 
 
-def _most_values(bracket: Column, data_type: DataType) -> Column:
+def _ends(name: str) -> tuple[Column, Column]:
+    return _bracket(name)["low"], _bracket(name)["high"]
+
+
+def _scale(data_type: DataType) -> Column:
+    return F.lit(data_type.scale if isinstance(data_type, DecimalType) else None)
+
+
+def _most_values(bracket: Column, scale: Column) -> Column:
     """A bound on the distinct values in a bracket. Decimals cannot be denser than their scale."""
-    if not isinstance(data_type, DecimalType):
-        return bracket["rows_inside"]
-    steps = (bracket["high"] - bracket["low"]) * 10.0**data_type.scale
+    steps = (bracket["high"] - bracket["low"]) * F.pow(10.0, scale)
     return F.least(bracket["rows_inside"], steps + 1)
 
 
 def _clamped(values: Mapping[str, Column]) -> dict[str, Column]:
     clamped = {}
     for name, value in values.items():
-        low, high = _bracket(name)["low"], _bracket(name)["high"]
+        low, high = _ends(name)
         clamped[name] = F.when(value < low, low).when(value > high, high).otherwise(value)
     return clamped
 
 
-def _bin_within(value: Column, bracket: Column) -> Column:
-    low, high = bracket["low"], bracket["high"]
+def _bin_within(value: Column, low: Column, high: Column) -> Column:
     return F.floor(F.try_divide(value - low, high - low) * _BINS_PER_REFINEMENT)

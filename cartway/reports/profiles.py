@@ -4,25 +4,42 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
 
-from cartway.functions.amounts import total_or_zero
+from cartway.functions.amounts import total, total_or_zero
 from cartway.functions.dates import date_parts, month_start
 from cartway.functions.predicates import is_finite, present
-from cartway.operators.measures import sum_sales
-from cartway.operators.quantiles import Quantile, exact_quantiles
+from cartway.operators.measures import add_up_sales, sum_sales
+from cartway.operators.quantiles import Extent, Quantile, exact_quantiles
 from cartway.operators.ranking import by_measure, first_rows, rank_within, with_row_index
 from cartway.operators.reshape import to_long
 from cartway.operators.rows import append
+from cartway.workspace import checkpoint
 
 _COLUMN = ["table_name", "column_name"]
 
 
-def preview(rows: DataFrame, count: int = 10) -> DataFrame:
+def summarise_lines(lines: DataFrame) -> DataFrame:
+    """The first ``row_id``, the ``net_amount`` and the ``line_count`` per month, category and subcategory.
+
+    The columns keep their names, with the month's first day as ``invoice_date``, so that several
+    reports can read these few rows instead of the lines.
+    """
+    return lines.groupBy(month_start().alias("invoice_date"), "category", "subcategory").agg(
+        F.min("row_id").alias("row_id"), total("net_amount").alias("net_amount"), F.count("*").alias("line_count")
+    )
+
+
+def preview(rows: DataFrame, count: int = 10, known_ids: DataFrame | None = None) -> DataFrame:
     """The first rows in file order, numbered by ``preview_no``.
 
-    Only ``row_id`` is scanned in full; the other columns are read where those rows lie.
+    Only ``row_id`` is scanned in full; the other columns are read where those rows lie. Given the
+    ``row_id`` of some rows in ``known_ids``, the scan skips all that lies beyond ``count`` of them.
     """
+    if known_ids is not None:
+        lowest = known_ids.select("row_id").where(present("row_id")).orderBy("row_id").take(count)
+        if lowest and len(lowest) == count:
+            rows = rows.where(F.isnull("row_id") | (F.col("row_id") <= lowest[-1].row_id))
     last_id = rows.select("row_id").orderBy("row_id").limit(count).agg(F.max("row_id")).first()[0]
     return first_rows(rows.where(F.col("row_id") <= F.lit(last_id)), ["row_id"], count, "preview_no")
 
@@ -83,22 +100,36 @@ def describe_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Nulls, NaN and infinities are skipped.
     """
-    values, moments, first_no = [], [], 0
+    values, moments, scales = [], [], []
     for table, rows in tables.items():
-        numbers = _numeric_columns(rows)
+        numbers, first_no = _numeric_columns(rows), len(scales)
         cells = numbers.select(F.posexplode(F.array(*numbers.columns)).alias("no", "value"))
         values.append(cells.withColumn("no", F.col("no") + first_no))
         moments.append(_moments(table, numbers, first_no))
-        first_no += len(numbers.columns)
+        scales += [_decimal_places(rows.schema[name].dataType) for name in numbers.columns]
+    summary = checkpoint(append(*moments))
 
     quartiles = {f"p{percent}": Quantile("value", percent / 100) for percent in (25, 50, 75)}
-    middles = exact_quantiles(append(*values), ["no"], quartiles)
-    described = append(*moments).join(middles, "no", "left")
+    middles = exact_quantiles(append(*values), ["no"], quartiles, extent=_extent(summary, scales))
+    described = summary.join(middles, "no", "left")
     return described.select(
         *_COLUMN, "value_count", "mean_value", "std_dev", "min_value", *quartiles, "max_value"
     )
 
 
+def _decimal_places(data_type: DataType) -> int | None:
+    if isinstance(data_type, DecimalType):
+        return data_type.scale
+    return 0 if isinstance(data_type, IntegralType) else None
+
+
+def _extent(moments: DataFrame, scales: Sequence[int | None]) -> Extent:
+    """What the moments, one row per column, tell about the values of column ``no``."""
+    _, counts, lows, highs = zip(*sorted(moments.select("no", "value_count", "min_value", "max_value").collect()))
+    low, high, scale = (F.get(F.lit(list(each)).cast("array<double>"), "no") for each in (lows, highs, scales))
+    return Extent(sum(counts), low, high, scale)
+
+
 def _numeric_columns(rows: DataFrame) -> DataFrame:
     """The numeric columns as doubles, null where they are not finite."""
     names = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
@@ -155,9 +186,16 @@ def distinct_members(
     return members.withColumn("sort_position", rank_within(["column_name"], ["first_row_id"]))
 
 
-def sales_by_month_name(lines: DataFrame) -> DataFrame:
-    """Sales per month of the year; the same month of different years is one row."""
-    months = sum_sales(lines.where(present("invoice_date")), [month_start()])
+def sales_by_month_name(lines: DataFrame, summarised: bool = False) -> DataFrame:
+    """Sales per month of the year; the same month of different years is one row.
+
+    With ``summarised``, the ``lines`` are those of :func:`summarise_lines`.
+    """
+    dated = lines.where(present("invoice_date"))
+    if summarised:
+        months = add_up_sales(dated.withColumnRenamed("net_amount", "sales_amount"), [month_start()])
+    else:
+        months = sum_sales(dated, [month_start()])
     return (
         months.withColumns(date_parts("month_start"))
         .groupBy("month_name")
