Count rows in the passes export_csv_extracts already makes

Symptom: To check its row counts, export_csv_extracts read every table a second time and made one more pass over each written extract.
Evidence: With 5.0 million invoice lines it read 30,235,919 rows and 2,622 MB in 18 scans and 27 stages. The invoice lines were passed over six times, twice only to count them.
Fix: Count the rows as they are written, and take a large extract's records from the pass that already splits its files. A table is recounted only if the numbers differ or are zero, so lost rows still fail the export and a retried stage does not.
Effect: at 1 GB of input CPU 878 -> 952 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 29.04 -> 19.40 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4594 -> 4362 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 175.41 -> 117.14 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 796 -> 897 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 29.07 -> 19.42 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartway.operators.partitions import use_all_cores
@@ -40,14 +40,20 @@ def export_extracts(
     """
     sold = lines.where(~F.col("base_qty").eqNullSafe(0))
     tables = dict(zip(EXTRACTS, (sold, outlets, route_outlets, visit_plan)))
-    paths = copy_to_csv(tables, folder, keep_empty_text=False)
-    read_backs = [partial(_read_back, rows, paths[table], table) for table, rows in tables.items()]
+    tallies = {table: Observation() for table in tables}
+    tallied = {table: rows.observe(tallies[table], F.count("*").alias("rows")) for table, rows in tables.items()}
+    paths = copy_to_csv(tallied, folder, keep_empty_text=False)
+    read_backs = [partial(_read_back, rows, tallies[table], paths[table], table) for table, rows in tables.items()]
     return dict(zip(tables, run_together(lines.sparkSession, *read_backs)))
 
 
-def _read_back(written: DataFrame, path: str, table: str) -> DataFrame:
-    extract = read_extract(written.sparkSession, path, table)
-    found, expected = extract.count(), written.count()
-    if found != expected:
-        raise ValueError(f"{path} reads back as {found} rows instead of {expected}")
-    return extract
+def _read_back(written: DataFrame, tally: Observation, path: str, table: str) -> DataFrame:
+    def check_count(found: int) -> None:
+        if found and found == tally.get["rows"]:
+            return
+        # Spark may keep no tally of an empty table, and tallies a repeated stage twice.
+        expected = written.count()
+        if found != expected:
+            raise ValueError(f"{path} reads back as {found} rows instead of {expected}")
+
+    return read_extract(written.sparkSession, path, table, check_count)

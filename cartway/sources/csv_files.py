@@ -6,6 +6,7 @@ tasks too, which changes where its records are parsed but not how.
 """
 
 import csv
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,11 +58,14 @@ def write_csv(
     publish(rows.sparkSession, writer.csv, path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, check_count: Callable[[int], None] | None = None
+) -> DataFrame:
     """Scan a CSV file or folder into ``schema``.
 
     Columns are found by header name, ignoring case; others are skipped. A missing column, a file
-    with another header or a value that does not fit its type fails the read.
+    with another header or a value that does not fit its type fails the read. ``check_count`` is
+    called with the number of records, taken where possible from the pass that splits large files.
     """
     header_line = _header_line(spark, path)
     headers = next(csv.reader([header_line]))
@@ -90,7 +94,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     }
     lines = spark.read.text(path, lineSep=line_end)
     is_worth_splitting = lines.rdd.getNumPartitions() > 2 * len(lines.inputFiles())
-    odd_before = odd_lines_before(lines) if is_worth_splitting else None
+    odd_before, record_count = odd_lines_before(lines) if is_worth_splitting else (None, None)
     if odd_before:
         records = whole_records(lines, odd_before, header_line.removesuffix("\r"), line_end)
         layout = ", ".join(f"{name} {field.dataType.simpleString()}" for name, field in zip(positional, in_file))
@@ -98,6 +102,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         scanned = records.select(F.inline(F.array(parsed)))
     else:
         scanned = spark.read.options(**options, multiLine=odd_before is None).csv(path, StructType(in_file))
+    if check_count:
+        check_count(scanned.count() if record_count is None else record_count)
     return scanned.toDF(*positional).select(
         [_checked(F.col(positional[place]), field).alias(field.name) for place, field in zip(places, schema)]
     )

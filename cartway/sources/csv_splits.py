@@ -24,22 +24,29 @@ _LINE = rf'\A(?:{_FIELDS}|{_INSIDE}(?:"(?:,{_FIELDS})?)?)\z'
 Splits = dict[int, int]
 
 
-def odd_lines_before(lines: DataFrame) -> Splits | None:
+def odd_lines_before(lines: DataFrame) -> tuple[Splits | None, int | None]:
     """For each split of a text scan, how many earlier lines of its file have an odd number of quotes.
 
     The result is empty if no line has, and ``None`` if stray quotes make counting them useless.
+    If no line has, each is a record, and their number without headers and blank lines comes with it.
     """
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     is_odd = quotes % 2 == 1
     splits = _located(lines).groupBy("file", "start", "split")
-    tallies = splits.agg(F.count_if(is_odd), F.bool_or(is_odd & ~F.col("value").rlike(_LINE))).collect()
+    tallies = splits.agg(
+        F.count_if(is_odd),
+        F.count_if(F.trim("value") != "").alias("filled"),
+        F.bool_or(is_odd & ~F.col("value").rlike(_LINE)),
+    ).collect()
     before, in_file = {}, Counter()
-    for file, _, split, odd_lines, _ in sorted(tallies):
+    for file, _, split, odd_lines, *_ in sorted(tallies):
         before[split] = in_file[file]
         in_file[file] += odd_lines
     if any(has_strays for *_, has_strays in tallies) or any(count % 2 for count in in_file.values()):
-        return None
-    return before if in_file.total() else {}
+        return None, None
+    if in_file.total():
+        return before, None
+    return {}, sum(split.filled for split in tallies) - len(in_file)
 
 
 def whole_records(lines: DataFrame, odd_before: Splits, header: str, line_end: str) -> DataFrame:

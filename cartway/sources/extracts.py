@@ -1,5 +1,7 @@
 """The CSV extracts that the batch jobs and the reports read."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartway.sources.csv_files import read_csv, write_csv
@@ -12,9 +14,11 @@ def write_extract(rows: DataFrame, path: str, table: str, keep_empty_text: bool
     write_csv(rows.select(TABLES[table].names), path, TABLES[table], keep_empty_text, compress)
 
 
-def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, table: str, check_count: Callable[[int], None] | None = None
+) -> DataFrame:
     """Scan the extract of ``invoice_lines``, ``outlets``, ``route_outlets`` or ``visit_plan``."""
-    return read_csv(spark, path, TABLES[table])
+    return read_csv(spark, path, TABLES[table], check_count)
 
 
 def stage_extract(spark: SparkSession, path: str, table: str, *unused: str) -> DataFrame:
